@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _name_key(text: str | None) -> str | None:
@@ -21,7 +22,7 @@ def _name_key(text: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key_udf(values: pd.Series) -> pd.Series:
     return values.map(_name_key, na_action="ignore")
 

@@ -10,11 +10,15 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedyard.plans import marts, refresh, staging
+from feedyard.functions.columns import system_url
+from feedyard.operators.quality import not_null_failures, unique_failures
+from feedyard.plans import bikes, catalog_merge, compaction, feeds, marts, refresh, staging, stations, weather
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.session import new_work_dir
-from feedyard.sources.landing import Catalog
+from feedyard.sources.landing import STATION_INFORMATION, STATION_STATUS, Catalog, all_landing
+from feedyard.sources.responses import classify, ingest_feed, rejected_rows
 from feedyard.sources.tables import VersionedTable
 
 
@@ -63,9 +67,7 @@ def latest_station_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_information_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    from feedyard.plans.stations import latest_information_load as build
-
-    return build(_catalog(base_dir).information(spark))
+    return stations.latest_information_load(_catalog(base_dir).information(spark))
 
 
 # ---- checks and the transform run ---------------------------------------------------
@@ -76,8 +78,6 @@ def check_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    from feedyard.operators.quality import not_null_failures
-
     failing = not_null_failures(stg_station_status(spark, base_dir), "station_id")
     return failing.select(
         "logical_date", "loaded_at", "feed_url", "feed_last_updated_at",
@@ -86,9 +86,6 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
-    from feedyard.functions.columns import system_url
-    from feedyard.operators.quality import unique_failures
-
     info = stg_station_information(spark, base_dir)
     return unique_failures(info, [system_url(), "station_id"], ["system_url", "station_id"])
 
@@ -99,3 +96,280 @@ def feeds_ready(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, _catalog(base_dir), new_work_dir(spark, "refresh"))
+
+
+# ---- bike analytics -----------------------------------------------------------------
+
+
+def _availability_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.availability_rows(stg_station_information(spark, base_dir), stg_station_status(spark, base_dir))
+
+
+def net_bike_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.net_bike_flow(stg_station_status(spark, base_dir))
+
+
+def hourly_system_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.hourly_system_flow(net_bike_flow(spark, base_dir))
+
+
+def top_flow_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.top_flow_stations(net_bike_flow(spark, base_dir))
+
+
+def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.rebalancing_candidates(_availability_rows(spark, base_dir))
+
+
+def ebike_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.ebike_share_daily(stg_station_status(spark, base_dir))
+
+
+def system_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.system_daily_kpis(stg_station_status(spark, base_dir))
+
+
+def station_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.station_hour_of_day_profile(stg_station_status(spark, base_dir))
+
+
+def station_hourly_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.station_hourly_availability(stg_station_status(spark, base_dir))
+
+
+def station_availability_by_system(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.station_availability_by_system(_availability_rows(spark, base_dir))
+
+
+def capacity_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.capacity_inconsistency(_availability_rows(spark, base_dir))
+
+
+def unlisted_status_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.unlisted_status_stations(
+        latest_station_status(spark, base_dir), stg_station_information(spark, base_dir)
+    )
+
+
+def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.region_summary(_availability_rows(spark, base_dir))
+
+
+def stale_station_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.stale_station_reports(latest_station_status(spark, base_dir))
+
+
+def status_history_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.status_history_dedup(stg_station_status(spark, base_dir))
+
+
+def approx_distinct_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.approx_distinct_stations(stg_station_status(spark, base_dir))
+
+
+def approx_bike_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.approx_bike_quantiles(stg_station_status(spark, base_dir))
+
+
+def frozen_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.frozen_stations(stg_station_status(spark, base_dir))
+
+
+def station_outage_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.station_outage_intervals(stg_station_status(spark, base_dir))
+
+
+def station_time_weighted_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.station_time_weighted_daily(stg_station_status(spark, base_dir))
+
+
+def status_forward_fill_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    catalog = _catalog(base_dir)
+    return bikes.status_forward_fill_grid(catalog.status(spark), stg_station_status(spark, base_dir))
+
+
+def status_with_station_info_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bikes.status_with_station_info_asof(
+        stg_station_status(spark, base_dir), _catalog(base_dir).information(spark)
+    )
+
+
+def availability_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The availability mart as it would have been published at the midpoint of
+    the status history, from only the rows loaded by then."""
+    catalog = _catalog(base_dir)
+    status_raw, info_raw = catalog.status(spark), catalog.information(spark)
+    cutoff = bikes.midpoint_load_time(status_raw)
+    status_raw, info_raw = bikes.availability_as_of(status_raw, info_raw, cutoff)
+    return marts.mart_station_availability(staging.stg_station_information(info_raw),
+                                           staging.stg_station_status(status_raw))
+
+
+# ---- station information history ------------------------------------------------------
+
+
+def station_information_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attribute history of every station, stored as a new table version."""
+    history = stations.station_information_scd2(_catalog(base_dir).information(spark))
+    return _store_mart(spark, "station_information_scd2", history)
+
+
+def station_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog_merge.merge_batches(
+        spark, new_work_dir(spark, "station_catalog"), [_catalog(base_dir).information(spark)]
+    )
+
+
+def station_adds_and_removals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.station_adds_and_removals(_catalog(base_dir).information(spark))
+
+
+def station_name_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.station_name_duplicates(stg_station_information(spark, base_dir))
+
+
+def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stations.nearest_stations(_catalog(base_dir).information(spark))
+
+
+# ---- weather ---------------------------------------------------------------------------
+
+
+def weather_daily_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_daily_by_city(stg_weather(spark, base_dir))
+
+
+def weather_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_gaps(_catalog(base_dir).weather(spark))
+
+
+def weather_repeated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_repeated_observations(stg_weather(spark, base_dir))
+
+
+def weather_extremes_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_extremes_by_city(weather_daily_by_city(spark, base_dir))
+
+
+def weather_condition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_condition_counts(stg_weather(spark, base_dir))
+
+
+def weather_observations_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_observations_dedup(stg_weather(spark, base_dir))
+
+
+def system_weather_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.system_weather_location(stg_station_information(spark, base_dir),
+                                           _catalog(base_dir).weather(spark))
+
+
+def weather_availability_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.weather_availability_hourly(
+        _catalog(base_dir).status(spark), stg_weather(spark, base_dir), system_weather_location(spark, base_dir)
+    )
+
+
+def status_asof_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.status_asof_weather(
+        _catalog(base_dir).status(spark), stg_weather(spark, base_dir), system_weather_location(spark, base_dir)
+    )
+
+
+def daily_flow_vs_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather.daily_flow_vs_weather(
+        net_bike_flow(spark, base_dir), weather_daily_by_city(spark, base_dir), stg_weather(spark, base_dir),
+        system_weather_location(spark, base_dir),
+    )
+
+
+# ---- feed health ---------------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return all_landing(spark, _catalog(base_dir))
+
+
+def stale_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.stale_feeds(_landing(spark, base_dir))
+
+
+def late_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.late_loads(_landing(spark, base_dir))
+
+
+def load_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.load_latency_percentiles(_landing(spark, base_dir))
+
+
+def missing_information_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.missing_information_loads(_catalog(base_dir).information(spark))
+
+
+def missing_status_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.missing_status_loads(_catalog(base_dir).status(spark))
+
+
+def payload_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.payload_size_stats(_landing(spark, base_dir))
+
+
+def schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.schema_drift(_landing(spark, base_dir))
+
+
+def field_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _catalog(base_dir)
+    return feeds.field_null_rates(c.weather(spark), c.status(spark), c.information(spark))
+
+
+def station_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
+
+    c = _catalog(base_dir)
+    landing = c.status(spark).withColumn("feed", F.lit(STATION_STATUS)).unionByName(
+        c.information(spark).withColumn("feed", F.lit(STATION_INFORMATION))
+    )
+    return feeds.station_field_types(landing)
+
+
+def system_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _catalog(base_dir)
+    return feeds.system_catalog(c.status(spark), c.information(spark), stg_station_status(spark, base_dir),
+                                stg_station_information(spark, base_dir))
+
+
+def system_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.system_load_summary(_catalog(base_dir).status(spark))
+
+
+def stuck_feed_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.stuck_feed_loads(_catalog(base_dir).status(spark))
+
+
+def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite each landing table without exact duplicates as a new version."""
+    return compaction.compact_landing(spark, _catalog(base_dir), new_work_dir(spark, "compaction"))
+
+
+# ---- ingestion ---------------------------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
+    work = new_work_dir(spark, f"ingest-{feed}")
+    return ingest_feed(spark, _catalog(base_dir).responses(spark), feed, f"{work}/landing", f"{work}/quarantine")
+
+
+def ingest_weather_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, "weather")
+
+
+def ingest_station_status_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, "station_status")
+
+
+def ingest_station_information_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, "station_information")
+
+
+def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rejected_rows(classify(_catalog(base_dir).responses(spark)))

@@ -76,11 +76,17 @@ def latest_station_status(stg_status: DataFrame) -> DataFrame:
 
 
 def availability(stg_information: DataFrame, latest: DataFrame) -> DataFrame:
-    """Join every listed station to its latest status (left join on system and id)."""
+    """Join every listed station to its latest status (left join on system and id).
+
+    Both sides hold one row per station, not per report, so the join is small
+    whatever the history length; AQE broadcasts the smaller side when its
+    measured size is under the broadcast threshold and sort-merges otherwise.
+    ``has_status`` tells matched rows apart even when their status fields are NULL.
+    """
     info = stg_information.withColumn("system_url", system_url())
     status = latest.select(
         "system_url", "station_id", "num_bikes_available", "num_ebikes_available",
-        "num_docks_available", "is_renting", "last_reported_at",
+        "num_docks_available", "is_renting", "last_reported_at", F.lit(True).alias("has_status"),
     )
     joined = info.join(status, ["system_url", "station_id"], "left")
     return joined.withColumn(

@@ -116,23 +116,23 @@ def newest_loads(information_raw: DataFrame) -> DataFrame:
     )
 
 
-def information_station_rows(information_raw: DataFrame) -> DataFrame:
-    """Typed station rows of the given information loads, with ``_pos`` the element order."""
-    parsed = information_raw.select(
-        "loaded_at", "feed_url", "raw_json", parse("raw_json", INFORMATION_PAYLOAD).alias("_p")
-    )
+def information_station_rows(information_raw: DataFrame, *keep: str) -> DataFrame:
+    """Typed station rows of the given information loads, with ``_pos`` the element order.
+
+    Only the small ``keep`` columns (default ``loaded_at, feed_url``) are repeated
+    on each element row; the payload text itself is never copied per element.
+    """
+    keep = keep or ("loaded_at", "feed_url")
+    parsed = information_raw.select(*keep, parse("raw_json", INFORMATION_PAYLOAD).alias("_p"))
     elements = parsed.select(
-        "loaded_at",
-        "feed_url",
-        "raw_json",
+        *keep,
         F.col("_p.last_updated").alias("_last_updated"),
         F.posexplode("_p.data.stations").alias("_pos", "e"),
     )
     e = F.col("e")
     return elements.select(
         as_epoch_ntz(F.col("_last_updated")).alias("feed_last_updated_at"),
-        "loaded_at",
-        "feed_url",
+        *keep,
         e.getField("station_id").alias("station_id"),
         e.getField("name").alias("station_name"),
         e.getField("short_name").alias("short_name"),
@@ -141,7 +141,6 @@ def information_station_rows(information_raw: DataFrame) -> DataFrame:
         as_bigint(e.getField("capacity")).alias("capacity"),
         e.getField("region_id").alias("region_id"),
         "_pos",
-        "raw_json",
     )
 
 

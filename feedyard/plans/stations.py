@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedyard.functions.columns import system_url
 from feedyard.functions.payload import INFORMATION_PAYLOAD, as_epoch_ntz, parse
-from feedyard.plans.staging import newest_loads
+from feedyard.functions.text import name_key
+from feedyard.operators.geo import nearest
+from feedyard.plans.staging import information_station_rows, newest_loads
 
 
 def latest_information_load(information_raw: DataFrame) -> DataFrame:
@@ -24,3 +27,113 @@ def latest_information_load(information_raw: DataFrame) -> DataFrame:
         "feed_url", "logical_date", "loaded_at", "feed_last_updated_at",
         F.when(F.col("n_stations") < 0, 0).otherwise(F.col("n_stations")).cast("bigint").alias("n_stations"),
     )
+
+
+ATTRIBUTES = ("station_name", "short_name", "latitude", "longitude", "capacity", "region_id")
+
+
+def ordered_loads(information_raw: DataFrame) -> DataFrame:
+    """Distinct non-NULL information loads of each system numbered by
+    ``(loaded_at, raw_json)``; equal rows count once.
+
+    Adds ``seq`` (1 = oldest), ``next_loaded_at`` and ``is_newest``. The window
+    partitions are systems but hold one row per load, not per station.
+    """
+    loads = information_raw.where(F.col("raw_json").isNotNull()).select(
+        system_url().alias("system_url"), "feed_url", "loaded_at", "raw_json"
+    ).dropDuplicates(["system_url", "loaded_at", "raw_json"])
+    keyed = loads.withColumn("_hash", F.sha2("raw_json", 256))
+    order = Window.partitionBy("system_url").orderBy("loaded_at", "raw_json")
+    index = keyed.select("system_url", "loaded_at", "_hash", "raw_json").withColumn(
+        "seq", F.row_number().over(order)
+    ).drop("raw_json")
+    w = Window.partitionBy("system_url").orderBy("seq")
+    index = index.withColumn("next_loaded_at", F.lead("loaded_at").over(w)).withColumn(
+        "is_newest", F.lead("seq").over(w).isNull()
+    )
+    return keyed.join(index, ["system_url", "loaded_at", "_hash"])
+
+
+def first_elements(loads: DataFrame) -> DataFrame:
+    """The first element per station id of every load (elements without id skipped)."""
+    keep = ("system_url", "seq", "loaded_at", "next_loaded_at", "is_newest")
+    rows = information_station_rows(loads, *keep).where(F.col("station_id").isNotNull())
+    first = rows.groupBy(*keep, "station_id").agg(F.min(F.struct("_pos", *ATTRIBUTES)).alias("_e"))
+    return first.select(
+        "system_url", "station_id", "loaded_at", "seq", "next_loaded_at", "is_newest",
+        *[F.col(f"_e.{a}").alias(a) for a in ATTRIBUTES],
+    )
+
+
+def station_information_scd2(information_raw: DataFrame) -> DataFrame:
+    """One row per maximal run of consecutive loads listing a station unchanged."""
+    loads = ordered_loads(information_raw)
+    listed = first_elements(loads)
+    w = Window.partitionBy("system_url", "station_id").orderBy("seq")
+    changed = F.lag("seq").over(w).isNull() | (F.lag("seq").over(w) != F.col("seq") - 1)
+    for a in ATTRIBUTES:
+        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(w))
+    runs = listed.withColumn("_new", F.when(changed, 1).otherwise(0))
+    runs = runs.withColumn("_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    versions = runs.groupBy("system_url", "station_id", "_version").agg(
+        F.min(F.struct("seq", "loaded_at", *ATTRIBUTES)).alias("_first"),
+        F.max(F.struct("seq", "next_loaded_at")).alias("_last"),
+    )
+    return versions.select(
+        "system_url", "station_id", *[F.col(f"_first.{a}").alias(a) for a in ATTRIBUTES],
+        F.col("_first.loaded_at").alias("valid_from"),
+        F.col("_last.next_loaded_at").alias("valid_to"),
+        F.col("_last.next_loaded_at").isNull().alias("is_current"),
+    )
+
+
+def station_adds_and_removals(information_raw: DataFrame) -> DataFrame:
+    loads = ordered_loads(information_raw)
+    listed = first_elements(loads).select("system_url", "station_id", "seq")
+    w = Window.partitionBy("system_url", "station_id").orderBy("seq")
+    marks = listed.withColumn("_prev", F.lag("seq").over(w)).withColumn("_next", F.lead("seq").over(w))
+    added = marks.where((F.col("seq") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("seq") - 1)))
+    added = added.select("system_url", "station_id", "seq", F.lit("added").alias("change"))
+    removed = marks.where(F.col("_next").isNull() | (F.col("_next") != F.col("seq") + 1))
+    removed = removed.select("system_url", "station_id", (F.col("seq") + 1).alias("seq"), F.lit("removed").alias("change"))
+    changes = added.unionByName(removed)
+    times = loads.select("system_url", "seq", "loaded_at")
+    return changes.join(times, ["system_url", "seq"]).select("system_url", "loaded_at", "station_id", "change")
+
+
+def station_catalog(information_raw: DataFrame) -> DataFrame:
+    """Catalog state after merging the given loads in ``(loaded_at, raw_json)`` order."""
+    loads = ordered_loads(information_raw)
+    listed = first_elements(loads)
+    best = F.max(F.struct("seq", "is_newest", *ATTRIBUTES)).alias("_b")
+    cat = listed.groupBy("system_url", "station_id").agg(
+        best, F.min("loaded_at").alias("first_seen_at"), F.max("loaded_at").alias("last_seen_at")
+    )
+    return cat.select(
+        "system_url", "station_id", *[F.col(f"_b.{a}").alias(a) for a in ATTRIBUTES],
+        "first_seen_at", "last_seen_at", F.col("_b.is_newest").alias("is_active"),
+    )
+
+
+def station_name_duplicates(stg_information: DataFrame) -> DataFrame:
+    rows = stg_information.where(F.col("station_id").isNotNull() & F.col("station_name").isNotNull())
+    keyed = rows.select(system_url().alias("system_url"), "station_id", name_key("station_name").alias("name_key"))
+    grouped = keyed.groupBy("system_url", "name_key").agg(F.countDistinct("station_id").alias("n_stations"))
+    return grouped.where(F.col("n_stations") >= 2)
+
+
+def nearest_stations(information_raw: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` nearest other listed stations of each station's system, by
+    great-circle distance, from each system's newest information load."""
+    rows = information_station_rows(newest_loads(information_raw))
+    rows = rows.where(F.col("station_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    first = rows.groupBy(system_url().alias("system_url"), "station_id").agg(
+        F.min(F.struct("_pos", "latitude", "longitude")).alias("_e")
+    ).select("system_url", F.col("station_id").alias("id"), F.col("_e.latitude").alias("lat"),
+             F.col("_e.longitude").alias("lon"))
+    found = nearest(first, first, ["system_url"], k, exclude_self=True)
+    return found.select(
+        "system_url", F.col("id").alias("station_id"), F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
+        "neighbor_id", "distance_m",
+    )
+

@@ -129,14 +129,15 @@ def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: tupl
     writer.parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key: str, schema: str) -> None:
+def append_new(df: DataFrame, path: str, key: str | list[str], schema: str) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
 
     Rerunning with the same input appends nothing. The anti-join reads only the
-    key column of the stored table.
+    key columns of the stored table.
     """
     spark = df.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
     ensure_table(spark, path, schema)
-    existing = spark.read.schema(schema).parquet(path).select(key)
-    fresh = df.join(existing, key, "left_anti")
+    existing = spark.read.schema(schema).parquet(path).select(*keys)
+    fresh = df.join(existing, keys, "left_anti")
     fresh.write.mode("append").parquet(path)
