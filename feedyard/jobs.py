@@ -14,12 +14,24 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.columns import system_url
 from feedyard.operators.quality import not_null_failures, unique_failures
-from feedyard.plans import bikes, catalog_merge, compaction, feeds, marts, refresh, staging, stations, weather
+from feedyard.plans import (
+    bikes,
+    catalog_merge,
+    compaction,
+    feeds,
+    incremental,
+    marts,
+    refresh,
+    staging,
+    stations,
+    weather,
+)
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.session import new_work_dir
 from feedyard.sources.landing import STATION_INFORMATION, STATION_STATUS, Catalog, all_landing
 from feedyard.sources.responses import classify, ingest_feed, rejected_rows
 from feedyard.sources.tables import VersionedTable
+from feedyard.streaming import pipelines
 
 
 def _catalog(base_dir: str) -> Catalog:
@@ -373,3 +385,35 @@ def ingest_station_information_responses(spark: SparkSession, base_dir: str) ->
 
 def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected_rows(classify(_catalog(base_dir).responses(spark)))
+
+
+# ---- streaming and incremental upkeep ------------------------------------------------------------
+
+
+def stream_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipelines.stream_ingest_responses(spark, _catalog(base_dir), new_work_dir(spark, "stream-ingest"))
+
+
+def streaming_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipelines.streaming_weather_daily(spark, _catalog(base_dir), new_work_dir(spark, "stream-weather"))
+
+
+def streaming_system_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipelines.streaming_system_windows(spark, _catalog(base_dir), new_work_dir(spark, "stream-windows"))
+
+
+def streaming_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipelines.streaming_station_availability(
+        spark, _catalog(base_dir), new_work_dir(spark, "stream-availability")
+    )
+
+
+def incremental_status_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipelines.incremental_status_staging(spark, _catalog(base_dir), new_work_dir(spark, "status-staging"))
+
+
+def incremental_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _catalog(base_dir)
+    return incremental.refresh_weather_daily(
+        spark, c.weather(spark), c.build_runs(spark), new_work_dir(spark, "weather-incremental")
+    )

@@ -114,18 +114,21 @@ def system_weather_location(stg_information: DataFrame, weather_raw: DataFrame)
 
 
 def load_bikes(status_raw: DataFrame) -> DataFrame:
-    """Per status load: the sum of non-NULL bikes over its elements (0 when empty).
+    """Per status load: the sum of non-NULL bikes over its elements (0 when empty)
+    and the number of elements.
 
     Summed inside each row with a higher-order function, so no element rows are made.
     """
     stations = parse("raw_json", STATUS_PAYLOAD).getField("data").getField("stations")
+    count = F.size(stations)
     bikes = F.aggregate(
         F.coalesce(stations, F.array()),
         F.lit(0).cast("bigint"),
         lambda acc, e: acc + F.coalesce(as_bigint(e.getField("num_bikes_available")), F.lit(0).cast("bigint")),
     )
     return status_raw.where(F.col("raw_json").isNotNull()).select(
-        "logical_date", "loaded_at", "feed_url", system_url().alias("system_url"), bikes.alias("load_bikes")
+        "logical_date", "loaded_at", "feed_url", system_url().alias("system_url"), bikes.alias("load_bikes"),
+        F.when(count > 0, count).otherwise(0).cast("bigint").alias("n_elements"),
     )
 
 

@@ -1,0 +1,42 @@
+"""Exactly-once state tables written from streaming micro-batches.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the new value
+of every group that changed. :func:`write_batch` appends those rows into a
+partition named by the batch id, overwriting only that partition, so a batch
+replayed after a failure replaces its own output and never duplicates it; no
+existing data is rewritten, so the cost of a batch does not grow with the table.
+:func:`current` reduces the log to the newest value per key (greatest batch id),
+an aggregation that is combined map-side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedyard.sources.tables import path_exists
+
+BATCH_COLUMN = "batch_id"
+
+
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    (
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def current(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest row per ``keys`` in the change log at ``path``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    best = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(v) for v in values])).alias("_b")
+    reduced = log.groupBy(*keys).agg(best)
+    return reduced.select(*keys, *[F.col(f"_b.{v}").alias(v) for v in values])
