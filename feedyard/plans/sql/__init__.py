@@ -21,4 +21,6 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Job names with reference SQL; files starting with ``_`` are shared parts."""
+    names = (p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(n for n in names if not n.startswith("_"))
