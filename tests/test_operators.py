@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 from fractions import Fraction
 
 from hypothesis import given, settings
@@ -84,12 +84,9 @@ def test_rounded_mean_is_exact(spark, values, digits):
         assert got is None
         return
     mean = sum(present) / len(present)
-    exact = Decimal(mean.numerator) / Decimal(mean.denominator)
-    q = Decimal(1).scaleb(-digits)
-    want = float(abs(exact).quantize(q, rounding=ROUND_HALF_UP)) * (1 if exact >= 0 else -1)
-    if mean != 0 and abs(mean) * 10**digits != int(abs(mean) * 10**digits):
-        want = float((Fraction(int(abs(mean) * 2 * 10**digits) + 1, 2) // 1) / 10**digits) * (1 if mean > 0 else -1)
-    assert got == want or math.isclose(got, want, abs_tol=0), (values, digits, got, want)
+    magnitude = math.floor(abs(mean) * 10**digits + Fraction(1, 2))
+    want = math.copysign(magnitude, mean) / 10**digits if magnitude else 0.0
+    assert got == want, (values, digits, got, want)
 
 
 def test_failed_checks_keep_previous_mart(spark, tmp_path):
