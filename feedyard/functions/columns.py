@@ -7,6 +7,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column
@@ -37,12 +38,28 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
 
 
 def ntz_to_epoch_micros(ts: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", epoch(), _col(ts))
+    """Microseconds since the epoch of a zone-less timestamp.
+
+    Built from the calendar fields, which a ``TIMESTAMP_NTZ`` carries without any
+    zone, so the value never passes through the session time zone (casting to a
+    zoned timestamp would shift wall-clock times that fall into a daylight-saving
+    gap of that zone).
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return days * F.lit(86_400_000_000) + whole * F.lit(1_000_000) + (seconds * 1_000_000).cast("bigint")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    return ntz_to_epoch_micros(end) - ntz_to_epoch_micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` as a double, fractions included."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def floor_time(ts: Column | str, seconds: int) -> Column:
@@ -50,6 +67,7 @@ def floor_time(ts: Column | str, seconds: int) -> Column:
     step = seconds * 1_000_000
     micros = ntz_to_epoch_micros(ts)
     slot = F.floor(micros / F.lit(step)).cast("bigint") * F.lit(step)
+
     return F.timestamp_add("MICROSECOND", slot, epoch())
 
 

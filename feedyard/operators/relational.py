@@ -76,7 +76,7 @@ def asof_latest(
     right_time: str,
     right_order: Sequence[Column],
     right_values: Sequence[str],
-    bucket_seconds: int = 86400,
+    bucket_seconds: int | None = 86400,
 ) -> DataFrame:
     """As-of join: every left row gets the right row of the same key with the
     greatest ``right_time`` at or before its ``left_time``; equal times are ranked
@@ -88,8 +88,12 @@ def asof_latest(
     work of one task even when one key holds a large share of all rows; the best
     right row of earlier buckets is carried into each bucket from a per-bucket
     summary (one row per key and bucket), so matches across bucket edges are kept.
-    Right rows with a NULL key or time never match.
+    Right rows with a NULL key or time never match. With ``bucket_seconds=None``
+    the sort is partitioned by key alone, which suits fine-grained keys such as a
+    single station, where no key holds much of the data.
     """
+    if bucket_seconds is None:
+        return _asof_by_key(left, right, keys, left_time, right_time, right_order, right_values)
 
     def bucket(c: str) -> Column:
         return floor_time(c, bucket_seconds)
@@ -137,3 +141,35 @@ def asof_latest(
     matched = matched.withColumn("_m", F.when(F.col("_time").isNotNull(), F.col("_m")))
     return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
                           *[F.col(f"_m.{v}").alias(v) for v in right_values])
+
+
+def _asof_by_key(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    right_order: Sequence[Column],
+    right_values: Sequence[str],
+) -> DataFrame:
+    payload = F.struct(
+        F.col(right_time).alias("_t"),
+        *[c.alias(f"_r{i}") for i, c in enumerate(right_order)],
+        *[F.col(v).alias(v) for v in right_values],
+    )
+    r = right.where(F.col(right_time).isNotNull())
+    for k in keys:
+        r = r.where(F.col(k).isNotNull())
+    r = r.select(*keys, F.col(right_time).alias("_time"), payload.alias("_p"))
+    payload_type = r.schema["_p"].dataType
+    l_rows = left.select(
+        *keys, F.col(left_time).alias("_time"), F.lit(1).alias("_side"),
+        F.lit(None).cast(payload_type).alias("_p"), F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
+    )
+    r_rows = r.select(*keys, "_time", F.lit(0).alias("_side"), "_p",
+                      F.lit(None).cast(l_rows.schema["_l"].dataType).alias("_l"))
+    running = Window.partitionBy(*keys).orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    matched = r_rows.unionByName(l_rows).withColumn("_m", F.max("_p").over(running)).where(F.col("_side") == 1)
+    matched = matched.withColumn("_m", F.when(F.col("_time").isNotNull(), F.col("_m")))
+    return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
+                          *[F.col(f"_m.{v}").alias(v) for v in right_values])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.columns import (
     add_seconds,
     floor_time,
+    micros_between,
     null_high,
     seconds_between,
     system_url,
@@ -289,7 +290,7 @@ def station_time_weighted_daily(stg_status: DataFrame) -> DataFrame:
     midnight = F.col("day").cast("timestamp_ntz")
     start = F.greatest(F.col("loaded_at"), midnight)
     end = F.least(F.col("_until"), add_seconds(midnight, 86400))
-    pieces = days.withColumn("_us", F.timestamp_diff("MICROSECOND", start, end)).where(F.col("_us") > 0)
+    pieces = days.withColumn("_us", micros_between(start, end)).where(F.col("_us") > 0)
     us = F.col("_us")
     daily = pieces.groupBy(*STATION, "day").agg(
         F.sum(us).alias("_covered"),
@@ -319,9 +320,9 @@ def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_
     grid = first_seen.join(bounds, "system_url")
     k_first = F.greatest(
         F.lit(0).cast("bigint"),
-        F.floor(F.timestamp_diff("MICROSECOND", "_first_slot", "_first_loaded") / F.lit(step_us)).cast("bigint"),
+        F.floor(micros_between("_first_slot", "_first_loaded") / F.lit(step_us)).cast("bigint"),
     )
-    k_last = F.floor(F.timestamp_diff("MICROSECOND", "_first_slot", "_last_slot") / F.lit(step_us)).cast("bigint")
+    k_last = F.floor(micros_between("_first_slot", "_last_slot") / F.lit(step_us)).cast("bigint")
     grid = grid.where(k_first <= k_last).select(
         *STATION, "_first_slot", F.explode(F.sequence(k_first, k_last)).alias("_k")
     )
@@ -338,6 +339,7 @@ def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_
         "loaded_at",
         [*null_high("last_reported_at")],
         ["loaded_at", "last_reported_at", "num_bikes_available", "num_docks_available", "is_renting"],
+        bucket_seconds=None,
     )
     slot_end = add_seconds("slot", slot_s)
     return filled.where(F.col("loaded_at").isNotNull()).select(
@@ -387,5 +389,5 @@ def availability_as_of(status_raw: DataFrame, information_raw: DataFrame, cutoff
 def midpoint_load_time(status_raw: DataFrame):
     """Least ``loaded_at`` plus half the span to the greatest, to the microsecond."""
     span = status_raw.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"))
-    half = F.floor(F.timestamp_diff("MICROSECOND", "lo", "hi") / 2).cast("bigint")
+    half = F.floor(micros_between("lo", "hi") / 2).cast("bigint")
     return span.select(F.timestamp_add("MICROSECOND", half, F.col("lo")).alias("t")).first()["t"]

@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions.columns import seconds_between, system_url, to_day
+from feedyard.functions.columns import ntz_to_epoch_micros, seconds_between, system_url, to_day
 from feedyard.functions.payload import (
     INFORMATION_ELEMENT_FIELDS,
-    INFORMATION_PAYLOAD,
+    INFORMATION_PAYLOAD_TEXT,
     STATUS_ELEMENT_FIELDS,
     STATUS_PAYLOAD,
-    WEATHER_PAYLOAD,
+    STATUS_PAYLOAD_TEXT,
+    WEATHER_PAYLOAD_TEXT,
     as_epoch_ntz,
     parse,
 )
+from feedyard.plans.staging import elements
 from feedyard.plans.weather import missing_slots
 from feedyard.sources.landing import FEED_INTERVAL_S, feed_interval
 
@@ -125,15 +127,16 @@ def _null_rates(rows: DataFrame, feed: str, fields: list[tuple[str, object]]) ->
 
 
 def field_null_rates(weather_raw: DataFrame, status_raw: DataFrame, information_raw: DataFrame) -> DataFrame:
-    w = weather_raw.where(F.col("raw_json").isNotNull()).select(parse("raw_json", WEATHER_PAYLOAD).alias("p"))
+    w = weather_raw.where(F.col("raw_json").isNotNull()).select(parse("raw_json", WEATHER_PAYLOAD_TEXT).alias("p"))
     weather = _null_rates(w, "weather", [(n, _path(F.col("p"), parts)) for n, parts in WEATHER_FIELDS])
     parts = [weather]
     for feed, raw, schema, fields in (
-        ("station_status", status_raw, STATUS_PAYLOAD, STATUS_ELEMENT_FIELDS),
-        ("station_information", information_raw, INFORMATION_PAYLOAD, INFORMATION_ELEMENT_FIELDS),
+        ("station_status", status_raw, STATUS_PAYLOAD_TEXT, STATUS_ELEMENT_FIELDS),
+        ("station_information", information_raw, INFORMATION_PAYLOAD_TEXT, INFORMATION_ELEMENT_FIELDS),
     ):
-        elements = raw.select(F.explode(parse("raw_json", schema).getField("data").getField("stations")).alias("e"))
-        parts.append(_null_rates(elements, feed, [(f, F.col("e").getField(f)) for f in fields]))
+        generator, present = elements(parse("raw_json", schema).getField("data").getField("stations"))
+        rows = raw.select(generator).where(present)
+        parts.append(_null_rates(rows, feed, [(f, F.col("e").getField(f)) for f in fields]))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -186,8 +189,7 @@ def stuck_feed_loads(status_raw: DataFrame) -> DataFrame:
     updated = parse("raw_json", STATUS_PAYLOAD).getField("last_updated")
     rows = status_raw.where(F.col("raw_json").isNotNull()).withColumn("feed_last_updated_at", as_epoch_ntz(updated))
     rows = rows.where(F.col("feed_last_updated_at").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("loaded_at"))
-    rows = rows.withColumn("_t", micros)
+    rows = rows.withColumn("_t", ntz_to_epoch_micros("loaded_at"))
     earlier = Window.partitionBy("feed_url").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("prior_max_updated_at", F.max("feed_last_updated_at").over(earlier))
     stuck = rows.where(F.col("prior_max_updated_at").isNotNull()

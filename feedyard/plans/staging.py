@@ -12,7 +12,7 @@ touches the payloads, so older payloads are never moved or parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions.columns import system_url
@@ -69,14 +69,35 @@ def stg_weather(weather_raw: DataFrame) -> DataFrame:
     )
 
 
+def elements(array: Column) -> tuple[Column, str]:
+    """Generator of ``(_pos, e)`` per array element plus the filter that drops the
+    placeholder row of a NULL or empty array.
+
+    ``posexplode_outer`` is used instead of ``explode`` because the optimizer
+    derives a ``size(array) > 0`` filter for ``explode`` that would parse every
+    payload a second time.
+    """
+    return F.posexplode_outer(array).alias("_pos", "e"), "_pos IS NOT NULL"
+
+
 def status_elements(status_raw: DataFrame, *keep: str) -> DataFrame:
     """One row per ``data.stations`` element (``e``) with the payload's ``last_updated``."""
-    parsed = status_raw.select(*keep, parse("raw_json", STATUS_PAYLOAD).alias("_p"))
-    return parsed.select(
-        *keep,
-        F.col("_p.last_updated").alias("_last_updated"),
-        F.explode("_p.data.stations").alias("e"),
+    return _flatten(status_raw, STATUS_PAYLOAD, keep)
+
+
+def _flatten(raw: DataFrame, schema, keep: tuple[str, ...]) -> DataFrame:
+    """Parse each payload once and emit one row per ``data.stations`` element.
+
+    ``last_updated`` and the array are split off the parsed struct before the
+    generator, so element rows carry only their own element, never a copy of
+    the whole parsed payload.
+    """
+    p = parse("raw_json", schema)
+    parts = raw.select(*keep, p.alias("_p")).select(
+        *keep, F.col("_p.last_updated").alias("_last_updated"), F.col("_p.data.stations").alias("_stations")
     )
+    generator, present = elements(F.col("_stations"))
+    return parts.select(*keep, "_last_updated", generator).where(present)
 
 
 def stg_station_status(status_raw: DataFrame) -> DataFrame:
@@ -123,14 +144,9 @@ def information_station_rows(information_raw: DataFrame, *keep: str) -> DataFram
     on each element row; the payload text itself is never copied per element.
     """
     keep = keep or ("loaded_at", "feed_url")
-    parsed = information_raw.select(*keep, parse("raw_json", INFORMATION_PAYLOAD).alias("_p"))
-    elements = parsed.select(
-        *keep,
-        F.col("_p.last_updated").alias("_last_updated"),
-        F.posexplode("_p.data.stations").alias("_pos", "e"),
-    )
+    rows = _flatten(information_raw, INFORMATION_PAYLOAD, keep)
     e = F.col("e")
-    return elements.select(
+    return rows.select(
         as_epoch_ntz(F.col("_last_updated")).alias("feed_last_updated_at"),
         *keep,
         e.getField("station_id").alias("station_id"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions.columns import floor_time, system_url, to_day, url_query_param
+from feedyard.functions.columns import floor_time, micros_between, system_url, to_day, url_query_param
 from feedyard.functions.payload import STATUS_PAYLOAD, as_bigint, parse
 from feedyard.functions.text import name_key
 from feedyard.operators.geo import nearest
@@ -36,7 +36,7 @@ def missing_slots(rows: DataFrame, key: str, time: str, slot_s: int) -> DataFram
     the distinct observed times, so the work is proportional to the span."""
     step_us = slot_s * 1_000_000
     bounds = rows.groupBy(key).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    n = F.floor(F.timestamp_diff("MICROSECOND", "_lo", "_hi") / F.lit(step_us)).cast("bigint")
+    n = F.floor(micros_between("_lo", "_hi") / F.lit(step_us)).cast("bigint")
     expected = bounds.select(key, "_lo", F.explode(F.sequence(F.lit(0).cast("bigint"), n)).alias("_k"))
     expected = expected.select(
         key, F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), F.col("_lo")).alias("missing_slot")

@@ -65,7 +65,10 @@ def test_asof_matches_brute_force(spark):
     rdf = spark.createDataFrame(right, "k string, t timestamp_ntz, tie int, v int")
     ldf = spark.createDataFrame(left, "id int, k string, t timestamp_ntz")
     out = asof_latest(ldf, rdf.withColumnRenamed("t", "rt"), ["k"], "t", "rt", [F.col("tie")], ["rt", "v"])
+    plain = asof_latest(ldf, rdf.withColumnRenamed("t", "rt"), ["k"], "t", "rt", [F.col("tie")], ["rt", "v"],
+                        bucket_seconds=None)
     got = {r.id: (r.rt, r.v) for r in out.collect()}
+    assert got == {r.id: (r.rt, r.v) for r in plain.collect()}
     for i, k, t in left:
         cands = [(rt, tie, v) for kk, rt, tie, v in right if kk == k and k is not None and t is not None and rt <= t]
         best = max(cands, default=None)
