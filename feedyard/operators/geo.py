@@ -57,15 +57,19 @@ def nearest(
     neighbour id. With ``exclude_self`` a point never matches its own id.
     """
     group = list(group)
+
+    def settle(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if checkpoint else df
+
     if checkpoint:
         checkpoint_root(queries.sparkSession)
-    pending = queries.select(*group, "id", "lat", "lon")
-    pts = points.select(*group, F.col("id").alias("neighbor_id"), F.col("lat").alias("_nlat"),
-                        F.col("lon").alias("_nlon"))
+    pending = settle(queries.select(*group, "id", "lat", "lon"))
+    pts = settle(points.select(*group, F.col("id").alias("neighbor_id"), F.col("lat").alias("_nlat"),
+                               F.col("lon").alias("_nlon")))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     answered: list[DataFrame] = []
-    for level, width in enumerate(CELL_DEGREES):
+    for width in CELL_DEGREES:
         n_lon = round(360 / width)
         q = _cells(pending, "lat", "lon", width).withColumn("_safe", _safe_radius("lat", width))
         q = q.withColumn("_o", F.explode(offsets)).select(
@@ -74,14 +78,12 @@ def nearest(
             F.pmod(F.col("_cx") + F.col("_o.dx"), F.lit(n_lon)).alias("_cx"),
         ).dropDuplicates([*group, "id", "_cy", "_cx"])
         p = _cells(pts, "_nlat", "_nlon", width)
-        ranked = _rank(q.join(p, [*group, "_cy", "_cx"]), group, k, exclude_self)
+        ranked = settle(_rank(q.join(p, [*group, "_cy", "_cx"]), group, k, exclude_self))
         settled_ids = ranked.groupBy(*group, "id").agg(
             F.count(F.lit(1)).alias("_n"), F.max("distance_m").alias("_far"), F.first("_safe").alias("_safe")
         ).where((F.col("_n") >= k) & (F.col("_far") < F.col("_safe"))).select(*group, "id")
         answered.append(ranked.join(settled_ids, [*group, "id"], "left_semi").drop("_safe"))
-        pending = pending.join(settled_ids, [*group, "id"], "left_anti")
-        if checkpoint:
-            pending = pending.checkpoint(eager=True)
+        pending = settle(pending.join(settled_ids, [*group, "id"], "left_anti"))
         if pending.isEmpty():
             break
     else:
@@ -90,7 +92,7 @@ def nearest(
     out = answered[0]
     for part in answered[1:]:
         out = out.unionByName(part)
-    return out
+    return settle(out)
 
 
 def _rank(pairs: DataFrame, group: list[str], k: int, exclude_self: bool) -> DataFrame:
