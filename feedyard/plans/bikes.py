@@ -1,9 +1,10 @@
 """Bike-share analytics over the flattened status history and the marts.
 
 Per-station time series (flows, outages, frozen runs, time-weighted availability)
-first reduce the history to one *kept* report per station and load time, with a
-map-side-combined aggregation, and only then order rows per station; the window
-partitions are single stations, so no system-wide group is ever sorted in one task.
+hash-partition the flattened history by station once, reduce it to one *kept*
+report per station and load time, and order each station's rows by load time;
+every later window and aggregation reuses that partitioning, so the history is
+shuffled once, and a window partition is a single station, never a whole system.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from feedyard.functions.columns import (
     system_url,
     to_day,
 )
-from feedyard.operators.relational import asof_latest, latest_by
+from feedyard.operators.relational import asof_latest
 from feedyard.plans import marts
 from feedyard.plans.staging import information_station_rows
 
@@ -37,15 +38,21 @@ def reports(stg_status: DataFrame, *required: str) -> DataFrame:
 
 def kept_reports(stg_status: DataFrame) -> DataFrame:
     """One report per station and ``loaded_at``: greatest ``last_reported_at`` (NULL
-    highest), then most bikes, then most docks."""
-    rows = reports(stg_status, "num_bikes_available")
-    order = [*null_high("last_reported_at"), F.col("num_bikes_available"), F.col("num_docks_available")]
-    return latest_by(
-        rows,
-        [*STATION, "loaded_at"],
-        order,
-        ["num_bikes_available", "num_docks_available", "last_reported_at"],
+    highest), then most bikes, then most docks.
+
+    The rows are hash-partitioned by station once; the de-duplication window and
+    every later per-station window (ordered by ``loaded_at``) reuse that
+    partitioning and sort order, so the flattened history is shuffled only once.
+    """
+    rows = reports(stg_status, "num_bikes_available").select(
+        *STATION, "loaded_at", "num_bikes_available", "num_docks_available", "last_reported_at"
+    )
+    same_load = Window.partitionBy(*STATION, "loaded_at").orderBy(
+        F.col("last_reported_at").isNull().desc(), F.desc("last_reported_at"),
+        F.desc("num_bikes_available"), F.desc_nulls_last("num_docks_available"),
     )
+    ranked = rows.repartition(*STATION).withColumn("_rn", F.row_number().over(same_load))
+    return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
 def _steps(kept: DataFrame) -> DataFrame:
@@ -266,8 +273,10 @@ def frozen_stations(stg_status: DataFrame, min_seconds: int = 86400) -> DataFram
 
 def station_outage_intervals(stg_status: DataFrame) -> DataFrame:
     """Maximal runs of load times at which every report of a station had renting off."""
-    rows = reports(stg_status, "is_renting")
-    points = rows.groupBy(*STATION, "loaded_at").agg(F.bool_and(~F.col("is_renting")).alias("out"))
+    rows = reports(stg_status, "is_renting").select(*STATION, "loaded_at", "is_renting")
+    points = rows.repartition(*STATION).groupBy(*STATION, "loaded_at").agg(
+        F.bool_and(~F.col("is_renting")).alias("out")
+    )
     w = Window.partitionBy(*STATION).orderBy("loaded_at")
     points = points.withColumn("_next", F.lead("loaded_at").over(w))
     first = F.lag("loaded_at").over(w).isNull()
