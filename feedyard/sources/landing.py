@@ -88,3 +88,40 @@ def feed_interval(feed_col: str = "feed"):
     for feed, seconds in FEED_INTERVAL_S.items():
         expr = (F.when if expr is None else expr.when)(F.col(feed_col) == feed, F.lit(seconds))
     return expr
+
+
+def load_timestamp():
+    """The current time as a zone-less UTC timestamp (the time rows are appended)."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.current_timestamp())
+
+
+def append_raw(payloads: DataFrame, path: str) -> None:
+    """Append fetched payloads (``logical_date`` text, ``feed_url``, ``body``) to a
+    landing table, stamping ``loaded_at`` with the append time.
+
+    Every payload is kept, repeats included: the landing table is an append-only
+    record of what was received.
+    """
+    from feedyard.sources.responses import scheduled_time
+
+    rows = payloads.select(
+        scheduled_time(F.col("logical_date")).alias("logical_date"),
+        load_timestamp().alias("loaded_at"),
+        "feed_url",
+        F.col("body").alias("raw_json"),
+    )
+    rows.write.mode("append").parquet(path)
+
+
+def register_views(spark: SparkSession, catalog: "Catalog", prefix: str = "") -> list[str]:
+    """Publish the three staging models as temporary views for SQL users."""
+    from feedyard.plans import staging
+
+    views = {
+        "stg_weather": staging.stg_weather(catalog.weather(spark)),
+        "stg_station_status": staging.stg_station_status(catalog.status(spark)),
+        "stg_station_information": staging.stg_station_information(catalog.information(spark)),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return [f"{prefix}{n}" for n in views]

@@ -141,3 +141,12 @@ def append_new(df: DataFrame, path: str, key: str | list[str], schema: str) -> N
     existing = spark.read.schema(schema).parquet(path).select(*keys)
     fresh = df.join(existing, keys, "left_anti")
     fresh.write.mode("append").parquet(path)
+
+
+def create_landing_tables(spark: SparkSession, base_dir: str, tables: dict[str, str]) -> dict[str, str]:
+    """Create every landing table (name -> schema) under ``base_dir`` unless it exists."""
+    paths = {}
+    for name, schema in tables.items():
+        paths[name] = f"{base_dir.rstrip('/')}/{name}"
+        ensure_table(spark, paths[name], schema)
+    return paths

@@ -102,3 +102,22 @@ def test_fetch_hands_bodies_to_ingestion(spark, tmp_path):
     fetched = fetch_responses(requests, transport=lambda url: served[url])
     got = {r.response_id: r.reason for r in classify(fetched).collect()}
     assert got == {1: None, 2: "http_error"}
+
+
+def test_landing_tables_views_and_raw_append(spark, tmp_path):
+    from feedyard.sources.landing import LANDING_SCHEMA, FEED_TABLES, append_raw, register_views
+    from feedyard.sources.tables import create_landing_tables
+
+    paths = create_landing_tables(spark, str(tmp_path), {t: LANDING_SCHEMA for t in FEED_TABLES.values()})
+    assert all(spark.read.parquet(p).count() == 0 for p in paths.values())
+    # A made-up payload appended twice: the landing table keeps both copies.
+    payload = spark.createDataFrame(
+        [("2026-03-16 04:15:00+00:00", STATUS_URL, '{"last_updated":1,"data":{"stations":[{"station_id":"a"}]}}')],
+        "logical_date string, feed_url string, body string")
+    append_raw(payload, paths["station_status_raw"])
+    append_raw(payload, paths["station_status_raw"])
+    landed = spark.read.schema(LANDING_SCHEMA).parquet(paths["station_status_raw"]).collect()
+    assert len(landed) == 2 and all(r.loaded_at is not None for r in landed)
+    names = register_views(spark, Catalog(str(tmp_path), suffix=""), prefix="t_")
+    assert spark.sql("select count(*) from t_stg_station_status").first()[0] == 2
+    assert set(names) == {"t_stg_weather", "t_stg_station_status", "t_stg_station_information"}
