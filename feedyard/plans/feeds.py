@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions.columns import ntz_to_epoch_micros, seconds_between, system_url, to_day
+from feedyard.functions.columns import floor_time, ntz_to_epoch_micros, seconds_between, system_url, to_day
 from feedyard.functions.payload import (
     INFORMATION_ELEMENT_FIELDS,
     INFORMATION_PAYLOAD_TEXT,
@@ -184,16 +184,29 @@ def system_load_summary(status_raw: DataFrame) -> DataFrame:
     )
 
 
-def stuck_feed_loads(status_raw: DataFrame) -> DataFrame:
-    """Loads whose feed timestamp is not newer than what strictly earlier loads showed."""
+def stuck_feed_loads(status_raw: DataFrame, bucket_s: int = 86400) -> DataFrame:
+    """Loads whose feed timestamp is not newer than what strictly earlier loads showed.
+
+    The running maximum is split by day: within a day it is a window partitioned
+    by feed URL and day; the maximum of all earlier days comes from a summary with
+    one row per feed URL and day. No task ever orders a whole feed's history.
+    """
     updated = parse("raw_json", STATUS_PAYLOAD).getField("last_updated")
     rows = status_raw.where(F.col("raw_json").isNotNull()).withColumn("feed_last_updated_at", as_epoch_ntz(updated))
-    rows = rows.where(F.col("feed_last_updated_at").isNotNull())
-    rows = rows.withColumn("_t", ntz_to_epoch_micros("loaded_at"))
-    earlier = Window.partitionBy("feed_url").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("prior_max_updated_at", F.max("feed_last_updated_at").over(earlier))
-    stuck = rows.where(F.col("prior_max_updated_at").isNotNull()
-                       & (F.col("feed_last_updated_at") <= F.col("prior_max_updated_at")))
+    rows = rows.where(F.col("feed_last_updated_at").isNotNull()).select(
+        "feed_url", "logical_date", "loaded_at", "feed_last_updated_at",
+        floor_time("loaded_at", bucket_s).alias("_day"), ntz_to_epoch_micros("loaded_at").alias("_t"),
+    )
+    daily = rows.groupBy("feed_url", "_day").agg(F.max("feed_last_updated_at").alias("_day_max"))
+    before = Window.partitionBy("feed_url").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select("feed_url", "_day", F.max("_day_max").over(before).alias("_carried"))
+    earlier = Window.partitionBy("feed_url", "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_within", F.max("feed_last_updated_at").over(earlier))
+    rows = rows.join(carried, ["feed_url", "_day"], "left")
+    prior = F.greatest("_within", "_carried")
+    stuck = rows.withColumn("prior_max_updated_at", prior).where(
+        F.col("prior_max_updated_at").isNotNull() & (F.col("feed_last_updated_at") <= F.col("prior_max_updated_at"))
+    )
     return stuck.select("feed_url", "logical_date", "loaded_at", "feed_last_updated_at", "prior_max_updated_at")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 from decimal import Decimal
@@ -122,3 +123,29 @@ def test_registered_jobs_run_on_golden_tables(spark, tmp_path):
     assert len(nulls) == 28
     assert (nulls[("weather", "visibility")].n_total, nulls[("weather", "visibility")].n_missing) == (4, 3)
     assert nulls[("station_status", "station_id")].n_total == 8
+
+
+def test_stuck_feed_loads_matches_brute_force(spark):
+    from feedyard.plans.feeds import stuck_feed_loads
+    from feedyard.sources.landing import LANDING_SCHEMA
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for url in ("https://a.test/gbfs/station_status.json", "https://b.test/gbfs/station_status.json"):
+        for i in range(80):
+            loaded = base + dt.timedelta(hours=rng.choice([i * 3, i * 3, i * 3 + 1]))
+            payload = f'{{"last_updated":{1772323200 + rng.randint(0, 400000)},"data":{{"stations":[]}}}}'
+            rows.append((loaded, loaded, url, payload))
+        rows.append((base, base, url, None))
+    df = spark.createDataFrame(rows, LANDING_SCHEMA)
+    got = sorted((r.feed_url, r.loaded_at, r.feed_last_updated_at, r.prior_max_updated_at)
+                 for r in stuck_feed_loads(df).collect())
+    epoch = dt.datetime(1970, 1, 1)
+    parsed = [(u, t, epoch + dt.timedelta(seconds=json.loads(p)["last_updated"])) for _, t, u, p in rows if p]
+    want = []
+    for u, t, lu in parsed:
+        prior = [x for uu, tt, x in parsed if uu == u and tt < t]
+        if prior and lu <= max(prior):
+            want.append((u, t, lu, max(prior)))
+    assert got == sorted(want)
