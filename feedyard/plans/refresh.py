@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.columns import system_url
@@ -95,28 +95,52 @@ def refresh_marts(spark: SparkSession, catalog: Catalog, target_dir: str) -> Dat
     """Rebuild every model in full, run the ten checks, store the report and
     publish each mart whose own checks and input checks all pass.
 
-    Each mart is first written as a new unpublished version; the checks of that
-    mart run on the stored version, so it is computed only once. A mart that fails
-    keeps its previous published version readable and unchanged.
+    The not-null checks of the two large staging models are observed while the
+    marts are written (``DataFrame.observe``), so the payload history is parsed
+    once per refresh; the marts' own checks run on their stored versions. A mart
+    that fails keeps its previous published version readable and unchanged.
     """
-    models = build_models(spark, catalog)
-    written: dict[str, str] = {}
+    weather_obs, status_obs = Observation("stg_weather_checks"), Observation("stg_station_status_checks")
+    weather = staging.stg_weather(catalog.weather(spark)).observe(
+        weather_obs,
+        F.count_if(F.col("observed_at").isNull()).alias("observed_at"),
+        F.count_if(F.col("loaded_at").isNull()).alias("loaded_at"),
+    )
+    status = staging.stg_station_status(catalog.status(spark)).observe(
+        status_obs, F.count_if(F.col("station_id").isNull()).alias("station_id")
+    )
+    information = staging.stg_station_information(catalog.information(spark))
+    built = {
+        MART_WEATHER: marts.mart_weather_daily(weather),
+        MART_AVAILABILITY: marts.mart_station_availability(information, status),
+    }
     tables = {name: VersionedTable(spark, target_dir, name) for name in MART_INPUTS}
-    for name, table in tables.items():
-        written[name] = table.write_version(models[name])
-        models[name] = spark.read.schema(models[name].schema).parquet(written[name])
+    written = {name: tables[name].write_version(built[name]) for name in MART_INPUTS}
+    stored = {name: spark.read.schema(built[name].schema).parquet(path) for name, path in written.items()}
+
+    observed = [
+        (STG_WEATHER, column, "not_null", int(value)) for column, value in weather_obs.get.items()
+    ] + [(STG_STATUS, column, "not_null", int(value)) for column, value in status_obs.get.items()]
+    measured = run_checks(
+        {STG_INFORMATION: information, **stored},
+        [c for c in declared_checks() if c.model not in (STG_WEATHER, STG_STATUS)],
+    )
+    observed_df = spark.createDataFrame(observed, "model string, column_name string, check_name string, failures bigint")
+    report = observed_df.withColumn("passed", F.col("failures") == 0).unionByName(measured)
+    order = {(c.model, c.column, c.check): i for i, c in enumerate(declared_checks())}
     report_table = VersionedTable(spark, target_dir, "check_report")
-    report_path = report_table.write_version(check_suite(models))
+    report_path = report_table.write_version(report.coalesce(1))
     report_table.publish(report_path)
-    report = spark.read.parquet(report_path)
+    rows = sorted(spark.read.parquet(report_path).collect(),
+                  key=lambda r: order[(r["model"], r["column_name"], r["check_name"])])
+    failures: dict[str, int] = {}
+    for row in rows:
+        failures[row["model"]] = failures.get(row["model"], 0) + (0 if row["passed"] else 1)
 
-    failures = {row["model"]: row["failed"] for row in report.groupBy("model").agg(
-        F.count_if(~F.col("passed")).alias("failed")).collect()}
-    rows = []
+    summary = []
     for name, inputs in MART_INPUTS.items():
-        failed = sum(int(failures.get(m, 0)) for m in inputs)
+        failed = sum(failures.get(m, 0) for m in inputs)
         if failed == 0:
             tables[name].publish(written[name])
-        row_count = spark.read.parquet(written[name]).count()
-        rows.append((name, row_count, failed, failed == 0))
-    return spark.createDataFrame(rows, "model string, row_count bigint, failed_checks bigint, published boolean")
+        summary.append((name, stored[name].count(), failed, failed == 0))
+    return spark.createDataFrame(summary, "model string, row_count bigint, failed_checks bigint, published boolean")
