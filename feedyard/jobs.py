@@ -42,14 +42,17 @@ def _catalog(base_dir: str) -> Catalog:
 
 
 def stg_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every weather load typed into one flat observation row."""
     return staging.stg_weather(_catalog(base_dir).weather(spark))
 
 
 def stg_station_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status load flattened into one row per reported station element."""
     return staging.stg_station_status(_catalog(base_dir).status(spark))
 
 
 def stg_station_information(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest information load of each system flattened into one row per station."""
     return staging.stg_station_information(_catalog(base_dir).information(spark))
 
 
@@ -75,10 +78,12 @@ def mart_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_station_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest status report of every station that ever reported, listed or not."""
     return marts.latest_station_status(stg_station_status(spark, base_dir)).select(*LATEST_STATUS_COLUMNS)
 
 
 def latest_information_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest information load of each system, with its station count, unflattened."""
     return stations.latest_information_load(_catalog(base_dir).information(spark))
 
 
@@ -86,10 +91,12 @@ def latest_information_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten declared data checks over staging models and marts, with failure counts."""
     return refresh.check_suite(refresh.build_models(spark, _catalog(base_dir)))
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flattened status rows that fail the not-null check on station_id."""
     failing = not_null_failures(stg_station_status(spark, base_dir), "station_id")
     return failing.select(
         "logical_date", "loaded_at", "feed_url", "feed_last_updated_at",
@@ -98,15 +105,18 @@ def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station ids listed more than once in a system's newest information load."""
     info = stg_station_information(spark, base_dir)
     return unique_failures(info, [system_url(), "station_id"], ["system_url", "station_id"])
 
 
 def feeds_ready(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each feed's newest load, whether it loaded since the last good build, and whether all did."""
     return refresh.feeds_ready(spark, _catalog(base_dir))
 
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild, check and publish both marts; returns one summary row per mart."""
     return refresh.refresh_marts(spark, _catalog(base_dir), new_work_dir(spark, "refresh"))
 
 
@@ -118,89 +128,110 @@ def _availability_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def net_bike_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures and arrivals per station and hour, inferred from consecutive reports."""
     return bikes.net_bike_flow(stg_station_status(spark, base_dir))
 
 
 def hourly_system_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inferred departures and arrivals per bike system and hour."""
     return bikes.hourly_system_flow(net_bike_flow(spark, base_dir))
 
 
 def top_flow_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest stations of each system per day by departures plus arrivals."""
     return bikes.top_flow_stations(net_bike_flow(spark, base_dir))
 
 
 def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Renting stations that are nearly empty or nearly full right now."""
     return bikes.rebalancing_candidates(_availability_rows(spark, base_dir))
 
 
 def ebike_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily share of available bikes that are e-bikes, per system."""
     return bikes.ebike_share_daily(stg_station_status(spark, base_dir))
 
 
 def system_daily_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily reporting and availability indicators per system."""
     return bikes.system_daily_kpis(stg_station_status(spark, base_dir))
 
 
 def station_hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean bikes available per station for each hour of the day over all days."""
     return bikes.station_hour_of_day_profile(stg_station_status(spark, base_dir))
 
 
 def station_hourly_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly bike and dock statistics per station over the whole history."""
     return bikes.station_hourly_availability(stg_station_status(spark, base_dir))
 
 
 def station_availability_by_system(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current totals of bikes, docks, empty and full stations per system."""
     return bikes.station_availability_by_system(_availability_rows(spark, base_dir))
 
 
 def capacity_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed stations whose current counts are negative or contradict their capacity."""
     return bikes.capacity_inconsistency(_availability_rows(spark, base_dir))
 
 
 def unlisted_status_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations that report status but are missing from their system's newest list."""
     return bikes.unlisted_status_stations(
         latest_station_status(spark, base_dir), stg_station_information(spark, base_dir)
     )
 
 
 def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations, capacity and current bikes per region of each system."""
     return bikes.region_summary(_availability_rows(spark, base_dir))
 
 
 def stale_station_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations whose newest report lacks a report time or is over an hour old at load."""
     return bikes.stale_station_reports(latest_station_status(spark, base_dir))
 
 
 def status_history_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct station reports, collapsing retried loads, stalled feeds and repeats."""
     return bikes.status_history_dedup(stg_station_status(spark, base_dir))
 
 
 def approx_distinct_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based count of distinct reporting stations per system and day."""
     return bikes.approx_distinct_stations(stg_station_status(spark, base_dir))
 
 
 def approx_bike_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based 10th, 50th and 90th percentiles of bikes per report, per system."""
     return bikes.approx_bike_quantiles(stg_station_status(spark, base_dir))
 
 
 def frozen_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of identical reports lasting a day or more (a stuck dock controller)."""
     return bikes.frozen_stations(stg_station_status(spark, base_dir))
 
 
 def station_outage_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a station stopped renting, with their number of loads."""
     return bikes.station_outage_intervals(stg_station_status(spark, base_dir))
 
 
 def station_time_weighted_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time-weighted daily bikes per station and the time spent empty or full."""
     return bikes.station_time_weighted_daily(stg_station_status(spark, base_dir))
 
 
 def status_forward_fill_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State of every station at every 15-minute slot, carrying reports forward."""
     catalog = _catalog(base_dir)
     return bikes.status_forward_fill_grid(catalog.status(spark), stg_station_status(spark, base_dir))
 
 
 def status_with_station_info_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status report with the station name and capacity current at its load."""
     return bikes.status_with_station_info_asof(
         stg_station_status(spark, base_dir), _catalog(base_dir).information(spark)
     )
@@ -227,20 +258,24 @@ def station_information_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A stored station catalog merged from every information load, active flags included."""
     return catalog_merge.merge_batches(
         spark, new_work_dir(spark, "station_catalog"), [_catalog(base_dir).information(spark)]
     )
 
 
 def station_adds_and_removals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations added to or removed from a system's list between consecutive loads."""
     return stations.station_adds_and_removals(_catalog(base_dir).information(spark))
 
 
 def station_name_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station names shared within a system once case and spacing are ignored."""
     return stations.station_name_duplicates(stg_station_information(spark, base_dir))
 
 
 def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three nearest other stations of each listed station by great-circle distance."""
     return stations.nearest_stations(_catalog(base_dir).information(spark))
 
 
@@ -248,47 +283,57 @@ def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_daily_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily weather summary per weather location."""
     return weather.weather_daily_by_city(stg_weather(spark, base_dir))
 
 
 def weather_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which a weather location has no load."""
     return weather.weather_gaps(_catalog(base_dir).weather(spark))
 
 
 def weather_repeated_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather observations loaded more than once per location."""
     return weather.weather_repeated_observations(stg_weather(spark, base_dir))
 
 
 def weather_extremes_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three hottest and three coldest days of each weather location."""
     return weather.weather_extremes_by_city(weather_daily_by_city(spark, base_dir))
 
 
 def weather_condition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily counts of normalised weather descriptions across all locations."""
     return weather.weather_condition_counts(stg_weather(spark, base_dir))
 
 
 def weather_observations_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct observation of each location, newest load kept."""
     return weather.weather_observations_dedup(stg_weather(spark, base_dir))
 
 
 def system_weather_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weather location nearest to each bike system's station centroid."""
     return weather.system_weather_location(stg_station_information(spark, base_dir),
                                            _catalog(base_dir).weather(spark))
 
 
 def weather_availability_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly bikes available per system next to that hour's local weather."""
     return weather.weather_availability_hourly(
         _catalog(base_dir).status(spark), stg_weather(spark, base_dir), system_weather_location(spark, base_dir)
     )
 
 
 def status_asof_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status load with the newest local weather observation known at load time."""
     return weather.status_asof_weather(
         _catalog(base_dir).status(spark), stg_weather(spark, base_dir), system_weather_location(spark, base_dir)
     )
 
 
 def daily_flow_vs_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily inferred flow per system next to that day's local weather."""
     return weather.daily_flow_vs_weather(
         net_bike_flow(spark, base_dir), weather_daily_by_city(spark, base_dir), stg_weather(spark, base_dir),
         system_weather_location(spark, base_dir),
@@ -303,40 +348,49 @@ def _landing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stale_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed URLs whose newest load lags far behind the newest load of their feed."""
     return feeds.stale_feeds(_landing(spark, base_dir))
 
 
 def late_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing rows appended more than one feed interval after their scheduled slot."""
     return feeds.late_loads(_landing(spark, base_dir))
 
 
 def load_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based percentiles of the delay between slot and load, per feed."""
     return feeds.load_latency_percentiles(_landing(spark, base_dir))
 
 
 def missing_information_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a system has no station information load."""
     return feeds.missing_information_loads(_catalog(base_dir).information(spark))
 
 
 def missing_status_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifteen-minute slots in which a system has no status load."""
     return feeds.missing_status_loads(_catalog(base_dir).status(spark))
 
 
 def payload_size_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily payload counts and byte volumes per feed URL."""
     return feeds.payload_size_stats(_landing(spark, base_dir))
 
 
 def schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-level payload keys per feed with when they first and last appeared."""
     return feeds.schema_drift(_landing(spark, base_dir))
 
 
 def field_null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each field the models read is missing, per feed."""
     c = _catalog(base_dir)
     return feeds.field_null_rates(c.weather(spark), c.status(spark), c.information(spark))
 
 
 def station_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
+    """How station fields are typed in the JSON (text or number ids, odd flags)."""
     c = _catalog(base_dir)
     landing = c.status(spark).withColumn("feed", F.lit(STATION_STATUS)).unionByName(
         c.information(spark).withColumn("feed", F.lit(STATION_INFORMATION))
@@ -345,16 +399,19 @@ def station_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def system_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per bike system with its feed URLs, load counts, time range and stations."""
     c = _catalog(base_dir)
     return feeds.system_catalog(c.status(spark), c.information(spark), stg_station_status(spark, base_dir),
                                 stg_station_information(spark, base_dir))
 
 
 def system_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per system and day: loads, repeated slots, empty or null payloads, elements."""
     return feeds.system_load_summary(_catalog(base_dir).status(spark))
 
 
 def stuck_feed_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status loads whose feed timestamp did not advance past earlier loads."""
     return feeds.stuck_feed_loads(_catalog(base_dir).status(spark))
 
 
@@ -372,18 +429,22 @@ def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
 
 
 def ingest_weather_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate weather responses and land each accepted one once; quarantine the rest."""
     return _ingest(spark, base_dir, "weather")
 
 
 def ingest_station_status_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate status responses and land each accepted one once; quarantine the rest."""
     return _ingest(spark, base_dir, "station_status")
 
 
 def ingest_station_information_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate information responses and land each accepted one once."""
     return _ingest(spark, base_dir, "station_information")
 
 
 def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every response that cannot be landed, once, with the reason."""
     return rejected_rows(classify(_catalog(base_dir).responses(spark)))
 
 
@@ -391,28 +452,34 @@ def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land every accepted response exactly once from a stream, across restarts."""
     return pipelines.stream_ingest_responses(spark, _catalog(base_dir), new_work_dir(spark, "stream-ingest"))
 
 
 def streaming_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily weather summary kept current from a stream of weather loads."""
     return pipelines.streaming_weather_daily(spark, _catalog(base_dir), new_work_dir(spark, "stream-weather"))
 
 
 def streaming_system_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifteen-minute load and bike totals per system, kept current from a stream."""
     return pipelines.streaming_system_windows(spark, _catalog(base_dir), new_work_dir(spark, "stream-windows"))
 
 
 def streaming_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current station availability kept current from status and information streams."""
     return pipelines.streaming_station_availability(
         spark, _catalog(base_dir), new_work_dir(spark, "stream-availability")
     )
 
 
 def incremental_status_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored flattened status history, extended only with unseen landing rows."""
     return pipelines.incremental_status_staging(spark, _catalog(base_dir), new_work_dir(spark, "status-staging"))
 
 
 def incremental_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily weather mart kept current by recomputing only touched days."""
     c = _catalog(base_dir)
     return incremental.refresh_weather_daily(
         spark, c.weather(spark), c.build_runs(spark), new_work_dir(spark, "weather-incremental")

@@ -121,3 +121,17 @@ def test_landing_tables_views_and_raw_append(spark, tmp_path):
     names = register_views(spark, Catalog(str(tmp_path), suffix=""), prefix="t_")
     assert spark.sql("select count(*) from t_stg_station_status").first()[0] == 2
     assert set(names) == {"t_stg_weather", "t_stg_station_status", "t_stg_station_information"}
+
+
+def test_stream_ingest_in_many_micro_batches(spark, tmp_path):
+    source = tmp_path / "tables" / "feed_responses.parquet"
+    work = str(tmp_path / "work")
+    catalog = Catalog(str(tmp_path / "tables"))
+    for ids in ({1, 6}, {1, 2}, {2, 3, 8}, {1, 2, 6}):
+        responses(spark, ids=ids, shift=len(ids)).coalesce(1).write.parquet(str(source), mode="append")
+    out = stream_ingest_responses(spark, catalog, work, max_files_per_trigger=1)
+    assert sorted(r.response_id for r in out.collect()) == [1, 2]
+    assert sorted(r.response_id for r in spark.read.parquet(f"{work}/quarantine").collect()) == [3, 6, 8]
+    commits = [p for p in (tmp_path / "work" / "checkpoints" / "responses" / "commits").iterdir()
+               if not p.name.startswith(".")]
+    assert len(commits) == 4
