@@ -1,6 +1,7 @@
 """Exact k-nearest neighbours on the sphere without pairing every point.
 
-Points are hashed into latitude/longitude cells. A query point is compared only
+Candidate points sharing one exact position are first cut to the few that can
+ever be chosen. Points are hashed into latitude/longitude cells. A query point is compared only
 with the points of its own cell and the eight around it; its ``k`` nearest found
 there are final when the k-th distance does not exceed the distance to the edge
 of that 3 x 3 block, a bound that no point outside the block can beat. Points
@@ -63,15 +64,25 @@ def nearest(
 
     if checkpoint:
         checkpoint_root(queries.sparkSession)
-    pending = settle(queries.select(*group, "id", "lat", "lon"))
-    pts = settle(points.select(*group, F.col("id").alias("neighbor_id"), F.col("lat").alias("_nlat"),
-                               F.col("lon").alias("_nlon")))
+    pending_input = queries.select(*group, "id", "lat", "lon")
+    # Among points at one exact position only the k + 1 smallest ids can ever be
+    # chosen (equal distances are ranked by id), so the others are dropped; the
+    # limit is applied per task before the shuffle, so a crowded position is
+    # reduced where it is read.
+    same_spot = Window.partitionBy(*group, "lat", "lon").orderBy("id")
+    candidates = points.select(*group, "id", "lat", "lon").withColumn("_n", F.row_number().over(same_spot))
+    pts = settle(candidates.where(F.col("_n") <= k + 1).select(
+        *group, F.col("id").alias("neighbor_id"), F.col("lat").alias("_nlat"), F.col("lon").alias("_nlon")))
+    pending = settle(_start_levels(pending_input, pts, group, k, exclude_self))
+    first = pending.agg(F.min("_start")).first()[0] or 0
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     answered: list[DataFrame] = []
-    for width in CELL_DEGREES:
+    for level in range(first, len(CELL_DEGREES)):
+        width = CELL_DEGREES[level]
         n_lon = round(360 / width)
-        q = _cells(pending, "lat", "lon", width).withColumn("_safe", _safe_radius("lat", width))
+        due = pending.where(F.col("_start") <= level)
+        q = _cells(due, "lat", "lon", width).withColumn("_safe", _safe_radius("lat", width))
         q = q.withColumn("_o", F.explode(offsets)).select(
             *group, "id", "lat", "lon", "_safe",
             (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
@@ -95,6 +106,39 @@ def nearest(
     return settle(out)
 
 
+def _start_levels(queries: DataFrame, pts: DataFrame, group: list[str], k: int, exclude_self: bool) -> DataFrame:
+    """Each query with ``_start``: the finest level whose 3 x 3 block around it
+    holds enough points to possibly settle it (the coarsest level otherwise).
+
+    Finer levels could not settle the query, so it joins candidates only from
+    its start level on; exactness still comes from the settle check. The block
+    counts come from one aggregation of points per level and cell.
+    """
+    need = k + (1 if exclude_self else 0)
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), F.lit(w).alias("w")) for i, w in enumerate(CELL_DEGREES)])
+    occupied = pts.select(*group, F.explode(levels).alias("l"), "_nlat", "_nlon").select(
+        *group, F.col("l.level").alias("level"),
+        F.floor(F.col("_nlat") / F.col("l.w")).cast("bigint").alias("_cy"),
+        F.pmod(F.floor(F.col("_nlon") / F.col("l.w")).cast("bigint"), F.round(F.lit(360.0) / F.col("l.w")).cast("bigint")).alias("_cx"),
+    ).groupBy(*group, "level", "_cy", "_cx").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                        for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    blocks = queries.select(*group, "id", "lat", "lon", F.explode(levels).alias("l")).select(
+        *group, "id", F.col("l.level").alias("level"), F.col("l.w").alias("w"),
+        F.floor(F.col("lat") / F.col("l.w")).cast("bigint").alias("_qy"),
+        F.floor(F.col("lon") / F.col("l.w")).cast("bigint").alias("_qx"),
+        F.round(F.lit(360.0) / F.col("l.w")).cast("bigint").alias("_nx"),
+    ).withColumn("_o", F.explode(offsets)).select(
+        *group, "id", "level", (F.col("_qy") + F.col("_o.dy")).alias("_cy"),
+        F.pmod(F.col("_qx") + F.col("_o.dx"), F.col("_nx")).alias("_cx"),
+    ).dropDuplicates([*group, "id", "level", "_cy", "_cx"])
+    counts = blocks.join(occupied, [*group, "level", "_cy", "_cx"]).groupBy(*group, "id", "level").agg(
+        F.sum("_n").alias("_n"))
+    first = counts.where(F.col("_n") >= need).groupBy(*group, "id").agg(F.min("level").alias("_start"))
+    last = len(CELL_DEGREES) - 1
+    return queries.join(first, [*group, "id"], "left").withColumn("_start", F.coalesce("_start", F.lit(last)))
+
+
 def _rank(pairs: DataFrame, group: list[str], k: int, exclude_self: bool) -> DataFrame:
     if exclude_self:
         pairs = pairs.where(F.col("id") != F.col("neighbor_id"))

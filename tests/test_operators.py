@@ -39,8 +39,7 @@ def test_nearest_matches_brute_force(spark):
             spread = 0.05 if g != 2 else 2.0
             points.append((f"g{g}", f"s{i:03d}", centre[0] + rng.uniform(-spread, spread),
                            ((centre[1] + rng.uniform(-spread, spread) + 180) % 360) - 180))
-    points.append(("g0", "dup", 40.7, -74.0))
-    points.append(("g0", "dup2", 40.7, -74.0))
+    points += [("g0", f"dup{i}", 40.7, -74.0) for i in range(8)]
     df = spark.createDataFrame(points, "g string, id string, lat double, lon double")
     got = {(r.g, r.id, r.neighbor_rank): (r.neighbor_id, r.distance_m)
            for r in nearest(df, df, ["g"], 3, exclude_self=True).collect()}
