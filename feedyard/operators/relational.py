@@ -26,18 +26,21 @@ def latest_by(
     keys: Sequence[str],
     order: Sequence[Column],
     values: Sequence[str],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is greatest.
 
     ``order`` lists sort-key expressions compared left to right (use
     :func:`feedyard.functions.null_high` to rank NULL above every value). Full
     ties are broken by the ``values`` themselves, so the choice is deterministic.
+    ``extra`` aggregates (aliased) are computed in the same pass and kept.
     """
     order_fields = [c.alias(f"_o{i}") for i, c in enumerate(order)]
     value_fields = [F.col(v).alias(v) for v in values if v not in keys]
     best = F.max(F.struct(*order_fields, *value_fields)).alias("_best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values if v not in keys])
+    out = df.groupBy(*keys).agg(best, *extra)
+    extra_names = [c for c in out.columns if c not in keys and c != "_best"]
+    return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values if v not in keys], *extra_names)
 
 
 def explode_outer_free(df: DataFrame, array: Column, alias: str, keep: Sequence[str]) -> DataFrame:

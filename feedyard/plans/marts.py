@@ -42,6 +42,7 @@ def weather_daily_partials(stg_weather: DataFrame, *group: str) -> DataFrame:
         mean_sum("pressure_hpa").alias("pressure_sum"),
         F.count("pressure_hpa").alias("pressure_n"),
         F.max("loaded_at").alias("last_loaded_at"),
+        F.count_if(F.col("loaded_at").isNull()).alias("null_loaded_n"),
     )
 
 
@@ -67,6 +68,22 @@ def mart_weather_daily(stg_weather: DataFrame) -> DataFrame:
     return daily.orderBy(F.asc_nulls_last("weather_date"))
 
 
+def station_groups(stg_status: DataFrame) -> DataFrame:
+    """Per (system, station id), NULL ids included: the newest report and ``n_rows``.
+
+    The NULL-id group of a system counts the rows that fail the not-null check on
+    ``station_id``, so the check and the latest status come from one aggregation.
+    """
+    reports = stg_status.withColumn("system_url", system_url())
+    order = [*null_high("loaded_at"), *null_high("last_reported_at")]
+    return latest_by(reports, ["system_url", "station_id"], order, list(LATEST_STATUS_COLUMNS),
+                     [F.count(F.lit(1)).alias("n_rows")])
+
+
+def latest_from_groups(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col("station_id").isNotNull()).select(*LATEST_STATUS_COLUMNS)
+
+
 def latest_station_status(stg_status: DataFrame) -> DataFrame:
     """Newest status row of every (system, station): greatest ``loaded_at`` then
     greatest ``last_reported_at``, NULL ranking above every value in both."""

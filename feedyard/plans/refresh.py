@@ -47,21 +47,67 @@ MART_INPUTS = {
 }
 
 
+WEATHER_PARTIALS = "weather_partials"
+STATUS_GROUPS = "status_groups"
+
+
 def build_models(spark: SparkSession, catalog: Catalog) -> dict[str, DataFrame]:
+    """The five models, plus the shared aggregations two of them are built from.
+
+    The weather mart is rounded from per-day partial sums and the availability
+    mart joins the per-station groups; the checks on the two large staging
+    models are read off the same aggregations, so each payload history is
+    parsed once when the checks and marts run together.
+    """
     weather = staging.stg_weather(catalog.weather(spark))
     status = staging.stg_station_status(catalog.status(spark))
     information = staging.stg_station_information(catalog.information(spark))
+    partials = marts.weather_daily_partials(weather)
+    groups = marts.station_groups(status)
+    availability = marts.availability(information, marts.latest_from_groups(groups))
     return {
         STG_WEATHER: weather,
         STG_STATUS: status,
         STG_INFORMATION: information,
-        MART_WEATHER: marts.mart_weather_daily(weather),
-        MART_AVAILABILITY: marts.mart_station_availability(information, status),
+        MART_WEATHER: marts.finish_weather_daily(partials).orderBy(F.asc_nulls_last("weather_date")),
+        MART_AVAILABILITY: availability.select(*marts.MART_AVAILABILITY_COLUMNS),
+        WEATHER_PARTIALS: partials,
+        STATUS_GROUPS: groups,
     }
 
 
+def _derived_not_null(models: dict[str, DataFrame]) -> tuple[list[DataFrame], set[tuple[str, str]]]:
+    parts, covered = [], set()
+    if WEATHER_PARTIALS in models:
+        p = models[WEATHER_PARTIALS]
+        counts = p.agg(
+            F.sum(F.when(F.col("weather_date").isNull(), F.col("observation_count")).otherwise(0)).alias("a"),
+            F.sum("null_loaded_n").alias("b"),
+        )
+        parts.append(counts.selectExpr(
+            "stack(2, 'observed_at', coalesce(a, 0L), 'loaded_at', coalesce(b, 0L)) as (column_name, failures)"
+        ).withColumn("model", F.lit(STG_WEATHER)))
+        covered |= {(STG_WEATHER, "observed_at"), (STG_WEATHER, "loaded_at")}
+    if STATUS_GROUPS in models:
+        g = models[STATUS_GROUPS]
+        counts = g.agg(F.sum(F.when(F.col("station_id").isNull(), F.col("n_rows")).otherwise(0)).alias("a"))
+        parts.append(counts.select(F.lit("station_id").alias("column_name"), F.coalesce("a", F.lit(0)).alias("failures"))
+                     .withColumn("model", F.lit(STG_STATUS)))
+        covered.add((STG_STATUS, "station_id"))
+    return parts, covered
+
+
 def check_suite(models: dict[str, DataFrame]) -> DataFrame:
-    return run_checks(models, declared_checks())
+    """The ten declared checks as one report (one row per check)."""
+    parts, covered = _derived_not_null(models)
+    rest = [c for c in declared_checks() if not (c.check == "not_null" and (c.model, c.column) in covered)]
+    report = run_checks(models, rest)
+    for part in parts:
+        report = report.unionByName(part.select(
+            "model", "column_name", F.lit("not_null").alias("check_name"),
+            F.col("failures").cast("bigint").alias("failures"), (F.col("failures") == 0).alias("passed"),
+        ))
+    return report
 
 
 def feeds_ready(spark: SparkSession, catalog: Catalog) -> DataFrame:

@@ -23,7 +23,7 @@ from feedyard.streaming.sources import landing_stream, responses_stream
 WEATHER_PARTIALS_SCHEMA = (
     "weather_date date, observation_count bigint, temp_sum decimal(34,9), temp_n bigint, min_temp_c double, "
     "max_temp_c double, humidity_sum decimal(34,9), humidity_n bigint, wind_sum decimal(34,9), wind_n bigint, "
-    "pressure_sum decimal(34,9), pressure_n bigint, last_loaded_at timestamp_ntz"
+    "pressure_sum decimal(34,9), pressure_n bigint, last_loaded_at timestamp_ntz, null_loaded_n bigint"
 )
 WINDOWS_SCHEMA = "system_url string, window_start timestamp_ntz, n_loads bigint, n_elements bigint, total_bikes bigint"
 
