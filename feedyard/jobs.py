@@ -224,6 +224,11 @@ def station_time_weighted_daily(spark: SparkSession, base_dir: str) -> DataFrame
     return bikes.station_time_weighted_daily(stg_station_status(spark, base_dir))
 
 
+def station_uptime_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each UTC day every station was renting, weighted by time."""
+    return bikes.station_uptime_daily(stg_station_status(spark, base_dir))
+
+
 def status_forward_fill_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """State of every station at every 15-minute slot, carrying reports forward."""
     catalog = _catalog(base_dir)
@@ -352,6 +357,11 @@ def stale_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.stale_feeds(_landing(spark, base_dir))
 
 
+def feed_health_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads, late loads, empty payloads and the worst delay per feed URL and day."""
+    return feeds.feed_health_daily(_landing(spark, base_dir))
+
+
 def late_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landing rows appended more than one feed interval after their scheduled slot."""
     return feeds.late_loads(_landing(spark, base_dir))

@@ -45,11 +45,11 @@ def kept_reports(stg_status: DataFrame) -> DataFrame:
     partitioning and sort order, so the flattened history is shuffled only once.
     """
     rows = reports(stg_status, "num_bikes_available").select(
-        *STATION, "loaded_at", "num_bikes_available", "num_docks_available", "last_reported_at"
+        *STATION, "loaded_at", "num_bikes_available", "num_docks_available", "last_reported_at", "is_renting"
     )
     same_load = Window.partitionBy(*STATION, "loaded_at").orderBy(
         F.col("last_reported_at").isNull().desc(), F.desc("last_reported_at"),
-        F.desc("num_bikes_available"), F.desc_nulls_last("num_docks_available"),
+        F.desc("num_bikes_available"), F.desc_nulls_last("num_docks_available"), F.desc_nulls_last("is_renting"),
     )
     ranked = rows.repartition(*STATION).withColumn("_rn", F.row_number().over(same_load))
     return ranked.where(F.col("_rn") == 1).drop("_rn")
@@ -290,16 +290,37 @@ def station_outage_intervals(stg_status: DataFrame) -> DataFrame:
     return outs.select("system_url", "station_id", "started_at", "ended_at", "n_loads")
 
 
-def station_time_weighted_daily(stg_status: DataFrame) -> DataFrame:
-    """Time-weighted bikes per station and UTC day; each kept report holds until the next."""
-    kept = kept_reports(stg_status)
+def daily_pieces(kept: DataFrame) -> DataFrame:
+    """Each kept report holds from its ``loaded_at`` until the station's next one;
+    the held intervals are cut at UTC midnights into ``(day, _us)`` pieces."""
     w = Window.partitionBy(*STATION).orderBy("loaded_at")
     held = kept.withColumn("_until", F.lead("loaded_at").over(w)).where(F.col("_until").isNotNull())
     days = held.withColumn("day", F.explode(F.sequence(to_day("loaded_at"), to_day("_until"))))
     midnight = F.col("day").cast("timestamp_ntz")
     start = F.greatest(F.col("loaded_at"), midnight)
     end = F.least(F.col("_until"), add_seconds(midnight, 86400))
-    pieces = days.withColumn("_us", micros_between(start, end)).where(F.col("_us") > 0)
+    return days.withColumn("_us", micros_between(start, end)).where(F.col("_us") > 0)
+
+
+def station_uptime_daily(stg_status: DataFrame) -> DataFrame:
+    """Time-weighted share of each UTC day a station was renting, from kept reports."""
+    pieces = daily_pieces(kept_reports(stg_status))
+    us = F.col("_us")
+    daily = pieces.groupBy(*STATION, "day").agg(
+        F.sum(us).alias("_covered"),
+        F.sum(F.when(F.col("is_renting"), us).otherwise(0)).alias("_renting"),
+        F.sum(F.when(F.col("is_renting").isNull(), us).otherwise(0)).alias("_unknown"),
+    )
+    known = F.col("_covered") - F.col("_unknown")
+    return daily.select(
+        *STATION, "day", (F.col("_covered") / 1e6).alias("covered_s"), (F.col("_renting") / 1e6).alias("renting_s"),
+        F.when(known > 0, F.col("_renting") / known).alias("uptime_share"),
+    )
+
+
+def station_time_weighted_daily(stg_status: DataFrame) -> DataFrame:
+    """Time-weighted bikes per station and UTC day; each kept report holds until the next."""
+    pieces = daily_pieces(kept_reports(stg_status))
     us = F.col("_us")
     daily = pieces.groupBy(*STATION, "day").agg(
         F.sum(us).alias("_covered"),

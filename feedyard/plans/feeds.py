@@ -46,6 +46,19 @@ def late_loads(landing: DataFrame) -> DataFrame:
     )
 
 
+def feed_health_daily(landing: DataFrame) -> DataFrame:
+    """Per feed URL and UTC day of the slot: loads, late loads, empty payloads and
+    the worst delay, a one-table view of feed health for dashboards."""
+    delay = seconds_between("logical_date", "loaded_at")
+    rows = landing.withColumn("_delay", delay)
+    return rows.groupBy("feed", "feed_url", to_day("logical_date").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("n_loads"),
+        F.count_if(F.col("_delay") > feed_interval()).alias("n_late"),
+        F.count_if(F.col("raw_json").isNull()).alias("n_null_payloads"),
+        F.max("_delay").alias("max_delay_s"),
+    )
+
+
 def load_latency_percentiles(landing: DataFrame) -> DataFrame:
     """Exact count and maximum, and sketch-based percentiles of the load delay."""
     rows = landing.where(F.col("logical_date").isNotNull() & F.col("loaded_at").isNotNull())
