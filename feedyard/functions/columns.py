@@ -82,11 +82,6 @@ def to_day(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def round_half_up(value: Column, digits: int) -> Column:
-    """Round a decimal half away from zero; ``F.round`` does this for decimals."""
-    return F.round(value, digits)
-
-
 def safe_percentage(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     """``100 * part / whole`` rounded half away from zero; NULL for a zero or NULL whole.
 

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from feedyard.functions.columns import floor_time
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(n) if isinstance(n, str) else n for n in names]
-
 
 def latest_by(
     df: DataFrame,
@@ -43,34 +40,6 @@ def latest_by(
     return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values if v not in keys], *extra_names)
 
 
-def explode_outer_free(df: DataFrame, array: Column, alias: str, keep: Sequence[str]) -> DataFrame:
-    """One row per array element with parent columns repeated; NULL or empty arrays give none."""
-    return df.select(*keep, F.explode(array).alias(alias))
-
-
-def consecutive_runs(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    state: Sequence[str | Column],
-) -> DataFrame:
-    """Label maximal runs of consecutive rows (by ``order``) with equal ``state``.
-
-    Adds ``_run``, a number that is equal within a run and distinct across runs of
-    the same key (gaps-and-islands with a running sum of change flags). NULLs in
-    the state compare equal to each other.
-    """
-    w = Window.partitionBy(*keys).orderBy(order)
-    state_cols = _cols(state)
-    changed = F.lit(False)
-    for i, c in enumerate(state_cols):
-        prev = F.lag(c).over(w)
-        changed = changed | ~c.eqNullSafe(prev)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    flag = F.when(first | changed, 1).otherwise(0)
-    return df.withColumn("_run", F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-
-
 def asof_latest(
     left: DataFrame,
     right: DataFrame,
