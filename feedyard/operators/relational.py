@@ -145,3 +145,21 @@ def _asof_by_key(
     matched = matched.withColumn("_m", F.when(F.col("_time").isNotNull(), F.col("_m")))
     return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
                           *[F.col(f"_m.{v}").alias(v) for v in right_values])
+
+
+def expand_range(df: DataFrame, first: Column, last: Column, keys: Sequence[str], chunk: int, alias: str = "_k") -> DataFrame:
+    """One row per integer from ``first`` to ``last`` (inclusive) for every row.
+
+    The range is cut into spans of ``chunk`` numbers that are spread across tasks
+    by ``keys`` before they are expanded, so no row or task materialises a long
+    range at once.
+    """
+    spans = df.withColumn("_first", first).withColumn("_last", last).where(F.col("_first") <= F.col("_last"))
+    count = F.col("_last") - F.col("_first")
+    spans = spans.withColumn("_span", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                           F.floor(count / chunk).cast("bigint"))))
+    lo = F.col("_first") + F.col("_span") * F.lit(chunk)
+    hi = F.least(lo + F.lit(chunk - 1), F.col("_last"))
+    spread = spans.repartition(*keys, "_span")
+    out = spread.withColumn(alias, F.explode(F.sequence(lo, hi)))
+    return out.drop("_first", "_last", "_span")

@@ -21,7 +21,7 @@ from feedyard.functions.columns import (
     system_url,
     to_day,
 )
-from feedyard.operators.relational import asof_latest
+from feedyard.operators.relational import asof_latest, expand_range
 from feedyard.plans import marts
 from feedyard.plans.staging import information_station_rows
 
@@ -353,9 +353,7 @@ def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_
         F.floor(micros_between("_first_slot", "_first_loaded") / F.lit(step_us)).cast("bigint"),
     )
     k_last = F.floor(micros_between("_first_slot", "_last_slot") / F.lit(step_us)).cast("bigint")
-    grid = grid.where(k_first <= k_last).select(
-        *STATION, "_first_slot", F.explode(F.sequence(k_first, k_last)).alias("_k")
-    )
+    grid = expand_range(grid, k_first, k_last, STATION, 96).select(*STATION, "_first_slot", "_k")
     grid = grid.select(
         *STATION,
         F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), F.col("_first_slot")).alias("slot"),

@@ -13,7 +13,7 @@ from feedyard.functions.columns import floor_time, micros_between, system_url, t
 from feedyard.functions.payload import STATUS_PAYLOAD, as_bigint, parse
 from feedyard.functions.text import name_key
 from feedyard.operators.geo import nearest
-from feedyard.operators.relational import asof_latest
+from feedyard.operators.relational import asof_latest, expand_range
 from feedyard.plans import marts
 
 WET_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
@@ -30,15 +30,19 @@ def weather_gaps(weather_raw: DataFrame, slot_s: int = 3600) -> DataFrame:
     return missing_slots(rows, "feed_url", "logical_date", slot_s)
 
 
-def missing_slots(rows: DataFrame, key: str, time: str, slot_s: int) -> DataFrame:
+def missing_slots(rows: DataFrame, key: str, time: str, slot_s: int, chunk_s: int = 86400) -> DataFrame:
     """Every ``slot_s`` step from each key's least to greatest ``time`` that no row
-    hits exactly. The expected slots are generated per key and anti-joined with
-    the distinct observed times, so the work is proportional to the span."""
+    hits exactly.
+
+    Expected slots are expanded in spans of ``chunk_s`` spread across tasks, so
+    no single row or task expands a key's whole history; they are anti-joined
+    with the distinct observed times.
+    """
     step_us = slot_s * 1_000_000
     bounds = rows.groupBy(key).agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
     n = F.floor(micros_between("_lo", "_hi") / F.lit(step_us)).cast("bigint")
-    expected = bounds.select(key, "_lo", F.explode(F.sequence(F.lit(0).cast("bigint"), n)).alias("_k"))
-    expected = expected.select(
+    slots = expand_range(bounds, F.lit(0).cast("bigint"), n, [key], max(1, chunk_s // slot_s))
+    expected = slots.select(
         key, F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), F.col("_lo")).alias("missing_slot")
     )
     present = rows.select(key, F.col(time).alias("missing_slot")).distinct()
