@@ -119,7 +119,10 @@ def _start_levels(queries: DataFrame, pts: DataFrame, group: list[str], k: int,
     occupied = pts.select(*group, F.explode(levels).alias("l"), "_nlat", "_nlon").select(
         *group, F.col("l.level").alias("level"),
         F.floor(F.col("_nlat") / F.col("l.w")).cast("bigint").alias("_cy"),
-        F.pmod(F.floor(F.col("_nlon") / F.col("l.w")).cast("bigint"), F.round(F.lit(360.0) / F.col("l.w")).cast("bigint")).alias("_cx"),
+        F.pmod(
+            F.floor(F.col("_nlon") / F.col("l.w")).cast("bigint"),
+            F.round(F.lit(360.0) / F.col("l.w")).cast("bigint"),
+        ).alias("_cx"),
     ).groupBy(*group, "level", "_cy", "_cx").agg(F.count(F.lit(1)).alias("_n"))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
                         for dy in (-1, 0, 1) for dx in (-1, 0, 1)])

@@ -147,7 +147,9 @@ def _asof_by_key(
                           *[F.col(f"_m.{v}").alias(v) for v in right_values])
 
 
-def expand_range(df: DataFrame, first: Column, last: Column, keys: Sequence[str], chunk: int, alias: str = "_k") -> DataFrame:
+def expand_range(
+    df: DataFrame, first: Column, last: Column, keys: Sequence[str], chunk: int, alias: str = "_k"
+) -> DataFrame:
     """One row per integer from ``first`` to ``last`` (inclusive) for every row.
 
     The range is cut into spans of ``chunk`` numbers that are spread across tasks

@@ -91,8 +91,8 @@ def _derived_not_null(models: dict[str, DataFrame]) -> tuple[list[DataFrame], se
     if STATUS_GROUPS in models:
         g = models[STATUS_GROUPS]
         counts = g.agg(F.sum(F.when(F.col("station_id").isNull(), F.col("n_rows")).otherwise(0)).alias("a"))
-        parts.append(counts.select(F.lit("station_id").alias("column_name"), F.coalesce("a", F.lit(0)).alias("failures"))
-                     .withColumn("model", F.lit(STG_STATUS)))
+        failures = counts.select(F.lit("station_id").alias("column_name"), F.coalesce("a", F.lit(0)).alias("failures"))
+        parts.append(failures.withColumn("model", F.lit(STG_STATUS)))
         covered.add((STG_STATUS, "station_id"))
     return parts, covered
 
@@ -171,7 +171,9 @@ def refresh_marts(spark: SparkSession, catalog: Catalog, target_dir: str) -> Dat
         {STG_INFORMATION: information, **stored},
         [c for c in declared_checks() if c.model not in (STG_WEATHER, STG_STATUS)],
     )
-    observed_df = spark.createDataFrame(observed, "model string, column_name string, check_name string, failures bigint")
+    observed_df = spark.createDataFrame(
+        observed, "model string, column_name string, check_name string, failures bigint"
+    )
     report = observed_df.withColumn("passed", F.col("failures") == 0).unionByName(measured)
     order = {(c.model, c.column, c.check): i for i, c in enumerate(declared_checks())}
     report_table = VersionedTable(spark, target_dir, "check_report")

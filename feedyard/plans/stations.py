@@ -95,7 +95,9 @@ def station_adds_and_removals(information_raw: DataFrame) -> DataFrame:
     added = marks.where((F.col("seq") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("seq") - 1)))
     added = added.select("system_url", "station_id", "seq", F.lit("added").alias("change"))
     removed = marks.where(F.col("_next").isNull() | (F.col("_next") != F.col("seq") + 1))
-    removed = removed.select("system_url", "station_id", (F.col("seq") + 1).alias("seq"), F.lit("removed").alias("change"))
+    removed = removed.select(
+        "system_url", "station_id", (F.col("seq") + 1).alias("seq"), F.lit("removed").alias("change")
+    )
     changes = added.unionByName(removed)
     times = loads.select("system_url", "seq", "loaded_at")
     return changes.join(times, ["system_url", "seq"]).select("system_url", "loaded_at", "station_id", "change")
