@@ -16,7 +16,7 @@ from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.plans.weather import load_bikes
 from feedyard.sources.landing import FEEDS, FEED_TABLES, STATION_INFORMATION, STATION_STATUS, WEATHER, Catalog
 from feedyard.sources.responses import LANDED_SCHEMA, QUARANTINE_SCHEMA, accepted_rows, classify, rejected_rows
-from feedyard.sources.tables import VersionedTable, append_new
+from feedyard.sources.tables import VersionedTable, path_exists
 from feedyard.streaming import changelog
 from feedyard.streaming.sources import landing_stream, responses_stream
 
@@ -140,12 +140,6 @@ def streaming_station_availability(spark: SparkSession, catalog: Catalog, work_d
 # ---- response ingestion ----------------------------------------------------------------------------
 
 
-INGESTED_SCHEMA = (
-    "response_id bigint, feed string, logical_date timestamp_ntz, loaded_at timestamp_ntz, feed_url string, "
-    "raw_json string"
-)
-
-
 def landing_path(work_dir: str, feed: str) -> str:
     return f"{work_dir}/landing/{FEED_TABLES[feed]}"
 
@@ -153,10 +147,12 @@ def landing_path(work_dir: str, feed: str) -> str:
 def stream_ingest_responses(spark: SparkSession, catalog: Catalog, work_dir: str, **read) -> DataFrame:
     """Land every accepted response exactly once in its feed's landing table.
 
-    Each micro-batch is validated, and only response ids that the target table
-    does not hold yet are appended, so a replayed batch, a redelivered response or
-    a restart never adds a row twice; the stream checkpoint records which input
-    files were consumed.
+    Redelivered responses are dropped by a de-duplication on ``response_id`` kept
+    in the stream's state store, so a batch costs the same however large the
+    landing tables grow. Each micro-batch overwrites only its own ``batch_id``
+    partition of the landing and quarantine tables: a batch replayed after a
+    failure (same id, same input, same state) replaces its output instead of
+    adding to it, and the checkpoint records which input files were consumed.
     """
     quarantine = f"{work_dir}/quarantine"
 
@@ -165,26 +161,37 @@ def stream_ingest_responses(spark: SparkSession, catalog: Catalog, work_dir: str
         try:
             for feed in FEEDS:
                 rows = accepted_rows(classified.where(F.col("feed") == feed))
-                append_new(rows, landing_path(work_dir, feed), "response_id", LANDED_SCHEMA)
-            append_new(rejected_rows(classified), quarantine, "response_id", QUARANTINE_SCHEMA)
+                changelog.write_batch(rows, batch_id, landing_path(work_dir, feed))
+            changelog.write_batch(rejected_rows(classified), batch_id, quarantine)
         finally:
             classified.unpersist()
 
-    stream = responses_stream(spark, catalog, **read)
+    stream = responses_stream(spark, catalog, **read).dropDuplicates(["response_id"])
     _run(stream.writeStream.foreachBatch(on_batch), f"{work_dir}/checkpoints/responses")
     return read_ingested(spark, work_dir)
 
 
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = [part.split()[0] for part in schema.split(",")]
+    return spark.read.schema(f"{schema}, {changelog.BATCH_COLUMN} bigint").parquet(path).select(*columns)
+
+
 def read_ingested(spark: SparkSession, work_dir: str) -> DataFrame:
     out = None
     for feed in FEEDS:
-        part = spark.read.schema(LANDED_SCHEMA).parquet(landing_path(work_dir, feed)).select(
+        part = _read_batches(spark, landing_path(work_dir, feed), LANDED_SCHEMA).select(
             "response_id", F.lit(feed).alias("feed"), "logical_date", "loaded_at", "feed_url", "raw_json"
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
+    return _read_batches(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
+
+
 # ---- incremental flattened status history -----------------------------------------------------------
 
 

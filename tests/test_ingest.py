@@ -8,8 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from feedyard.sources.landing import RESPONSES_SCHEMA, Catalog
-from feedyard.sources.responses import LANDED_SCHEMA, classify, ingest_feed, scheduled_time
-from feedyard.streaming.pipelines import stream_ingest_responses
+from feedyard.sources.responses import classify, ingest_feed, scheduled_time
+from feedyard.streaming.pipelines import read_quarantine, stream_ingest_responses
 
 STATUS_URL = "https://bikes.test/gbfs/en/station_status.json"
 T0 = dt.datetime(2026, 3, 16, 4, 15, 1)
@@ -83,9 +83,9 @@ def test_stream_ingest_survives_restarts_and_redelivery(spark, tmp_path):
     assert sorted(r.response_id for r in out.collect()) == [1, 2]
     landed = {r.response_id: r for r in out.collect()}
     assert landed[1].loaded_at == T0 + dt.timedelta(seconds=1)
-    quarantined = spark.read.parquet(f"{work}/quarantine")
+    quarantined = read_quarantine(spark, work)
     assert sorted(r.response_id for r in quarantined.collect()) == [3, 6, 8]
-    assert spark.read.schema(LANDED_SCHEMA).parquet(f"{work}/landing/station_status_raw").count() == 2
+    assert out.where("feed = 'station_status'").count() == 2
 
 
 def test_fetch_hands_bodies_to_ingestion(spark, tmp_path):
@@ -131,7 +131,25 @@ def test_stream_ingest_in_many_micro_batches(spark, tmp_path):
         responses(spark, ids=ids, shift=len(ids)).coalesce(1).write.parquet(str(source), mode="append")
     out = stream_ingest_responses(spark, catalog, work, max_files_per_trigger=1)
     assert sorted(r.response_id for r in out.collect()) == [1, 2]
-    assert sorted(r.response_id for r in spark.read.parquet(f"{work}/quarantine").collect()) == [3, 6, 8]
+    assert sorted(r.response_id for r in read_quarantine(spark, work).collect()) == [3, 6, 8]
     commits = [p for p in (tmp_path / "work" / "checkpoints" / "responses" / "commits").iterdir()
                if not p.name.startswith(".")]
     assert len(commits) == 4
+
+
+def test_replayed_micro_batch_adds_nothing(spark, tmp_path):
+    source = tmp_path / "tables" / "feed_responses.parquet"
+    work = tmp_path / "work"
+    catalog = Catalog(str(tmp_path / "tables"))
+    responses(spark, ids={1, 2, 3}).coalesce(1).write.parquet(str(source), mode="append")
+    stream_ingest_responses(spark, catalog, str(work))
+    # Simulate a crash after the batch wrote its output but before it committed:
+    # without its commit marker the batch is run again on restart.
+    folder = work / "checkpoints" / "responses" / "commits"
+    last = sorted(p for p in folder.iterdir() if p.name.isdigit())[-1]
+    for marker in (last, folder / f".{last.name}.crc"):
+        if marker.exists():
+            marker.unlink()
+    out = stream_ingest_responses(spark, catalog, str(work))
+    assert sorted(r.response_id for r in out.collect()) == [1, 2]
+    assert sorted(r.response_id for r in read_quarantine(spark, str(work)).collect()) == [3]
