@@ -100,10 +100,27 @@ def _newest_info_state(info: DataFrame) -> DataFrame:
     )
 
 
+def merge_state(spark: SparkSession, table: VersionedTable, updates: DataFrame, keys: list[str],
+                schema: str) -> DataFrame:
+    """Replace the rows of ``keys`` present in ``updates`` and publish the result.
+
+    The state holds one row per key, so a merge costs the size of the state,
+    not of the history. ``updates`` carry full new values, so merging the same
+    batch twice gives the same state.
+    """
+    current = table.read(schema)
+    if current is None:
+        current = spark.createDataFrame([], schema)
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    return table.replace(kept.unionByName(updates.select(*current.columns)))
+
+
 def publish_availability(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rebuild the availability table from both states and publish it as one version."""
-    latest = changelog.current(spark, f"{work_dir}/latest_status_log", ["system_url", "station_id"], LATEST_SCHEMA)
-    newest = changelog.current(spark, f"{work_dir}/newest_information_log", ["feed_url"], NEWEST_INFO_SCHEMA)
+    latest = VersionedTable(spark, work_dir, "latest_status").read(LATEST_SCHEMA)
+    newest = VersionedTable(spark, work_dir, "newest_information").read(NEWEST_INFO_SCHEMA)
+    latest = latest if latest is not None else spark.createDataFrame([], LATEST_SCHEMA)
+    newest = newest if newest is not None else spark.createDataFrame([], NEWEST_INFO_SCHEMA)
     info = staging.information_station_rows(newest).select(*staging.STG_INFORMATION_COLUMNS)
     mart = marts.availability(info, latest).select(*marts.MART_AVAILABILITY_COLUMNS)
     return VersionedTable(spark, work_dir, "station_availability").replace(mart)
@@ -113,24 +130,25 @@ def streaming_station_availability(spark: SparkSession, catalog: Catalog, work_d
     """Keep current availability up to date while status and information loads stream in.
 
     Two stateful streams keep one row per station (its latest report) and one row
-    per system (its newest station list); after every micro-batch of either, the
-    small availability table is rebuilt from both and published as a whole.
+    per system (its newest station list) in the state store; every micro-batch
+    merges its changed rows into a stored state table, then the small
+    availability table is rebuilt from both states and published as a whole.
     """
     status = staging.stg_station_status(landing_stream(spark, catalog, STATION_STATUS, **read))
     latest = marts.latest_station_status(status).select(*LATEST_STATUS_COLUMNS)
-    status_log = f"{work_dir}/latest_status_log"
+    latest_table = VersionedTable(spark, work_dir, "latest_status")
 
     def on_status(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, status_log)
+        merge_state(spark, latest_table, batch, ["system_url", "station_id"], LATEST_SCHEMA)
         publish_availability(spark, work_dir)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(on_status), f"{work_dir}/checkpoints/status")
 
     info = _newest_info_state(landing_stream(spark, catalog, STATION_INFORMATION, **read))
-    info_log = f"{work_dir}/newest_information_log"
+    info_table = VersionedTable(spark, work_dir, "newest_information")
 
     def on_info(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, info_log)
+        merge_state(spark, info_table, batch, ["feed_url"], NEWEST_INFO_SCHEMA)
         publish_availability(spark, work_dir)
 
     _run(info.writeStream.outputMode("update").foreachBatch(on_info), f"{work_dir}/checkpoints/information")
