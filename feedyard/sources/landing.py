@@ -52,7 +52,10 @@ class Catalog:
         return f"{self.base_dir.rstrip('/')}/{name}{self.suffix}"
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path(name))
+        """Table ``name`` with exactly the declared columns (folder partition
+        columns such as an ingestion ``batch_id`` are not carried along)."""
+        columns = [part.split()[0] for part in schema.split(",")]
+        return spark.read.schema(schema).parquet(self.path(name)).select(*columns)
 
     def landing(self, spark: SparkSession, feed: str) -> DataFrame:
         return self.read(spark, FEED_TABLES[feed], LANDING_SCHEMA)

@@ -153,3 +153,15 @@ def test_replayed_micro_batch_adds_nothing(spark, tmp_path):
     out = stream_ingest_responses(spark, catalog, str(work))
     assert sorted(r.response_id for r in out.collect()) == [1, 2]
     assert sorted(r.response_id for r in read_quarantine(spark, str(work)).collect()) == [3]
+
+
+def test_streamed_landing_tables_feed_the_models(spark, tmp_path):
+    from feedyard.plans import staging
+
+    source = tmp_path / "tables" / "feed_responses.parquet"
+    work = tmp_path / "work"
+    responses(spark, ids={1, 2, 3}).coalesce(1).write.parquet(str(source), mode="append")
+    stream_ingest_responses(spark, Catalog(str(tmp_path / "tables")), str(work))
+    landed = Catalog(str(work / "landing"), suffix="")
+    assert staging.stg_station_status(landed.status(spark)).count() == 1
+    assert landed.status(spark).columns == ["logical_date", "loaded_at", "feed_url", "raw_json"]
