@@ -124,6 +124,7 @@ def feeds_ready(spark: SparkSession, catalog: Catalog) -> DataFrame:
         F.col("baseline_loaded_at").isNull() | (F.col("last_loaded_at") > F.col("baseline_loaded_at"))
     )
     out = joined.withColumn("is_fresh", fresh)
+    # Exactly three rows, one per feed, so a window over all of them is tiny.
     every_feed = Window.partitionBy(F.lit(1))
     out = out.withColumn("all_fresh", F.bool_and("is_fresh").over(every_feed))
     return out.select("feed", "last_loaded_at", "baseline_loaded_at", "is_fresh", "all_fresh")
