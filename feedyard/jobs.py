@@ -269,6 +269,13 @@ def station_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def station_availability_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly availability per station with the name and capacity valid at that hour."""
+    hourly = bikes.station_hourly_availability(stg_station_status(spark, base_dir))
+    history = stations.station_information_scd2(_catalog(base_dir).information(spark))
+    return stations.station_availability_history(hourly, history)
+
+
 def station_adds_and_removals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations added to or removed from a system's list between consecutive loads."""
     return stations.station_adds_and_removals(_catalog(base_dir).information(spark))

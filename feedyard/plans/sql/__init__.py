@@ -11,7 +11,7 @@ import re
 from importlib import resources
 
 
-_INCLUDE = re.compile(r"@([a-z_]+)@")
+_INCLUDE = re.compile(r"@([a-z_0-9]+)@")
 
 
 def load(name: str) -> str:

@@ -9,6 +9,7 @@ from feedyard.functions.columns import system_url
 from feedyard.functions.payload import INFORMATION_PAYLOAD, as_epoch_ntz, parse
 from feedyard.functions.text import name_key
 from feedyard.operators.geo import nearest
+from feedyard.operators.relational import asof_latest
 from feedyard.plans.staging import information_station_rows, newest_loads
 
 
@@ -139,3 +140,23 @@ def nearest_stations(information_raw: DataFrame, k: int = 3) -> DataFrame:
         "neighbor_id", "distance_m",
     )
 
+
+
+def station_availability_history(hourly: DataFrame, history: DataFrame) -> DataFrame:
+    """Hourly availability of every station next to the attributes of the
+    catalog version valid at the start of that hour.
+
+    An as-of join per station finds the version with the greatest ``valid_from``
+    at or before the hour; its attributes apply while the hour is before its
+    ``valid_to``. Hours outside every version (the station was unlisted) keep
+    NULL attributes.
+    """
+    versions = history.select("system_url", "station_id", "valid_from", "valid_to", "station_name", "capacity")
+    matched = asof_latest(hourly, versions, ["system_url", "station_id"], "hour", "valid_from", [],
+                          ["valid_to", "station_name", "capacity"], bucket_seconds=None)
+    valid = F.col("valid_to").isNull() | (F.col("hour") < F.col("valid_to"))
+    return matched.select(
+        "system_url", "station_id", "hour", "n_rows", "avg_bikes",
+        F.when(valid, F.col("station_name")).alias("station_name"),
+        F.when(valid, F.col("capacity")).alias("capacity"),
+    )

@@ -20,3 +20,15 @@ def test_job_matches_reference_sql(spark, test_data, name, scale):
     if not data_dir.exists():
         pytest.skip(f"no {scale} tables")
     assert_same(getattr(jobs, name)(spark, str(data_dir)), sql.load(name), data_dir)
+
+
+# Station history needs several information loads per system, which only the
+# largest sample scale has.
+HISTORY = ("station_information_scd2", "station_adds_and_removals", "station_catalog_upsert",
+           "station_availability_history", "status_with_station_info_asof")
+
+
+@pytest.mark.parametrize("name", HISTORY)
+def test_history_jobs_match_reference_sql_on_many_loads(spark, test_data, name):
+    data_dir = test_data / "sf0.1"
+    assert_same(getattr(jobs, name)(spark, str(data_dir)), sql.load(name), data_dir)
