@@ -8,7 +8,6 @@ setting (such as a test) gets a private temporary folder created for it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,13 +49,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    name = f"{purpose}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" not in root:
-        path = os.path.join(root, name)
-        os.makedirs(path, exist_ok=True)
-        return path
-    return f"{root}/{name}"
+    """A fresh, uniquely named folder under the checkpoint root; the first write creates it."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
