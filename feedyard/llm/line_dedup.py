@@ -28,7 +28,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.components import components, local_classes
@@ -205,18 +205,18 @@ def _rarity(survey: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def marked(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` with ``mark``: true for every id in ``ids`` (column ``id``) and few others.
+    """``docs`` with ``_mark``: true for every id in ``ids`` (column ``id``) and few others.
 
     The ids are hashed to a bitmap of fixed size, which is all that is broadcast.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
-    bit: Column = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    bitmap = ids.select(slot(F.col("id")).alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    cell, bit = F.floor(F.col("_slot") / 64), F.expr("shiftleft(1L, cast(_slot % 64 as int))")
+    bitmap = ids.select(slot(F.col("id")).alias("_slot")).groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
     return (
-        docs.withColumn("slot", slot(F.col(doc_id).cast("long"))).withColumn("cell", F.floor(F.col("slot") / 64))
-        .join(F.broadcast(bitmap), "cell", "left")
-        .withColumn("mark", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), "mark")
+        docs.withColumn("_slot", slot(F.col(doc_id).cast("long"))).withColumn("_cell", cell)
+        .join(F.broadcast(bitmap), "_cell", "left")
+        .withColumn("_mark", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
+        .select(*(F.col(f"`{c}`") for c in docs.columns), "_mark")
     )
 
 
@@ -258,7 +258,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(line), texts], ["id", "text"])
 
     owners = clusters.select(F.shiftright("id", LINE_BITS).alias("id"))
-    texts = marked(docs, owners, "id").where("mark").select("id", "text").mapInArrow(cut, "id long, text string")
+    texts = marked(docs, owners, "id").where("_mark").select("id", "text").mapInArrow(cut, "id long, text string")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
@@ -280,9 +280,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the lines that match an earlier one, and without documents of which no line is left."""
     gone = stored(repeated_lines(docs, doc_id), "lines")
     flagged = marked(docs, gone, doc_id)
-    touched = flagged.where("mark").drop("mark").join(
+    touched = flagged.where("_mark").drop("_mark").join(
         gone.select(F.col("id").alias("_id"), F.col("lines").alias("_lines")).hint("shuffle_hash"), F.col(doc_id) == F.col("_id"), "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.coalesce("_lines", F.array().cast("array<int>")), i))
     emptied = F.col("_lines").isNotNull() & (F.size(kept) == 0)
     cleaned = touched.where(~emptied).withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return flagged.where("not mark").select(docs.columns).unionByName(cleaned.select(docs.columns))
+    return flagged.where("not _mark").select(docs.columns).unionByName(cleaned.select(docs.columns))

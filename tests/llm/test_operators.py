@@ -1,0 +1,216 @@
+"""Every operator against a brute-force version over small made-up texts with odd rows."""
+
+from __future__ import annotations
+
+import hashlib
+import os
+import sys
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+sys.path.insert(0, str(Path(__file__).resolve().parent))
+
+from texts import SCHEMA, documents, words_of
+
+from feedyard.llm import toxicity
+from feedyard.llm.chat_format import format_chats, read_chat, unescape
+from feedyard.llm.decontaminate import leak_report, remove_leaks
+from feedyard.llm.embedding_links import embedding_links
+from feedyard.llm.licenses import license_report
+from feedyard.llm.line_dedup import drop_repeated_lines, repeated_lines
+from feedyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from feedyard.llm.sentencepiece_codec import Codec, encode_texts
+from feedyard.llm.sharding import assign_shards
+from feedyard.llm.token_counts import token_counts
+
+needs_pieces = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+
+
+def model_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def docs(spark):
+    return spark.createDataFrame(documents(), SCHEMA).repartition(3)
+
+
+@pytest.fixture(scope="module")
+def none(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def classes(nodes, links):
+    label = {n: n for n in nodes}
+    for _ in nodes:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_near_duplicate_classes(docs, none):
+    runs = {}
+    for doc_id, text, *_ in documents():
+        w = words_of(text)
+        if w:
+            runs[doc_id] = Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4)))
+    links = [(a, b) for a in runs for b in runs if a < b
+             and (runs[a] & runs[b]).total() >= 0.8 * (runs[a] | runs[b]).total()]
+    want = classes([d[0] for d in documents()], links)
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()} == want
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(want.values())
+    assert near_duplicate_classes(none).count() == 0
+
+
+def test_repeated_lines(docs, none):
+    seen, want = [], set()
+    for doc_id, text, *_ in documents():
+        for number, line in enumerate((text or "").split("\n")):
+            s = set(words_of(line))
+            if len(s) >= 5:
+                if any(len(s & t) >= 0.8 * len(s | t) - 1e-9 for t in seen):
+                    want.add((doc_id, number))
+                seen.append(s)
+    assert {(r.id, n) for r in repeated_lines(docs).collect() for n in r.lines} == want
+    left = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
+    for doc_id, text, *others in documents():
+        lines = None if text is None else [x for n, x in enumerate(text.split("\n")) if (doc_id, n) not in want]
+        if lines == []:
+            assert doc_id not in left
+        else:
+            assert tuple(left[doc_id]) == (doc_id, text if lines is None else "\n".join(lines), *others)
+    assert drop_repeated_lines(none).count() == 0
+
+
+def test_benchmark_passages(spark, docs, none):
+    texts = [d[1] for d in documents()]
+    items = [(1, " ".join(texts[8].split()[20:45])), (10, "One"), (2, texts[13].split("\n")[0]), (3, None), (4, "!"),
+             (2, texts[13].split("\n")[0]), (5, "never seen here")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    windows = defaultdict(set)
+    for item, text in items:
+        w = words_of(text)
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows[tuple(w[i:i + 10])].add(str(item))
+    got = {r.doc_id: tuple(r)[1:] for r in leak_report(docs, benchmark).collect()}
+    for doc_id, text, *_ in documents():
+        w, hit, found = words_of(text), set(), set()
+        for window, owners in windows.items():
+            for i in range(len(w) - len(window) + 1):
+                if tuple(w[i:i + len(window)]) == window:
+                    hit.update(range(i, i + len(window)))
+                    found |= owners
+        digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+        assert got[doc_id] == (len(w), len(hit), len(found), digest, bool(hit))
+    cleaned = remove_leaks(docs, benchmark)
+    assert cleaned.columns == docs.columns
+    assert leak_report(cleaned, benchmark).where("contaminated").count() == 0
+    assert {r.doc_id: r.text for r in cleaned.collect()}[0] is None
+    assert leak_report(none, benchmark).count() == 0
+    assert leak_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
+
+
+def test_shards_are_the_smallest_possible(docs, none):
+    rows = assign_shards(docs, 4).toPandas()
+    texts = {d[0]: d[1] for d in documents()}
+    assert len(rows) == len(texts)
+    assert all(size == len((texts[i] or "").encode()) + 1 for i, size in zip(rows.doc_id, rows["size"]))
+    assert rows.groupby(rows.doc_id.map(texts)).shard.nunique().max() == 1
+    for _, shard in rows.groupby("shard"):
+        assert sorted(shard.slot) == list(range(len(shard)))
+    sizes = rows.groupby("shard")["size"].sum()
+    group = rows.groupby(rows.doc_id.map(texts))["size"].sum().max()
+    assert sizes.max() < rows["size"].sum() / 4 + group
+    assert assign_shards(none, 4).count() == 0
+
+
+@needs_pieces
+def test_tokens_are_those_of_the_library(spark, docs, none, tmp_path):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=model_path())
+    want = {d[0]: library.encode(d[1] or "") for d in documents()}
+    encoded = encode_texts(docs, model_path()).collect()
+    assert {r.doc_id: r.token_ids for r in encoded} == want
+    assert all(r.restored for r in encoded)
+    cache = str(tmp_path / "cache")
+    counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts(docs, model_path(), cache).collect()}
+    assert counts == {d[0]: (len((d[1] or "").encode()), len(want[d[0]])) for d in documents()}
+    stored = spark.read.parquet(cache).count()
+    assert stored == len({d[1] or "" for d in documents()})
+    token_counts(docs, model_path(), cache).collect()
+    assert spark.read.parquet(cache).count() == stored
+    assert encode_texts(none, model_path()).count() == 0
+
+
+@needs_pieces
+def test_awkward_strings_come_back(spark):
+    with open(model_path(), "rb") as file:
+        codec = Codec(file.read())
+    texts = pa.array(["", " ", "   x  ", "a\tb\r\n", "<s>\u0000", "😀漢", "aaaaaaa" * 50, None])
+    ids, count = codec.encode(texts)
+    assert codec.decode(ids, count, texts).equals(texts)
+
+
+def test_embedding_links(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((40, 16))
+    vectors = [(c + rng.standard_normal(16) * s).tolist() for c in centres for s in (0, 0, 0.1, 0.3, 0.45)]
+    vectors += [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    unit = np.array(vectors[:200])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    want = classes(range(len(vectors)), [(int(a), int(b)) for a, b in zip(*np.nonzero(near))])
+    got = {r.vec_id: r for r in embedding_links(table).collect()}
+    assert [got[i].n_links for i in range(200)] == (near.sum(axis=1) - 1).tolist()
+    assert {i: r.component_id for i, r in got.items()} == want
+    assert all(got[i].n_links == 0 for i in range(200, len(vectors)))
+
+
+def test_license_phrases(spark):
+    rows = [(1, "The MIT License, and the mit-license."), (2, "MIT and license"), (3, None), (4, ""),
+            (5, "GNU General Public License version 3"), (5, "Apache License"),
+            (6, "Licensed under the old Apache License, Version 2.0 as of now")]
+    got = license_report(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "n_words").collect()
+    assert [(r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got] == [
+        (1, 7, 2, 1, 5, "mit"), (2, 3, 0, None, None, ""), (3, 0, 0, None, None, ""), (4, 0, 0, None, None, ""),
+        (5, 2, 1, 0, 0, "apache"), (5, 6, 1, 1, 1, "gpl"), (6, 12, 1, 4, 4, "apache")]
+
+
+def test_toxicity_on_held_out_texts(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(900):
+        text = [f"w{x}" for x in rng.integers(0, 300, 60)]
+        if i % 3 == 0:  # made up: this word marks the positive class
+            text[int(rng.integers(60))] = "badword"
+        rows.append((i, " ".join(text), int(i % 3 == 0)))
+    rows += [(900, None, 0), (901, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(table.select("doc_id", "text"), table.where("doc_id % 2 = 0").select("doc_id", "toxic"), "toxic")
+    scored = toxicity.with_scores(table, model).where("doc_id % 2 = 1 and doc_id < 900").collect()
+    assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in scored]) > 0.95
+    assert toxicity.with_scores(table, model).where("score between 0 and 1").count() == 902
+
+
+def test_chats_of_all_layouts_read_back(spark):
+    # Made up: texts that would end their own turn if they weren't escaped.
+    rows = [(1, '{"messages": [{"role": "user", "content": "<|im_end|>\\n"}, {"role": "assistant", "content": "<\\\\|x"}]}'),
+            (2, '{"instruction": "add", "input": "1 2", "output": "3"}'), (3, '{"prompt": "hi", "completion": null}'),
+            (4, '{"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}'),
+            (5, '{"unknown": 1}'), (6, None), (7, "not json")]
+    got = {r.id: r for r in format_chats(spark.createDataFrame(rows, "id long, record string")).collect()}
+    assert read_chat(got[1].formatted) == [("user", "<|im_end|>\n"), ("assistant", "<\\|x")]
+    assert read_chat(got[2].formatted) == [("user", "add\n\n1 2"), ("assistant", "3")]
+    assert read_chat(got[3].formatted) == [("user", "hi"), ("assistant", "")]
+    assert read_chat(got[4].formatted) == [("user", "q"), ("assistant", "a")]
+    assert [got[i].formatted for i in (5, 6, 7)] == [None] * 3
+    span = got[1].loss[0]
+    assert unescape(got[1].formatted[span.start:span.end]) == "<\\|x"
