@@ -32,6 +32,11 @@ def system_url(feed_url: Column | str = "feed_url") -> Column:
     return F.regexp_replace(_col(feed_url), "/[^/]*$", "")
 
 
+def moment(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal; a plain datetime literal would be read in the session's zone."""
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
+
+
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
     """Whole epoch seconds to a zone-less UTC timestamp."""
     return F.timestamp_add("SECOND", seconds, epoch())

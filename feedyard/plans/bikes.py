@@ -16,6 +16,7 @@ from feedyard.functions.columns import (
     add_seconds,
     floor_time,
     micros_between,
+    moment,
     null_high,
     seconds_between,
     system_url,
@@ -409,8 +410,8 @@ def status_with_station_info_asof(stg_status: DataFrame, information_raw: DataFr
 def availability_as_of(status_raw: DataFrame, information_raw: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:
     """The landing rows visible at ``cutoff`` (``loaded_at`` at or before it)."""
     return (
-        status_raw.where(F.col("loaded_at") <= F.lit(cutoff)),
-        information_raw.where(F.col("loaded_at") <= F.lit(cutoff)),
+        status_raw.where(F.col("loaded_at") <= moment(cutoff)),
+        information_raw.where(F.col("loaded_at") <= moment(cutoff)),
     )
 
 

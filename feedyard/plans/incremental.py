@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedyard.functions.columns import moment
 from feedyard.plans import marts, staging
 from feedyard.plans.refresh import last_successful_baseline
 from feedyard.sources.landing import BUILD_RUNS_SCHEMA, WEATHER
@@ -46,10 +47,11 @@ def refresh_weather_daily(spark: SparkSession, weather_raw: DataFrame, build_run
     log_path = f"{work_dir}/build_log"
     watermark = weather_watermark(spark, build_runs, log_path)
     loaded = F.col("loaded_at")
+    # Rows without a load time can't be told from those of earlier runs, so their days are always redone.
     if table.current_path() is None:
-        seen = loaded.isNull() if watermark is None else (loaded.isNull() | (loaded <= F.lit(watermark)))
+        seen = loaded.isNull() if watermark is None else (loaded.isNull() | (loaded <= moment(watermark)))
         table.replace(marts.mart_weather_daily(staging.stg_weather(weather_raw.where(seen))))
-    fresh = loaded.isNotNull() if watermark is None else (loaded > F.lit(watermark))
+    fresh = F.lit(True) if watermark is None else (loaded.isNull() | (loaded > moment(watermark)))
     new_rows = staging.stg_weather(weather_raw.where(fresh))
     days = new_rows.select(F.to_date("observed_at").alias("_day")).distinct()
     if days.isEmpty():

@@ -44,10 +44,12 @@ STG_INFORMATION_COLUMNS = (
 
 def stg_weather(weather_raw: DataFrame) -> DataFrame:
     """Type every weather load into one flat observation row (repeats kept)."""
-    p = parse("raw_json", WEATHER_PAYLOAD)
+    parsed = weather_raw.select(
+        "logical_date", "loaded_at", "feed_url", parse("raw_json", WEATHER_PAYLOAD).alias("_payload"))
+    p = F.col("_payload")
     first = F.get(p.getField("weather"), 0)
     main = p.getField("main")
-    return weather_raw.select(
+    return parsed.select(
         "logical_date",
         "loaded_at",
         "feed_url",

@@ -3,10 +3,10 @@
 A *versioned table* keeps every build in its own directory and a pointer that
 names the current one. A build is written completely (Spark's commit protocol
 renames task output only when the job succeeds), optionally checked, and only
-then published by creating a new pointer file. Pointer files are never
-rewritten: each publish creates the next numbered file, which is atomic on
-every Hadoop file system and object store, so a reader sees either the old or
-the new version and never a partly written one. A failed build or check leaves
+then published by a new pointer file. A pointer is written under a temporary
+name and renamed when complete, and no other publisher uses its final name (a
+number and a random suffix), so a reader sees either the old or the new version
+and never a partly written one. A failed build or check leaves
 the previous version readable and unchanged.
 """
 
@@ -29,17 +29,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _write_text_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; False when it already exists."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        return False
-    out = fs.create(hpath, False)
+def _write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Put a file into ``folder`` that appears there complete or not at all."""
+    fs, partial = _fs(spark, f"{folder}/.{name}.partial")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if not fs.rename(partial, _fs(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"{partial} could not be renamed")
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -92,16 +91,19 @@ class VersionedTable:
 
     def publish(self, version_path: str) -> None:
         """Make ``version_path`` the current version (atomic pointer creation)."""
-        names = [n for n in _list_names(self.spark, self._pointers) if n.isdigit()]
-        seq = int(names[-1]) + 1 if names else 1
-        while not _write_text_once(self.spark, f"{self._pointers}/{seq:012d}", version_path):
-            seq += 1
+        names = self._pointer_names()
+        seq = int(names[-1].split("-")[0]) + 1 if names else 1
+        _write_text(self.spark, self._pointers, f"{seq:012d}-{uuid.uuid4().hex[:8]}", version_path)
+
+    def _pointer_names(self) -> list[str]:
+        return [n for n in _list_names(self.spark, self._pointers) if n[:12].isdigit()]
 
     def current_path(self) -> str | None:
-        names = [n for n in _list_names(self.spark, self._pointers) if n.isdigit()]
-        if not names:
-            return None
-        return _read_text(self.spark, f"{self._pointers}/{names[-1]}").strip()
+        """The newest version's folder; empty pointers, left by a writer that died, are passed over."""
+        for name in reversed(self._pointer_names()):
+            if path := _read_text(self.spark, f"{self._pointers}/{name}").strip():
+                return path
+        return None
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         path = self.current_path()

@@ -225,5 +225,5 @@ def incremental_status_staging(spark: SparkSession, catalog: Catalog, work_dir:
     flat = flat.withColumn("load_date", to_day("logical_date"))
     writer = flat.writeStream.format("parquet").option("path", target).partitionBy("load_date")
     _run(writer, f"{work_dir}/checkpoints/status_staging")
-    return spark.read.parquet(target).select(*staging.STG_STATUS_COLUMNS)
+    return spark.read.schema(flat.schema).parquet(target).select(*staging.STG_STATUS_COLUMNS)
 

@@ -117,7 +117,7 @@ def test_registered_jobs_run_on_golden_tables(spark, tmp_path):
     folder = write_tables(spark, tmp_path / "t")
     for name in ("net_bike_flow", "station_time_weighted_daily", "status_forward_fill_grid",
                  "station_information_scd2", "system_catalog", "field_null_rates"):
-        assert getattr(jobs, name)(spark, folder).count() >= 0
+        assert getattr(jobs, name)(spark, folder).count() > 0, name
     nulls = {(r.feed, r.field): r for r in jobs.field_null_rates(spark, folder).collect()}
     assert len(nulls) == 28
     assert (nulls[("weather", "visibility")].n_total, nulls[("weather", "visibility")].n_missing) == (4, 3)

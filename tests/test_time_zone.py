@@ -9,7 +9,7 @@ from feedyard import jobs
 JOBS = (
     "stg_station_status", "net_bike_flow", "station_time_weighted_daily", "missing_status_loads",
     "late_loads", "stale_station_reports", "station_hourly_availability", "stuck_feed_loads",
-    "status_forward_fill_grid", "mart_weather_daily",
+    "status_forward_fill_grid", "mart_weather_daily", "availability_as_of", "incremental_weather_daily",
 )
 
 
