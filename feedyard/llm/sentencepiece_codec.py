@@ -17,6 +17,7 @@ NULL and empty texts have no tokens.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -196,7 +197,7 @@ class Vocabulary:
 
 
 class Codec:
-    """Encodes and decodes string columns; segments are remembered within a task's process."""
+    """Encodes and decodes string columns; up to about ``REMEMBERED`` segments are remembered."""
 
     def __init__(self, model: bytes):
         self.vocabulary = Vocabulary(model)
@@ -235,6 +236,12 @@ class Codec:
         return text_column(data[keep], np.concatenate(([0], np.cumsum(keep)))[ends], like)
 
 
+@lru_cache(maxsize=1)
+def codec(model: bytes) -> Codec:
+    """The codec of a Python worker, which the tasks that it runs in turn share."""
+    return Codec(model)
+
+
 def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id") -> DataFrame:
     """Per document: ``n_tokens``, ``token_ids`` and whether decoding them gives the text back.
 
@@ -244,11 +251,11 @@ def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id") -> Da
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
+        worker = codec(shared.value)
         for part in slices(batches, limit=BATCH_BYTES):
             column = part.column("text")
-            ids, count = codec.encode(column)
-            again, offsets = text_bytes(codec.decode(ids, count, column))
+            ids, count = worker.encode(column)
+            again, offsets = text_bytes(worker.decode(ids, count, column))
             data, ends = text_bytes(column)
             same = offsets[1:] - offsets[:-1] == ends[1:] - ends[:-1]
             if not (same.all() and np.array_equal(again, data)):

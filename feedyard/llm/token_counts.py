@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ REMEMBERED = 2_000_000
 
 
 class SegmentCounts:
-    """Token counts of segments, remembered within a task's process."""
+    """Token counts of segments, of which up to about ``REMEMBERED`` are remembered."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -53,6 +54,12 @@ class SegmentCounts:
         return np.bincount(found.row, count[which], minlength=len(column)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def segment_counts(model: bytes) -> SegmentCounts:
+    """The counts of a Python worker, which the tasks that it runs in turn share."""
+    return SegmentCounts(model)
+
+
 def token_counts(docs: DataFrame, model_path: str, cache_path: str, doc_id: str = "doc_id") -> DataFrame:
     """Per document ``n_bytes`` and ``n_tokens``; new counts are appended to the cache table at ``cache_path``."""
     spark = docs.sparkSession
@@ -72,7 +79,7 @@ def token_counts(docs: DataFrame, model_path: str, cache_path: str, doc_id: str
     misses = keyed.groupBy("digest").agg(F.min(doc_id).alias("id")).join(cached(), "digest", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = SegmentCounts(shared.value)
+        counts = segment_counts(shared.value)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(counts.of(part.column("text")))], ["digest", "n_tokens"])
 
