@@ -28,7 +28,7 @@ FEATURES = 1 << 20
 EXAMPLES = 4000
 LESSON = 2000
 UPDATES = 6000
-RATE, SMOOTHING, L1, L2 = 2.0, 1.0, 4.0, 0.05
+RATE, SMOOTHING, L1, L2 = 4.0, 1.0, 6.0, 0.05
 THRESHOLD = 0.7
 
 
