@@ -41,6 +41,7 @@ COUNT_BITS = 16
 LINE_BITS = 24
 POSTINGS = 200_000  # about so many to a task's group
 TILE = 1024
+PACK = 128  # lines of small clusters to a comparison
 COLUMNS = 4096
 FILTER_BITS = 23
 
@@ -166,7 +167,7 @@ def repeated(ids: np.ndarray, column: pa.Array, rarity: np.ndarray) -> np.ndarra
     common = np.zeros((n, n), np.float32)
     for begin in range(0, int(element.max(initial=-1)) + 1, COLUMNS):
         part = slice(*np.searchsorted(element, (begin, begin + COLUMNS)))
-        holds = np.zeros((n, COLUMNS), np.float32)
+        holds = np.zeros((n, min(COLUMNS, int(element[-1]) + 1 - begin)), np.float32)
         holds[row[part], element[part] - begin] = 1
         common += holds @ holds.T
     match = common >= SIMILARITY * (size[:, None] + size - common) - 1e-4
@@ -262,14 +263,17 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
+    # Lines of different clusters never match, so small clusters share a comparison.
+    small, pack = F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(clusters.count() // PACK + 1))
     dealt = clusters.join(sizes, "component").withColumn("tile", tile).withColumn("other", F.explode(others)).select(
-        "id", "component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+        "id", F.when(small, pack).otherwise(F.col("component")).alias("group"),
+        F.when(small, -1).otherwise(F.least("tile", "other")).alias("low"), F.greatest("tile", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
         return pa.table({"id": ids[repeated(ids, table.column("text").combine_chunks(), rarity.value)]})
 
-    near = dealt.join(texts, "id").groupBy("component", "low", "high").applyInArrow(compare, "id long").distinct()
+    near = dealt.join(texts, "id").groupBy("group", "low", "high").applyInArrow(compare, "id long").distinct()
     equal = every.join(firsts, "set").where("line > first").select(F.col("line").alias("id"))
     later = equal.unionByName(near)
     number = F.col("id").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
