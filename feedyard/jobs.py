@@ -2,9 +2,9 @@
 
 ``base_dir`` holds the landing tables (``weather_raw``, ``station_status_raw``,
 ``station_information_raw``) plus ``feed_responses`` and ``build_runs``, each as
-``{base_dir}/{name}.parquet``. Jobs that store tables write them under a fresh
-folder in the session's shared checkpoint directory and return what they read
-back from storage.
+``{base_dir}/{name}.parquet``. Jobs that store tables return what they read back
+from storage. With ``spark.feedyard.stateDir`` set, a later call finds what the last
+one stored; otherwise each writes to a fresh folder in the shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from feedyard.plans import (
     weather,
 )
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
-from feedyard.session import new_work_dir
+from feedyard.session import job_dir
 from feedyard.sources.landing import STATION_INFORMATION, STATION_STATUS, Catalog, all_landing
 from feedyard.sources.responses import classify, ingest_feed, rejected_rows
 from feedyard.sources.tables import VersionedTable
@@ -59,14 +59,14 @@ def stg_station_information(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- marts ----------------------------------------------------------------------
 
 
-def _store_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, new_work_dir(spark, name), name)
+def _store_mart(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
+    table = VersionedTable(spark, job_dir(spark, name, base_dir), name)
     return table.replace(df)
 
 
 def mart_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the daily weather mart, store it as a new version and return it."""
-    return _store_mart(spark, "mart_weather_daily", marts.mart_weather_daily(stg_weather(spark, base_dir)))
+    return _store_mart(spark, base_dir, "mart_weather_daily", marts.mart_weather_daily(stg_weather(spark, base_dir)))
 
 
 def mart_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def mart_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     df = marts.mart_station_availability(
         stg_station_information(spark, base_dir), stg_station_status(spark, base_dir)
     )
-    return _store_mart(spark, "mart_station_availability", df)
+    return _store_mart(spark, base_dir, "mart_station_availability", df)
 
 
 def latest_station_status(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def feeds_ready(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild, check and publish both marts; returns one summary row per mart."""
-    return refresh.refresh_marts(spark, _catalog(base_dir), new_work_dir(spark, "refresh"))
+    return refresh.refresh_marts(spark, _catalog(base_dir), job_dir(spark, "refresh", base_dir))
 
 
 # ---- bike analytics -----------------------------------------------------------------
@@ -259,13 +259,13 @@ def availability_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_information_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attribute history of every station, stored as a new table version."""
     history = stations.station_information_scd2(_catalog(base_dir).information(spark))
-    return _store_mart(spark, "station_information_scd2", history)
+    return _store_mart(spark, base_dir, "station_information_scd2", history)
 
 
 def station_catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A stored station catalog merged from every information load, active flags included."""
     return catalog_merge.merge_batches(
-        spark, new_work_dir(spark, "station_catalog"), [_catalog(base_dir).information(spark)]
+        spark, job_dir(spark, "station_catalog", base_dir), [_catalog(base_dir).information(spark)]
     )
 
 
@@ -434,14 +434,14 @@ def stuck_feed_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite each landing table without exact duplicates as a new version."""
-    return compaction.compact_landing(spark, _catalog(base_dir), new_work_dir(spark, "compaction"))
+    return compaction.compact_landing(spark, _catalog(base_dir), job_dir(spark, "compaction", base_dir))
 
 
 # ---- ingestion ---------------------------------------------------------------------------------
 
 
 def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    work = new_work_dir(spark, f"ingest-{feed}")
+    work = job_dir(spark, f"ingest-{feed}", base_dir)
     return ingest_feed(spark, _catalog(base_dir).responses(spark), feed, f"{work}/landing", f"{work}/quarantine")
 
 
@@ -470,34 +470,34 @@ def payload_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land every accepted response exactly once from a stream, across restarts."""
-    return pipelines.stream_ingest_responses(spark, _catalog(base_dir), new_work_dir(spark, "stream-ingest"))
+    return pipelines.stream_ingest_responses(spark, _catalog(base_dir), job_dir(spark, "stream-ingest", base_dir))
 
 
 def streaming_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily weather summary kept current from a stream of weather loads."""
-    return pipelines.streaming_weather_daily(spark, _catalog(base_dir), new_work_dir(spark, "stream-weather"))
+    return pipelines.streaming_weather_daily(spark, _catalog(base_dir), job_dir(spark, "stream-weather", base_dir))
 
 
 def streaming_system_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fifteen-minute load and bike totals per system, kept current from a stream."""
-    return pipelines.streaming_system_windows(spark, _catalog(base_dir), new_work_dir(spark, "stream-windows"))
+    return pipelines.streaming_system_windows(spark, _catalog(base_dir), job_dir(spark, "stream-windows", base_dir))
 
 
 def streaming_station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current station availability kept current from status and information streams."""
     return pipelines.streaming_station_availability(
-        spark, _catalog(base_dir), new_work_dir(spark, "stream-availability")
+        spark, _catalog(base_dir), job_dir(spark, "stream-availability", base_dir)
     )
 
 
 def incremental_status_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored flattened status history, extended only with unseen landing rows."""
-    return pipelines.incremental_status_staging(spark, _catalog(base_dir), new_work_dir(spark, "status-staging"))
+    return pipelines.incremental_status_staging(spark, _catalog(base_dir), job_dir(spark, "status-staging", base_dir))
 
 
 def incremental_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily weather mart kept current by recomputing only touched days."""
     c = _catalog(base_dir)
     return incremental.refresh_weather_daily(
-        spark, c.weather(spark), c.build_runs(spark), new_work_dir(spark, "weather-incremental")
+        spark, c.weather(spark), c.build_runs(spark), job_dir(spark, "weather-incremental", base_dir)
     )

@@ -17,12 +17,11 @@ from feedyard.functions.columns import (
     floor_time,
     micros_between,
     moment,
-    null_high,
     seconds_between,
     system_url,
     to_day,
 )
-from feedyard.operators.relational import asof_latest, expand_range
+from feedyard.operators.relational import asof_latest
 from feedyard.plans import marts
 from feedyard.plans.staging import information_station_rows
 
@@ -37,20 +36,20 @@ def reports(stg_status: DataFrame, *required: str) -> DataFrame:
     return rows.withColumn("system_url", system_url())
 
 
-def kept_reports(stg_status: DataFrame) -> DataFrame:
-    """One report per station and ``loaded_at``: greatest ``last_reported_at`` (NULL
-    highest), then most bikes, then most docks.
+def kept_reports(stg_status: DataFrame, *required: str) -> DataFrame:
+    """One report per station and ``loaded_at`` among those with the ``required`` fields:
+    greatest ``last_reported_at`` (NULL highest), then most bikes, then most docks.
 
     The rows are hash-partitioned by station once; the de-duplication window and
     every later per-station window (ordered by ``loaded_at``) reuse that
     partitioning and sort order, so the flattened history is shuffled only once.
     """
-    rows = reports(stg_status, "num_bikes_available").select(
+    rows = reports(stg_status, *required).select(
         *STATION, "loaded_at", "num_bikes_available", "num_docks_available", "last_reported_at", "is_renting"
     )
     same_load = Window.partitionBy(*STATION, "loaded_at").orderBy(
         F.col("last_reported_at").isNull().desc(), F.desc("last_reported_at"),
-        F.desc("num_bikes_available"), F.desc_nulls_last("num_docks_available"), F.desc_nulls_last("is_renting"),
+        F.desc_nulls_last("num_bikes_available"), F.desc_nulls_last("num_docks_available"), F.desc_nulls_last("is_renting"),
     )
     ranked = rows.repartition(*STATION).withColumn("_rn", F.row_number().over(same_load))
     return ranked.where(F.col("_rn") == 1).drop("_rn")
@@ -64,7 +63,7 @@ def _steps(kept: DataFrame) -> DataFrame:
 
 def net_bike_flow(stg_status: DataFrame) -> DataFrame:
     """Departures and arrivals per station and hour inferred from consecutive reports."""
-    steps = _steps(kept_reports(stg_status)).withColumn("hour", floor_time("loaded_at", 3600))
+    steps = _steps(kept_reports(stg_status, "num_bikes_available")).withColumn("hour", floor_time("loaded_at", 3600))
     delta = F.col("delta")
     return steps.groupBy(*STATION, "hour").agg(
         F.sum(F.when(delta < 0, -delta).otherwise(0)).cast("bigint").alias("departures"),
@@ -250,7 +249,7 @@ def approx_bike_quantiles(stg_status: DataFrame) -> DataFrame:
 
 def frozen_stations(stg_status: DataFrame, min_seconds: int = 86400) -> DataFrame:
     """Runs of identical consecutive reports lasting at least ``min_seconds``."""
-    kept = kept_reports(stg_status)
+    kept = kept_reports(stg_status, "num_bikes_available")
     w = Window.partitionBy(*STATION).orderBy("loaded_at")
     state = ["num_bikes_available", "num_docks_available", "last_reported_at"]
     changed = F.lit(False)
@@ -305,7 +304,7 @@ def daily_pieces(kept: DataFrame) -> DataFrame:
 
 def station_uptime_daily(stg_status: DataFrame) -> DataFrame:
     """Time-weighted share of each UTC day a station was renting, from kept reports."""
-    pieces = daily_pieces(kept_reports(stg_status))
+    pieces = daily_pieces(kept_reports(stg_status, "num_bikes_available"))
     us = F.col("_us")
     daily = pieces.groupBy(*STATION, "day").agg(
         F.sum(us).alias("_covered"),
@@ -321,7 +320,7 @@ def station_uptime_daily(stg_status: DataFrame) -> DataFrame:
 
 def station_time_weighted_daily(stg_status: DataFrame) -> DataFrame:
     """Time-weighted bikes per station and UTC day; each kept report holds until the next."""
-    pieces = daily_pieces(kept_reports(stg_status))
+    pieces = daily_pieces(kept_reports(stg_status, "num_bikes_available"))
     us = F.col("_us")
     daily = pieces.groupBy(*STATION, "day").agg(
         F.sum(us).alias("_covered"),
@@ -341,37 +340,28 @@ def station_time_weighted_daily(stg_status: DataFrame) -> DataFrame:
 
 def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_s: int = 900) -> DataFrame:
     """State of every station at every slot of its system, carrying the newest
-    report loaded before the slot's end forward."""
-    step_us = slot_s * 1_000_000
+    report loaded before the slot's end forward.
+
+    A report holds from its own load until the station's next one, so the slots it
+    fills follow from the two load times and are expanded in place.
+    """
+    step_us = F.lit(slot_s * 1_000_000)
     bounds = status_raw.withColumn("system_url", system_url()).groupBy("system_url").agg(
         F.min("logical_date").alias("_first_slot"), F.max("logical_date").alias("_last_slot")
     )
-    rows = reports(stg_status)
-    first_seen = rows.groupBy(*STATION).agg(F.min("loaded_at").alias("_first_loaded"))
-    grid = first_seen.join(bounds, "system_url")
-    k_first = F.greatest(
-        F.lit(0).cast("bigint"),
-        F.floor(micros_between("_first_slot", "_first_loaded") / F.lit(step_us)).cast("bigint"),
-    )
-    k_last = F.floor(micros_between("_first_slot", "_last_slot") / F.lit(step_us)).cast("bigint")
-    grid = expand_range(grid, k_first, k_last, STATION, 96).select(*STATION, "_first_slot", "_k")
-    grid = grid.select(
-        *STATION,
-        F.timestamp_add("MICROSECOND", F.col("_k") * F.lit(step_us), F.col("_first_slot")).alias("slot"),
-    ).withColumn("_probe", F.timestamp_add("MICROSECOND", F.lit(step_us - 1), F.col("slot")))
-    filled = asof_latest(
-        grid,
-        rows.select(*STATION, "loaded_at", "last_reported_at", "num_bikes_available",
-                    "num_docks_available", "is_renting"),
-        STATION,
-        "_probe",
-        "loaded_at",
-        [*null_high("last_reported_at")],
-        ["loaded_at", "last_reported_at", "num_bikes_available", "num_docks_available", "is_renting"],
-        bucket_seconds=None,
-    )
-    slot_end = add_seconds("slot", slot_s)
-    return filled.where(F.col("loaded_at").isNotNull()).select(
+    kept = kept_reports(stg_status, "loaded_at")
+    following = F.lead("loaded_at").over(Window.partitionBy(*STATION).orderBy("loaded_at"))
+    held = kept.withColumn("_until", following).join(bounds, "system_url")
+
+    def slots_before(ts: str):
+        return F.floor(micros_between("_first_slot", ts) / step_us).cast("bigint")
+
+    first = F.greatest(F.lit(0).cast("bigint"), slots_before("loaded_at"))
+    last = F.least(slots_before("_last_slot"), slots_before("_until") - 1)
+    spans = held.withColumn("_first", first).withColumn("_last", last).where(F.col("_first") <= F.col("_last"))
+    filled = spans.withColumn("_k", F.explode(F.sequence("_first", "_last"))).withColumn(
+        "slot", F.timestamp_add("MICROSECOND", F.col("_k") * step_us, F.col("_first_slot")))
+    return filled.select(
         "system_url",
         "slot",
         "station_id",
@@ -379,7 +369,7 @@ def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_
         "num_docks_available",
         "is_renting",
         F.col("loaded_at").alias("source_loaded_at"),
-        seconds_between("last_reported_at", slot_end).alias("age_s"),
+        seconds_between("last_reported_at", add_seconds("slot", slot_s)).alias("age_s"),
     )
 
 

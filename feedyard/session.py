@@ -4,10 +4,15 @@ Jobs that write tables put them under the folder named by the session's
 ``spark.checkpoint.dir``: on a cluster this must be shared storage that every
 executor and the driver can reach. Only a local-mode session without that
 setting (such as a test) gets a private temporary folder created for it.
+
+Jobs that keep tables or stream progress from one call to the next do so when the
+setting ``spark.feedyard.stateDir`` names a folder on shared storage; without it
+every call starts afresh.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -23,6 +28,9 @@ RECOMMENDED_CONF = {
 }
 
 
+STATE_DIR = "spark.feedyard.stateDir"
+
+
 def build_session(master: str | None = None, app_name: str = "feedyard", **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.appName(app_name)
@@ -51,3 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root; the first write creates it."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """The folder in which ``job`` keeps its state for the tables in ``base_dir``, or a fresh one without a state folder."""
+    root = spark.conf.get(STATE_DIR, None)
+    if not root:
+        return new_work_dir(spark, job)
+    return f"{root.rstrip('/')}/{job}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"

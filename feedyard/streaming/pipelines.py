@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.columns import floor_time, to_day
+from feedyard.operators.relational import latest_by
 from feedyard.plans import marts, staging
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.plans.weather import load_bikes
@@ -44,19 +45,27 @@ def streaming_weather_daily(spark: SparkSession, catalog: Catalog, work_dir: str
     """Keep the daily weather summary current while weather loads stream in.
 
     The state holds exact per-day sums, so a late observation simply updates its
-    own day; the stored log is reduced and rounded into the summary on read.
+    own day. After each micro-batch the summary, one row per day, is published anew.
     """
     stream = staging.stg_weather(landing_stream(spark, catalog, WEATHER, **read))
     partials = marts.weather_daily_partials(stream)
-    log = f"{work_dir}/weather_daily_log"
-    writer = partials.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: changelog.write_batch(batch, batch_id, log)
-    )
-    _run(writer, f"{work_dir}/checkpoints/weather_daily")
+    table = VersionedTable(spark, work_dir, "weather_daily")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(batch, batch_id, f"{work_dir}/weather_daily_log")
+        table.replace(_summarised_log(spark, work_dir))
+
+    _run(partials.writeStream.outputMode("update").foreachBatch(on_batch), f"{work_dir}/checkpoints/weather_daily")
     return read_weather_daily(spark, work_dir)
 
 
 def read_weather_daily(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The stored daily summary as of the last micro-batch; empty before the first."""
+    stored = VersionedTable(spark, work_dir, "weather_daily").read()
+    return stored if stored is not None else _summarised_log(spark, work_dir)
+
+
+def _summarised_log(spark: SparkSession, work_dir: str) -> DataFrame:
     state = changelog.current(spark, f"{work_dir}/weather_daily_log", ["weather_date"], WEATHER_PARTIALS_SCHEMA)
     return marts.finish_weather_daily(state)
 
@@ -106,13 +115,15 @@ def merge_state(spark: SparkSession, table: VersionedTable, updates: DataFrame,
 
     The state holds one row per key, so a merge costs the size of the state,
     not of the history. ``updates`` carry full new values, so merging the same
-    batch twice gives the same state.
+    batch twice gives the same state. They are read once: a second read would run
+    the micro-batch's stateful step again.
     """
     current = table.read(schema)
     if current is None:
         current = spark.createDataFrame([], schema)
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return table.replace(kept.unionByName(updates.select(*current.columns)))
+    changed = updates.select(*current.columns).withColumn("_changed", F.lit(True))
+    rows = current.withColumn("_changed", F.lit(False)).unionByName(changed)
+    return table.replace(latest_by(rows, keys, [F.col("_changed")], current.columns).select(*current.columns))
 
 
 def publish_availability(spark: SparkSession, work_dir: str) -> DataFrame:
