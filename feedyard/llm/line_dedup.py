@@ -2,8 +2,9 @@
 
 A line is the set of its words. Two lines match when their Jaccard similarity
 reaches ``SIMILARITY``; of matching lines only the first in order of document id and
-line number stays. Lines of fewer than ``LEAST_WORDS`` different words always stay:
-headings and list marks recur in unrelated texts.
+line number stays. A set of fewer than ``LEAST_WORDS`` words says too little about its
+line, so such lines match only when they are the same, character by character. Lines
+without words, such as blank ones and rules, part the text and always stay.
 
 Each line's words are ordered by rarity. Matching lines must share a word among the
 rarest few (the prefix), so lines only meet in the groups of their prefix words.
@@ -11,7 +12,8 @@ Within a group, pairs are ruled out by length, by the word's positions, and by
 parity bitmaps, which bound how many words two sets don't share. What remains only
 joins lines into clusters; a task returns links enough to connect them, never all
 pairs. Then the whole lines of each cluster are compared exactly. Lines with equal
-sets are one node throughout, known by the hash of the set.
+sets are one node throughout, known by the hash of the set. Lines of few different
+words are known by the hash of their bytes and take no part in the search.
 
 Rarity comes from word counts over all documents, summed in ``1 << COUNT_BITS``
 cells. Word order only steers the join; cells shared by several words don't change
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.components import components, local_classes
 from feedyard.llm.storage import stored
-from feedyard.llm.words import Words, mix, slices, text_bytes, text_column, words
+from feedyard.llm.words import Words, mix, run_keys, slices, text_bytes, text_column, words
 
 SIMILARITY = 0.8
 LEAST_WORDS = 5
@@ -99,6 +101,17 @@ def set_hashes(sets: Sets) -> np.ndarray:
     return np.add.reduceat(mix(sets.word & HASH), sets.first).view(np.int64) if len(sets.first) else np.empty(0, np.int64)
 
 
+def line_names(column: pa.Array, every: Lines, sets: Sets) -> np.ndarray:
+    """What equal lines share: the hash of the set of words, or that of all bytes if the set is small."""
+    name = set_hashes(sets)
+    few = np.flatnonzero(sets.size < LEAST_WORDS)
+    data = text_bytes(column)[0]
+    start, end = every.start[sets.line[few]], every.end[sets.line[few]]
+    end = end - (data[end - 1] == ord("\n"))
+    name[few] = mix(run_keys(data, start, end) + np.uint64(1)).view(np.int64)
+    return name
+
+
 def postings(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     """An entry for each prefix word of each different line of a slice."""
     found = words(column)
@@ -175,7 +188,7 @@ def repeated(ids: np.ndarray, column: pa.Array, rarity: np.ndarray) -> np.ndarra
 
 
 def _survey(docs: DataFrame) -> DataFrame:
-    """Counts of words by cell (``cell``, ``n``), and every line's set and id (``set``, ``line``)."""
+    """Counts of words by cell (``cell``, ``n``), and the name and id of every line with words (``set``, ``line``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, level = np.zeros(1 << COUNT_BITS, np.int64), np.zeros(1 << COUNT_BITS, np.uint8)
@@ -188,9 +201,7 @@ def _survey(docs: DataFrame) -> DataFrame:
             every = lines(column, found)
             sets = word_sets(every.of_word, found.key, level)
             line = (part.column("id").to_numpy()[every.row[sets.line]] << LINE_BITS) | every.number[sets.line]
-            enough = sets.size >= LEAST_WORDS
-            line = line[enough]
-            yield batch(none(line), none(line), pa.array(set_hashes(sets)[enough]), pa.array(line))
+            yield batch(none(line), none(line), pa.array(line_names(column, every, sets)), pa.array(line))
         used = np.flatnonzero(total)
         yield batch(pa.array(used), pa.array(total[used]), none(used), none(used))
 

@@ -88,6 +88,13 @@ def test_repeated_lines(docs, none):
     assert drop_repeated_lines(none).count() == 0
 
 
+def test_exact_copies_of_lines_with_few_different_words(spark):
+    long = "The " * 160 + "The"
+    rows = [(1, f"Contents\n{long}\n\n1.5\n---"), (2, f"{long}\n\nContents\ncontents\n1,5\n---\nThe"), (3, "Contents"), (4, "a b\nb a\na b\n")]
+    left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "\ncontents\n1,5\n---\nThe", 4: "a b\nb a\n"}
+
+
 def test_benchmark_passages(spark, docs, none):
     texts = [d[1] for d in documents()]
     items = [(1, " ".join(texts[8].split()[20:45])), (10, "One"), (2, texts[13].split("\n")[0]), (3, None), (4, "!"),
