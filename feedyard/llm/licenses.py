@@ -1,11 +1,14 @@
-"""License notices in texts, found by voting on diagonals.
+"""License phrases and notices in texts.
 
-Every run of k consecutive words of a text is joined with the places of the same
-run in the license templates. Runs of one true occurrence share a diagonal: their
-place in the text minus their place in the template. Votes are counted per
-diagonal, neighbouring diagonals merged (words inserted or left out shift the
-rest), and a span is kept when enough of the template's runs voted for it: all for
-a phrase, most for a longer notice.
+A phrase must occur word for word. Every run of two words of a text is joined with the
+places of the same run in the phrases. Runs of one occurrence share a diagonal: their
+place in the text minus their place in the phrase. A phrase is found where all of its
+runs voted for a diagonal.
+
+A notice may have words inserted, changed or left out. It is found where at least
+``SHARE`` of its words stand in order, with up to ``SHIFT`` other words between two of
+them. The words that tell it from other licenses must be there, and none that names
+another one may stand among them.
 
 Documents need an id and a ``text`` column. NULL and empty texts have no words and
 no notices. Rows with equal ids are kept apart.
@@ -18,20 +21,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import grams, row_counts, slices, words
+from feedyard.llm.words import Words, grams, row_counts, slices, words
 
-PHRASE_WORDS = 4
 SHIFT = 3
 SHARE = 0.8
+COUNTED = 1 << 40
 
 
 class Template(NamedTuple):
     label: str
     text: str
     phrase: bool = False  # a phrase must occur word for word
+    needed: str = ""  # words of a notice that can't be missing
+    others: str = ""  # words that make it the notice of another license
 
 
 TEMPLATES = (
@@ -40,8 +45,9 @@ TEMPLATES = (
     Template("gpl", "general public license", True),
     Template("cc", "licensed under cc", True),
     Template("reserved", "all rights reserved", True),
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", needed="apache 2"),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", needed="3",
+             others="lesser library affero"),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software "
              "and associated documentation files the software to deal in the software without restriction"),
     Template("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted "
@@ -50,71 +56,93 @@ TEMPLATES = (
 BASE_LABELS = ("mit", "apache", "gpl")
 
 
-def _template_grams(templates: tuple[Template, ...]) -> list[tuple[int, int, int]]:
-    """(run hash, template number, place in the template) of every run; phrases have runs of 2 words, notices of 4."""
+def _phrase_runs(templates: tuple[Template, ...]) -> list[tuple[int, int, int]]:
+    """(run hash, template number, place in the template) of every run of two words of the phrases."""
     rows = []
     for number, template in enumerate(templates):
-        key, at = grams(words(pa.array([template.text])), 2 if template.phrase else PHRASE_WORDS)
-        rows += [(k, number, a) for k, a in zip(key.view(np.int64).tolist(), at.tolist())]
+        if template.phrase:
+            key, at = grams(words(pa.array([template.text])), 2)
+            rows += [(k, number, a) for k, a in zip(key.view(np.int64).tolist(), at.tolist())]
     return rows
 
 
+def notice_places(found: Words, template: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and share of the template of every occurrence of a notice."""
+    keys = lambda text: words(pa.array([text])).key
+    notice = keys(template.text)
+    needed = np.isin(notice, keys(template.needed))
+    known = np.flatnonzero(np.isin(found.key, notice))
+    if not known.size:
+        return known, known, np.empty(0)
+    # Other texts, and what follows a word of another license, are moved out of reach.
+    cut = np.isin(found.key, keys(template.others))
+    cut[1:] |= found.row[1:] != found.row[:-1]
+    spot = np.arange(len(cut)) + (SHIFT + 1) * (np.cumsum(cut) + 1)
+    # The longest chain of words in order that ends at each spot: its length times COUNTED, plus its first spot.
+    best, opens = np.zeros(spot[-1] + 1, np.int64), True
+    for place, key in enumerate(notice):
+        at = spot[known[found.key[known] == key]]
+        before = best[at[:, None] - np.arange(1, SHIFT + 2)].max(axis=1)
+        chain = np.where(before > 0, before + COUNTED, COUNTED + at if opens else 0)
+        if needed[place]:
+            best, opens = np.zeros_like(best), False
+        best[at] = np.maximum(best[at], chain)
+    last = np.flatnonzero(best >= COUNTED * int(np.ceil(SHARE * len(notice) - 1e-9)))
+    count, first = np.divmod(best[last], COUNTED)
+    # Of chains that overlap, the longest is the occurrence.
+    group = np.cumsum(np.concatenate(([True], first[1:] > last[:-1]))[:len(last)])
+    order = np.lexsort((last, -count, group))
+    longest = order[np.unique(group[order], return_index=True)[1]]
+    return np.searchsorted(spot, first[longest]), np.searchsorted(spot, last[longest]), count[longest] / len(notice)
+
+
 def license_spans(docs: DataFrame, doc_id: str = "doc_id", templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """Per document ``n_words`` and ``spans``: label, first word, last word and share of the template found."""
-    places = _template_grams(templates)
+    places = _phrase_runs(templates)
     wanted = np.unique(np.array([p[0] for p in places], np.int64)).view(np.uint64)
     wanted.sort()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = words(part.column("text"))
-            rows, keys, starts = [], [], []
-            for size in (2, PHRASE_WORDS):
-                key, at = grams(found, size)
-                hit = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)] == key)
-                rows.append(found.row[at[hit]])
-                keys.append(key[hit])
-                starts.append(at[hit])
             count = row_counts(found.row, part.num_rows)
-            row, start = np.concatenate(rows), np.concatenate(starts)
-            order = np.argsort(row, kind="stable")
-            ends = np.searchsorted(row[order], np.arange(part.num_rows + 1)).astype(np.int32)
-            hits = pa.StructArray.from_arrays([
-                pa.array(np.concatenate(keys)[order].view(np.int64)),
-                pa.array((start - (np.cumsum(count) - count)[row])[order]),
-            ], ["gram", "at"])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(count), pa.ListArray.from_arrays(pa.array(ends), hits)],
-                ["id", "n_words", "hits"])
+            before = np.cumsum(count) - count
+
+            def by_row(begin: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+                order = np.argsort(found.row[begin], kind="stable")
+                ends = np.searchsorted(found.row[begin][order], np.arange(part.num_rows + 1)).astype(np.int32)
+                return pa.ListArray.from_arrays(
+                    pa.array(ends), pa.StructArray.from_arrays([pa.array(x[order]) for x in fields.values()], [*fields]))
+
+            key, at = grams(found, 2)
+            hit = np.flatnonzero(np.isin(key, wanted))
+            key, at = key[hit].view(np.int64), at[hit]
+            notices = [(t.label, *notice_places(found, t)) for t in templates if not t.phrase]
+            label = np.repeat(np.array([n[0] for n in notices], object), [len(n[1]) for n in notices])
+            first, last, share = (np.concatenate([np.empty(0, kind), *(n[i] for n in notices)]) for i, kind in ((1, int), (2, int), (3, float)))
+            start = before[found.row[first]]
+            yield pa.RecordBatch.from_arrays([
+                part.column("id"), pa.array(count), by_row(at, gram=key, at=at - before[found.row[at]]),
+                by_row(first, label=label.astype(str), first_word=first - start, last_word=last - start, share=share),
+            ], ["id", "n_words", "hits", "notices"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     scanned = docs.select(F.col(doc_id).alias("id"), "text").mapInArrow(
-        scan, f"id {kind}, n_words long, hits array<struct<gram: long, at: long>>")
+        scan, f"id {kind}, n_words long, hits array<struct<gram: long, at: long>>, "
+              "notices array<struct<label: string, first_word: long, last_word: long, share: double>>")
     spark = docs.sparkSession
     place = spark.createDataFrame(places, "gram long, template int, place int")
     length = F.element_at(F.array(*[F.lit(sum(p[1] == i for p in places)) for i in range(len(templates))]), F.col("template") + 1)
-    phrase = F.element_at(F.array(*[F.lit(t.phrase) for t in templates]), F.col("template") + 1)
     label = F.element_at(F.array(*[F.lit(t.label) for t in templates]), F.col("template") + 1)
-
-    votes = (
+    return (
         scanned.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "id", "n_words", F.explode_outer("hits").alias("hit"))
-        .select("row", "id", "n_words", "hit.*").join(place, "gram", "left")
+        .select("row", "id", "n_words", "notices", F.explode_outer("hits").alias("hit"))
+        .select("row", "id", "n_words", "notices", "hit.*").join(place, "gram", "left")
         .groupBy("row", "id", "n_words", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("template").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
-    )
-    near = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(near) > F.when(phrase, 0).otherwise(SHIFT)
-    share = F.least(F.col("votes") / length, F.lit(1.0))
-    return (
-        votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("place", F.sum("apart").over(near))
-        .groupBy("row", "id", "n_words", "template", "place")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("span", F.when(share >= F.when(phrase, 1.0).otherwise(SHARE), F.struct(
-            label.alias("label"), F.col("first").alias("first_word"),
-            (F.col("last") + F.when(phrase, 1).otherwise(PHRASE_WORDS - 1)).alias("last_word"), share.alias("share"))))
-        .groupBy("row", "id", "n_words").agg(F.collect_list("span").alias("spans"))
+        .agg(F.count("template").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"), F.first("notices").alias("notices"))
+        .withColumn("span", F.when((F.col("votes") > 0) & (F.col("votes") == length), F.struct(
+            label.alias("label"), F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"), F.lit(1.0).alias("share"))))
+        .groupBy("row", "id", "n_words").agg(F.concat(F.collect_list("span"), F.first("notices")).alias("spans"))
         .select(F.col("id").alias(doc_id), "n_words", "spans")
     )
 

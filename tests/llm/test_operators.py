@@ -20,7 +20,7 @@ from feedyard.llm import toxicity
 from feedyard.llm.chat_format import format_chats, read_chat, unescape
 from feedyard.llm.decontaminate import leak_report, remove_leaks
 from feedyard.llm.embedding_links import embedding_links
-from feedyard.llm.licenses import license_report
+from feedyard.llm.licenses import license_report, license_spans
 from feedyard.llm.line_dedup import drop_repeated_lines, repeated_lines
 from feedyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from feedyard.llm.sentencepiece_codec import Codec, encode_texts
@@ -191,6 +191,23 @@ def test_license_phrases(spark):
         (5, 2, 1, 0, 0, "apache"), (5, 6, 1, 1, 1, "gpl"), (6, 12, 1, 4, 4, "apache")]
 
 
+def test_license_notices_with_inserted_and_missing_words(spark):
+    notices = {"apache-2.0": "Licensed under the Apache License, Version 2.0", "gpl-3.0": "Licensed under the GNU General Public License version 3"}
+    rows = [("apache-2.0", "Licensed under the terms of the Apache License, Version 2.0"), ("apache-2.0", "under the Apache License, Version 2.0"),
+            ("gpl-3.0", "Licensed under GNU General Public License version 3"), ("", "Licensed under the Apache License, Version 1.0"),
+            ("", "Licensed under the GNU General Public License version 2"), ("", "Licensed under the GNU Lesser General Public License version 3"),
+            ("", "Licensed under the"), ("", "Apache License, Version 2.0")]
+    for label, text in notices.items():
+        split = text.split(" ")
+        rows += [(label, " ".join([*split[:i], "old", *split[i:]])) for i in range(len(split) + 1)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, want string, text string").coalesce(1)
+    got = {r.doc_id: [x for x in r.labels.split(",") if x not in ("", "apache", "gpl")] for r in license_report(table).collect()}
+    assert got == {i: [want] if want else [] for i, (want, _) in enumerate(rows)}
+    twice = spark.createDataFrame([(1, "So: " + " and ".join([notices["gpl-3.0"]] * 2))], "doc_id long, text string")
+    spans = [tuple(s) for s in license_spans(twice).first().spans if s.label == "gpl-3.0"]
+    assert spans == [("gpl-3.0", 1, 9, 1.0), ("gpl-3.0", 11, 19, 1.0)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(5)
     rows = []
