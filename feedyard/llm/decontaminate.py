@@ -45,10 +45,11 @@ class Phrases(NamedTuple):
     items: np.ndarray
 
 
-def phrases(items: list[str], texts: list[str]) -> Phrases:
+def phrases(items: list[str | None], texts: list[str]) -> Phrases:
     found = words(pa.array(texts, pa.string()))
     vocabulary, symbol = np.unique(found.key, return_inverse=True)
-    names, item = np.unique(np.array(items, object).astype(str), return_inverse=True)
+    named = np.array([i is not None for i in items], bool)
+    names, item = np.unique(np.array([i or "" for i in items], str), return_inverse=True)
     count = row_counts(found.row, len(texts))
     first = np.cumsum(count) - count
     windows, owners = {}, {}
@@ -57,7 +58,7 @@ def phrases(items: list[str], texts: list[str]) -> Phrases:
         each = count[rows] - length + 1
         at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each - first[rows], each)
         table, which = np.unique(symbol[at[:, None] + np.arange(length)] + 2, axis=0, return_inverse=True)
-        pairs = np.unique(np.stack((which.reshape(-1), np.repeat(item[rows], each)), 1), axis=0)
+        pairs = np.unique(np.stack((which.reshape(-1), np.repeat(item[rows], each)), 1)[np.repeat(named[rows], each)], axis=0)
         windows[length], owners[length] = table, (pairs[:, 0], pairs[:, 1])
     return Phrases(vocabulary, windows, owners, names)
 
@@ -66,8 +67,7 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str =
     """The benchmark's windows as broadcasts of at most ``BLOCK_BYTES`` of text each (one item at least)."""
     sc = benchmark.sparkSession.sparkContext
     blocks, items, texts, size = [], [], [], 0
-    rows = benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("string")).where(
-        F.col(item_id).isNotNull() & F.col(text).isNotNull())
+    rows = benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("string")).where(F.col(text).isNotNull())
     for item, body in rows.toLocalIterator():
         if texts and size + len(body) > BLOCK_BYTES:
             blocks.append(sc.broadcast(phrases(items, texts)))
@@ -130,6 +130,7 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id") -
     """Per document: its words, how many lie in benchmark passages, and the items they come from.
 
     ``items_sha256`` is the digest of the items' ids, sorted as text and joined by commas.
+    Passages of items without an id count as hit, but not in ``n_items`` and ``items_sha256``.
     """
     blocks = benchmark_blocks(benchmark)
 

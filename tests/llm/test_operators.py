@@ -123,6 +123,15 @@ def test_benchmark_passages(spark, docs, none):
     assert leak_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_passages_without_an_item_id(spark):
+    docs = spark.createDataFrame([(1, "so one two three ends"), (2, "four five"), (3, "six")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "one two three"), (None, "four five"), (7, "four five")], "item_id long, text string")
+    got = {r.doc_id: (r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in leak_report(docs, benchmark).collect()}
+    digest = lambda ids: hashlib.sha256(ids.encode()).hexdigest()
+    assert got == {1: (3, 0, digest(""), True), 2: (2, 1, digest("7"), True), 3: (0, 0, digest(""), False)}
+    assert {r.doc_id: r.text for r in remove_leaks(docs, benchmark).collect()} == {1: "so  ends", 2: "", 3: "six"}
+
+
 def test_shards_are_the_smallest_possible(docs, none):
     rows = assign_shards(docs, 4).toPandas()
     texts = {d[0]: d[1] for d in documents()}
