@@ -1,6 +1,6 @@
 """Runnable jobs on training text: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
-``base_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
+``base_dir`` holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
 ``{base_dir}/{name}.parquet``. Tokenizer files come from the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
@@ -16,6 +16,7 @@ from feedyard.llm.decontaminate import leak_report
 from feedyard.llm.embedding_links import embedding_links
 from feedyard.llm.licenses import license_report
 from feedyard.llm.line_dedup import drop_repeated_lines
+from feedyard.llm.main_text import main_texts
 from feedyard.llm.near_duplicates import near_duplicate_classes
 from feedyard.llm.sentencepiece_codec import encode_texts
 from feedyard.llm.sharding import assign_shards
@@ -93,3 +94,9 @@ def embedding_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License phrases and notices of every document."""
     return license_report(table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, notices and other boilerplate."""
+    pages = table(spark, base_dir, "pages").select("page_id", "url", main_texts("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
