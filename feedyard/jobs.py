@@ -22,15 +22,17 @@ from feedyard.plans import (
     incremental,
     marts,
     refresh,
+    scheduled_run,
     staging,
     stations,
     weather,
 )
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.session import job_dir
+from feedyard.sources.fetch import fetch_feeds as fetch, from_recordings
 from feedyard.sources.landing import STATION_INFORMATION, STATION_STATUS, Catalog, all_landing
 from feedyard.sources.responses import classify, ingest_feed, rejected_rows
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import replace
 from feedyard.streaming import pipelines
 
 
@@ -60,8 +62,7 @@ def stg_station_information(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _store_mart(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, job_dir(spark, name, base_dir), name)
-    return table.replace(df)
+    return replace(df, job_dir(spark, name, base_dir), name)
 
 
 def mart_weather_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -437,7 +438,19 @@ def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return compaction.compact_landing(spark, _catalog(base_dir), job_dir(spark, "compaction", base_dir))
 
 
-# ---- ingestion ---------------------------------------------------------------------------------
+# ---- fetching and ingestion --------------------------------------------------------------------
+
+
+def fetch_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The final answer to every due request, from recorded answers instead of the network."""
+    c = _catalog(base_dir)
+    return fetch(c.requests(spark), from_recordings(c.recordings(spark)))
+
+
+def feeds_to_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole run on recorded answers: fetch, land, and rebuild both marts once all feeds are fresh."""
+    c = _catalog(base_dir)
+    return scheduled_run.feeds_to_marts(spark, c, from_recordings(c.recordings(spark)), job_dir(spark, "feeds-to-marts", base_dir))
 
 
 def _ingest(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedyard.plans.feeds import landing_compaction
 from feedyard.sources.landing import FEED_TABLES, FEEDS, Catalog
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import replace
 
 
 def compact_landing(spark: SparkSession, catalog: Catalog, target_dir: str) -> DataFrame:
@@ -21,8 +21,7 @@ def compact_landing(spark: SparkSession, catalog: Catalog, target_dir: str) -> D
     out = None
     for feed in FEEDS:
         rows = landing_compaction(catalog.landing(spark, feed).withColumn("feed", F.lit(feed)))
-        stored = VersionedTable(spark, target_dir, FEED_TABLES[feed]).replace(
-            rows.select("logical_date", "loaded_at", "feed_url", "raw_json", "n_copies")
-        ).select(F.lit(feed).alias("feed"), "logical_date", "loaded_at", "feed_url", "raw_json", "n_copies")
+        rows = rows.select("logical_date", "loaded_at", "feed_url", "raw_json", "n_copies")
+        stored = replace(rows, target_dir, FEED_TABLES[feed]).select(F.lit(feed).alias("feed"), "logical_date", "loaded_at", "feed_url", "raw_json", "n_copies")
         out = stored if out is None else out.unionByName(stored)
     return out

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.functions.columns import floor_time, ntz_to_epoch_micros, seconds_between, system_url, to_day
+from feedyard.functions.json_text import element_fields_of_any_size
 from feedyard.functions.payload import (
     INFORMATION_ELEMENT_FIELDS,
     INFORMATION_PAYLOAD_TEXT,
@@ -169,16 +170,21 @@ def _json_type(value) -> object:
 
 
 def station_field_types(landing: DataFrame) -> DataFrame:
-    """How each station element field is typed in the JSON, per feed."""
-    v = F.try_parse_json("raw_json")
-    elements = landing.select(
-        "feed", F.explode(F.try_variant_get(v, "$.data.stations", "array<variant>")).alias("e")
-    )
-    fields = elements.select(
-        "feed", F.explode(F.try_variant_get(F.col("e"), "$", "map<string,variant>")).alias("field_name", "value")
-    )
-    typed = fields.select("feed", "field_name", _json_type(F.col("value")).alias("json_type"))
-    return typed.groupBy("feed", "field_name", "json_type").agg(F.count(F.lit(1)).alias("n_elements"))
+    """How each station element field is typed in the JSON, per feed.
+
+    Payloads beyond the limits of Spark's parser are read by a reader without limits,
+    which returns one count per field and type instead of the elements.
+    """
+    parsed = landing.select("feed", "raw_json", F.try_parse_json("raw_json").alias("v"))
+    refused = F.when(F.col("v").isNull(), F.col("raw_json"))
+    parsed = parsed.select("feed", "v", element_fields_of_any_size(refused, "data", "stations").alias("counted"))
+    fields = F.flatten(F.transform(
+        F.try_variant_get("v", "$.data.stations", "array<variant>"),
+        lambda e: F.coalesce(F.map_entries(F.try_variant_get(e, "$", "map<string,variant>")), F.array())))
+    typed = F.transform(fields, lambda f: F.struct(
+        f["key"].alias("field_name"), _json_type(f["value"]).alias("json_type"), F.lit(1).cast("long").alias("n")))
+    rows = parsed.select("feed", F.explode(F.coalesce(typed, "counted")).alias("f"))
+    return rows.groupBy("feed", "f.field_name", "f.json_type").agg(F.sum("f.n").alias("n_elements"))
 
 
 def system_load_summary(status_raw: DataFrame) -> DataFrame:

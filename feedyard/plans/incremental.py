@@ -18,12 +18,7 @@ from feedyard.functions.columns import moment
 from feedyard.plans import marts, staging
 from feedyard.plans.refresh import last_successful_baseline
 from feedyard.sources.landing import BUILD_RUNS_SCHEMA, WEATHER
-from feedyard.sources.tables import VersionedTable, path_exists
-
-MART_SCHEMA = (
-    "weather_date date, observation_count bigint, avg_temp_c double, min_temp_c double, max_temp_c double, "
-    "avg_humidity_pct bigint, avg_wind_speed_ms double, avg_pressure_hpa bigint, last_loaded_at timestamp_ntz"
-)
+from feedyard.sources.tables import path_exists, read_published, replace
 
 
 def weather_watermark(spark: SparkSession, build_runs: DataFrame, log_path: str):
@@ -43,24 +38,25 @@ def _same_day(left: DataFrame, days: DataFrame, how: str) -> DataFrame:
 
 def refresh_weather_daily(spark: SparkSession, weather_raw: DataFrame, build_runs: DataFrame,
                           work_dir: str) -> DataFrame:
-    table = VersionedTable(spark, work_dir, "mart_weather_daily")
+    name = "mart_weather_daily"
+    stored = read_published(spark, work_dir, name)
     log_path = f"{work_dir}/build_log"
     watermark = weather_watermark(spark, build_runs, log_path)
     loaded = F.col("loaded_at")
     # Rows without a load time can't be told from those of earlier runs, so their days are always redone.
-    if table.current_path() is None:
+    if stored is None:
         seen = loaded.isNull() if watermark is None else (loaded.isNull() | (loaded <= moment(watermark)))
-        table.replace(marts.mart_weather_daily(staging.stg_weather(weather_raw.where(seen))))
+        stored = replace(marts.mart_weather_daily(staging.stg_weather(weather_raw.where(seen))), work_dir, name)
     fresh = F.lit(True) if watermark is None else (loaded.isNull() | (loaded > moment(watermark)))
     new_rows = staging.stg_weather(weather_raw.where(fresh))
     days = new_rows.select(F.to_date("observed_at").alias("_day")).distinct()
     if days.isEmpty():
-        return table.read(MART_SCHEMA)
+        return stored
     all_rows = staging.stg_weather(weather_raw).withColumn("weather_date", F.to_date("observed_at"))
     touched_rows = _same_day(all_rows, days, "left_semi").drop("weather_date")
     recomputed = marts.mart_weather_daily(touched_rows)
-    kept = _same_day(table.read(MART_SCHEMA), days, "left_anti")
-    merged = table.replace(kept.unionByName(recomputed).orderBy(F.asc_nulls_last("weather_date")))
+    kept = _same_day(stored, days, "left_anti")
+    merged = replace(kept.unionByName(recomputed).orderBy(F.asc_nulls_last("weather_date")), work_dir, name)
     newest = weather_raw.agg(F.max("loaded_at")).first()[0]
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     record = spark.createDataFrame([(0, WEATHER, now, now, newest, "success")], BUILD_RUNS_SCHEMA)

@@ -12,6 +12,10 @@ MART_WEATHER_DAILY_COLUMNS = (
     "weather_date", "observation_count", "avg_temp_c", "min_temp_c", "max_temp_c",
     "avg_humidity_pct", "avg_wind_speed_ms", "avg_pressure_hpa", "last_loaded_at",
 )
+MART_WEATHER_DAILY_SCHEMA = (
+    "weather_date date, observation_count bigint, avg_temp_c double, min_temp_c double, max_temp_c double, "
+    "avg_humidity_pct bigint, avg_wind_speed_ms double, avg_pressure_hpa bigint, last_loaded_at timestamp_ntz"
+)
 LATEST_STATUS_COLUMNS = (
     "system_url", "station_id", "loaded_at", "feed_last_updated_at", "num_bikes_available",
     "num_ebikes_available", "num_docks_available", "is_renting", "is_returning", "last_reported_at",

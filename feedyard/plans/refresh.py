@@ -15,7 +15,7 @@ from feedyard.functions.columns import system_url
 from feedyard.operators.quality import Check, run_checks
 from feedyard.plans import marts, staging
 from feedyard.sources.landing import FEEDS, Catalog
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import publish, replace, save_version
 
 STG_WEATHER = "stg_weather"
 STG_STATUS = "stg_station_status"
@@ -161,9 +161,8 @@ def refresh_marts(spark: SparkSession, catalog: Catalog, target_dir: str) -> Dat
         MART_WEATHER: marts.mart_weather_daily(weather),
         MART_AVAILABILITY: marts.mart_station_availability(information, status),
     }
-    tables = {name: VersionedTable(spark, target_dir, name) for name in MART_INPUTS}
-    written = {name: tables[name].write_version(built[name]) for name in MART_INPUTS}
-    stored = {name: spark.read.schema(built[name].schema).parquet(path) for name, path in written.items()}
+    written = {name: save_version(built[name], target_dir, name) for name in MART_INPUTS}
+    stored = {name: spark.table(version) for name, version in written.items()}
 
     observed = [
         (STG_WEATHER, column, "not_null", int(value)) for column, value in weather_obs.get.items()
@@ -177,10 +176,7 @@ def refresh_marts(spark: SparkSession, catalog: Catalog, target_dir: str) -> Dat
     )
     report = observed_df.withColumn("passed", F.col("failures") == 0).unionByName(measured)
     order = {(c.model, c.column, c.check): i for i, c in enumerate(declared_checks())}
-    report_table = VersionedTable(spark, target_dir, "check_report")
-    report_path = report_table.write_version(report.coalesce(1))
-    report_table.publish(report_path)
-    rows = sorted(spark.read.parquet(report_path).collect(),
+    rows = sorted(replace(report.coalesce(1), target_dir, "check_report").collect(),
                   key=lambda r: order[(r["model"], r["column_name"], r["check_name"])])
     failures: dict[str, int] = {}
     for row in rows:
@@ -190,6 +186,6 @@ def refresh_marts(spark: SparkSession, catalog: Catalog, target_dir: str) -> Dat
     for name, inputs in MART_INPUTS.items():
         failed = sum(failures.get(m, 0) for m in inputs)
         if failed == 0:
-            tables[name].publish(written[name])
+            publish(spark, target_dir, name, written[name])
         summary.append((name, stored[name].count(), failed, failed == 0))
     return spark.createDataFrame(summary, "model string, row_count bigint, failed_checks bigint, published boolean")

@@ -19,6 +19,10 @@ RESPONSES_SCHEMA = (
     "response_id bigint, feed string, feed_url string, logical_date string, "
     "received_at timestamp_ntz, status_code int, body string"
 )
+REQUESTS_SCHEMA = "request_id bigint, feed string, feed_url string, logical_date timestamp_ntz"
+RECORDINGS_SCHEMA = (
+    "request_id bigint, attempt int, received_at timestamp_ntz, status_code int, body string"
+)
 BUILD_RUNS_SCHEMA = (
     "run_id bigint, feed string, started_at timestamp_ntz, finished_at timestamp_ntz, "
     "newest_loaded_at timestamp_ntz, outcome string"
@@ -42,11 +46,13 @@ class Catalog:
     """Locates the tables of one deployment under a base directory.
 
     A table ``name`` lives at ``{base_dir}/{name}{suffix}``; it may be a single
-    Parquet file or a directory of Parquet files.
+    Parquet file or a directory of Parquet files. Landing rows that a run adds while
+    the given tables stay as they are lie at ``{landed}/{name}`` and are read with them.
     """
 
     base_dir: str
     suffix: str = ".parquet"
+    landed: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.base_dir.rstrip('/')}/{name}{self.suffix}"
@@ -58,7 +64,10 @@ class Catalog:
         return spark.read.schema(schema).parquet(self.path(name)).select(*columns)
 
     def landing(self, spark: SparkSession, feed: str) -> DataFrame:
-        return self.read(spark, FEED_TABLES[feed], LANDING_SCHEMA)
+        rows = self.read(spark, FEED_TABLES[feed], LANDING_SCHEMA)
+        if self.landed:
+            rows = rows.unionByName(Catalog(self.landed, suffix="").read(spark, FEED_TABLES[feed], LANDING_SCHEMA))
+        return rows
 
     def weather(self, spark: SparkSession) -> DataFrame:
         return self.landing(spark, WEATHER)
@@ -72,6 +81,12 @@ class Catalog:
     def responses(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "feed_responses", RESPONSES_SCHEMA)
 
+    def requests(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, "feed_requests", REQUESTS_SCHEMA)
+
+    def recordings(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, "recorded_responses", RECORDINGS_SCHEMA)
+
     def build_runs(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "build_runs", BUILD_RUNS_SCHEMA)
 

@@ -9,8 +9,8 @@ The check runs on the JVM. ``try_parse_json`` rejects malformed text and
 repeated keys but ignores text after the first value, so the body is parsed
 inside ``[...]`` (a second element or a stray ``}`` then fails) and inside
 ``{"k": ...}`` (a stray ``]`` then fails); together they accept exactly one value,
-and a leading ``{`` makes it an object. That parser refuses values beyond a size
-limit, so large bodies it rejects are checked again in Python, which has none.
+and a leading ``{`` makes it an object. That parser also refuses long values, keys and
+numbers and deep nesting, so every object it rejects is read again without such limits.
 
 Responses are delivered at least once; copies share a ``response_id``. Landing
 appends only ids that the landing table does not hold yet, so reruns and
@@ -19,13 +19,10 @@ redeliveries never add a row twice.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from feedyard.functions.json_text import is_object_of_any_size
 from feedyard.sources.tables import append_new
 
 LANDED_SCHEMA = (
@@ -36,32 +33,6 @@ QUARANTINE_SCHEMA = (
 )
 
 
-LARGE_BODY = 1 << 20
-
-
-def _unrepeated(pairs: list[tuple[str, object]]) -> bool:
-    if len({key for key, _ in pairs}) < len(pairs):
-        raise ValueError("repeated key")
-    return True
-
-
-def _no_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-@F.pandas_udf(T.BooleanType())
-def _is_object_of_any_size(bodies: pd.Series) -> pd.Series:
-    def check(body: str | None) -> bool:
-        if body is None:
-            return False
-        try:
-            return json.loads(body, object_pairs_hook=_unrepeated, parse_constant=_no_constant) is True
-        except (ValueError, RecursionError):
-            return False
-
-    return bodies.map(check).astype(bool)
-
-
 def is_single_json_object(body: Column) -> Column:
     """True when ``body`` is exactly one JSON object without repeated keys."""
     as_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
@@ -70,8 +41,7 @@ def is_single_json_object(body: Column) -> Column:
     starts_object = body.rlike(r"^\s*\{")
     accepted = F.when(starts_object & one_value, as_member.isNotNull()).otherwise(F.lit(False))
     # Only bodies in doubt reach Python; all others go there as NULL.
-    doubtful = F.when(~accepted & starts_object & (F.octet_length(body) > LARGE_BODY), body)
-    return accepted | _is_object_of_any_size(doubtful)
+    return accepted | is_object_of_any_size(F.when(~accepted & starts_object, body))
 
 
 def rejection_reason(status_code: Column, body: Column) -> Column:
@@ -115,6 +85,12 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def land_classified(classified: DataFrame, landing_path: str, quarantine_path: str) -> None:
+    """Append accepted responses to a landing table and rejected ones to the quarantine, each id once."""
+    append_new(accepted_rows(classified), landing_path, "response_id", LANDED_SCHEMA)
+    append_new(rejected_rows(classified), quarantine_path, "response_id", QUARANTINE_SCHEMA)
+
+
 def ingest_feed(spark: SparkSession, responses: DataFrame, feed: str, landing_path: str,
                 quarantine_path: str) -> DataFrame:
     """Validate the responses of ``feed``, append accepted ones to the landing
@@ -124,8 +100,7 @@ def ingest_feed(spark: SparkSession, responses: DataFrame, feed: str, landing_pa
     """
     classified = classify(responses.where(F.col("feed") == feed)).persist()
     try:
-        append_new(accepted_rows(classified), landing_path, "response_id", LANDED_SCHEMA)
-        append_new(rejected_rows(classified), quarantine_path, "response_id", QUARANTINE_SCHEMA)
+        land_classified(classified, landing_path, quarantine_path)
     finally:
         classified.unpersist()
     return spark.read.schema(LANDED_SCHEMA).parquet(landing_path)

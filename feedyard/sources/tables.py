@@ -1,124 +1,74 @@
-"""Stored tables: versioned publishing, create-if-absent and idempotent appends.
-
-A *versioned table* keeps every build in its own directory and a pointer that
-names the current one. A build is written completely (Spark's commit protocol
-renames task output only when the job succeeds), optionally checked, and only
-then published by a new pointer file. A pointer is written under a temporary
-name and renamed when complete, and no other publisher uses its final name (a
-number and a random suffix), so a reader sees either the old or the new version
-and never a partly written one. A failed build or check leaves
-the previous version readable and unchanged.
+"""Stored tables: published versions behind views, create-if-absent and idempotent appends.
+
+A published table is a view over one complete version. Every build is saved as a
+table of its own (``saveAsTable``) and may be checked before the view is replaced, which
+is a single change in the session's catalog: readers see the old version or the new one,
+and a failed build or check changes nothing. The version before stays readable as
+``{name}_previous``. Versions, their view and their files lie in one database per folder.
+
+With a catalog that outlives the session (a metastore), published tables do too.
+Versions no view shows any longer are left for ``DROP TABLE``.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Put a file into ``folder`` that appears there complete or not at all."""
-    fs, partial = _fs(spark, f"{folder}/.{name}.partial")
-    out = fs.create(partial, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(partial, _fs(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"{partial} could not be renamed")
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _fs(spark, path)
-    stream = fs.open(hpath)
-    jvm = spark.sparkContext._jvm
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
-
-
-class VersionedTable:
-    """A table published as immutable versions behind an append-only pointer log."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str):
-        self.spark = spark
-        self.root = f"{root.rstrip('/')}/{name}"
-        self.name = name
-
-    @property
-    def _pointers(self) -> str:
-        return f"{self.root}/_pointer"
-
-    def new_version_path(self) -> str:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return f"{self.root}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-
-    def write_version(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        """Write ``df`` completely into a new, unpublished version directory."""
-        path = self.new_version_path()
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def publish(self, version_path: str) -> None:
-        """Make ``version_path`` the current version (atomic pointer creation)."""
-        names = self._pointer_names()
-        seq = int(names[-1].split("-")[0]) + 1 if names else 1
-        _write_text(self.spark, self._pointers, f"{seq:012d}-{uuid.uuid4().hex[:8]}", version_path)
-
-    def _pointer_names(self) -> list[str]:
-        return [n for n in _list_names(self.spark, self._pointers) if n[:12].isdigit()]
-
-    def current_path(self) -> str | None:
-        """The newest version's folder; empty pointers, left by a writer that died, are passed over."""
-        for name in reversed(self._pointer_names()):
-            if path := _read_text(self.spark, f"{self._pointers}/{name}").strip():
-                return path
+def database(spark: SparkSession, folder: str) -> str:
+    """The database whose tables lie in ``folder``, created if absent."""
+    folder = folder.rstrip("/")
+    readable = re.sub(r"\W+", "_", folder.rpartition("/")[2]).lower()
+    name = f"{readable}_{hashlib.sha256(folder.encode()).hexdigest()[:8]}"
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return f"`{name}`"
+
+
+def save_version(df: DataFrame, folder: str, name: str) -> str:
+    """Save ``df`` as a new version of ``name`` that no view shows yet; returns the version's table."""
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    table = f"{database(df.sparkSession, folder)}.`{name}_{stamp}_{uuid.uuid4().hex[:8]}`"
+    df.write.format("parquet").saveAsTable(table)
+    return table
+
+
+def published_version(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The version's table that ``name`` shows now; None before the first."""
+    view = f"{database(spark, folder)}.`{name}`"
+    if not spark.catalog.tableExists(view):
         return None
+    return spark.sql(f"SHOW TBLPROPERTIES {view} ('version')").first()["value"]
+
+
+def publish(spark: SparkSession, folder: str, name: str, version: str) -> None:
+    """Show ``version`` as ``name``, and the one shown before as ``{name}_previous``."""
+    home, before = database(spark, folder), published_version(spark, folder, name)
+    for view, table in ((f"{name}_previous", before), (name, version)):
+        if table:
+            spark.sql(f"CREATE OR REPLACE VIEW {home}.`{view}` TBLPROPERTIES ('version' = '{table}') AS SELECT * FROM {table}")
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    version = published_version(spark, folder, name)
+    return None if version is None else spark.table(version)
+
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        path = self.current_path()
-        if path is None:
-            return None
-        reader = self.spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Write and publish ``df`` as the new current version; returns what was stored."""
-        path = self.write_version(df)
-        self.publish(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+def replace(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Save and publish ``df`` as ``name``; returns what was stored."""
+    version = save_version(df, folder, name)
+    publish(df.sparkSession, folder, name, version)
+    return df.sparkSession.table(version)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -11,22 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.columns import floor_time, to_day
-from feedyard.operators.relational import latest_by
 from feedyard.plans import marts, staging
 from feedyard.plans.marts import LATEST_STATUS_COLUMNS
 from feedyard.plans.weather import load_bikes
 from feedyard.sources.landing import FEEDS, FEED_TABLES, STATION_INFORMATION, STATION_STATUS, WEATHER, Catalog
 from feedyard.sources.responses import LANDED_SCHEMA, QUARANTINE_SCHEMA, accepted_rows, classify, rejected_rows
-from feedyard.sources.tables import VersionedTable, path_exists
-from feedyard.streaming import changelog
+from feedyard.sources.tables import replace
+from feedyard.streaming.sinks import read_partitions, read_state, write_partitions
 from feedyard.streaming.sources import landing_stream, responses_stream
 
-WEATHER_PARTIALS_SCHEMA = (
-    "weather_date date, observation_count bigint, temp_sum decimal(34,9), temp_n bigint, min_temp_c double, "
-    "max_temp_c double, humidity_sum decimal(34,9), humidity_n bigint, wind_sum decimal(34,9), wind_n bigint, "
-    "pressure_sum decimal(34,9), pressure_n bigint, last_loaded_at timestamp_ntz, null_loaded_n bigint"
-)
+WINDOW_COLUMNS = ("system_url", "window_start", "n_loads", "n_elements", "total_bikes")
 WINDOWS_SCHEMA = "system_url string, window_start timestamp_ntz, n_loads bigint, n_elements bigint, total_bikes bigint"
+LATEST_SCHEMA = (
+    "system_url string, station_id string, loaded_at timestamp_ntz, feed_last_updated_at timestamp_ntz, "
+    "num_bikes_available bigint, num_ebikes_available bigint, num_docks_available bigint, is_renting boolean, "
+    "is_returning boolean, last_reported_at timestamp_ntz"
+)
+NEWEST_INFO_SCHEMA = "feed_url string, loaded_at timestamp_ntz, raw_json string, logical_date timestamp_ntz"
 
 
 def _run(query_writer, checkpoint: str, once: bool = True):
@@ -38,6 +39,11 @@ def _run(query_writer, checkpoint: str, once: bool = True):
     return handle
 
 
+def _keep_state(groups: DataFrame, checkpoint: str) -> None:
+    """Run a streaming aggregation whose result is read from its state."""
+    _run(groups.writeStream.outputMode("update").format("noop"), checkpoint)
+
+
 # ---- daily weather summary ----------------------------------------------------------------
 
 
@@ -45,129 +51,84 @@ def streaming_weather_daily(spark: SparkSession, catalog: Catalog, work_dir: str
     """Keep the daily weather summary current while weather loads stream in.
 
     The state holds exact per-day sums, so a late observation simply updates its
-    own day. After each micro-batch the summary, one row per day, is published anew.
+    own day. The stored summary is partitioned by day, and each micro-batch
+    replaces the days that it changed.
     """
     stream = staging.stg_weather(landing_stream(spark, catalog, WEATHER, **read))
-    partials = marts.weather_daily_partials(stream)
-    table = VersionedTable(spark, work_dir, "weather_daily")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, batch_id, f"{work_dir}/weather_daily_log")
-        table.replace(_summarised_log(spark, work_dir))
+        write_partitions(marts.finish_weather_daily(batch), f"{work_dir}/weather_daily", "weather_date")
 
+    partials = marts.weather_daily_partials(stream)
     _run(partials.writeStream.outputMode("update").foreachBatch(on_batch), f"{work_dir}/checkpoints/weather_daily")
     return read_weather_daily(spark, work_dir)
 
 
 def read_weather_daily(spark: SparkSession, work_dir: str) -> DataFrame:
     """The stored daily summary as of the last micro-batch; empty before the first."""
-    stored = VersionedTable(spark, work_dir, "weather_daily").read()
-    return stored if stored is not None else _summarised_log(spark, work_dir)
-
-
-def _summarised_log(spark: SparkSession, work_dir: str) -> DataFrame:
-    state = changelog.current(spark, f"{work_dir}/weather_daily_log", ["weather_date"], WEATHER_PARTIALS_SCHEMA)
-    return marts.finish_weather_daily(state)
+    stored = read_partitions(spark, f"{work_dir}/weather_daily", marts.MART_WEATHER_DAILY_SCHEMA)
+    return stored.select(*marts.MART_WEATHER_DAILY_COLUMNS).orderBy(F.asc_nulls_last("weather_date"))
 
 
 # ---- fifteen-minute system windows ------------------------------------------------------------
 
 
 def streaming_system_windows(spark: SparkSession, catalog: Catalog, work_dir: str, **read) -> DataFrame:
-    """Fifteen-minute tumbling windows of ``loaded_at`` per bike system."""
+    """Fifteen-minute tumbling windows of ``loaded_at`` per bike system, read from the stream's state."""
     rows = load_bikes(landing_stream(spark, catalog, STATION_STATUS, **read))
     windows = rows.groupBy("system_url", floor_time("loaded_at", 900).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_loads"),
-        F.sum("n_elements").cast("bigint").alias("n_elements"),
-        F.sum("load_bikes").cast("bigint").alias("total_bikes"),
-    )
-    log = f"{work_dir}/system_windows_log"
-    writer = windows.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: changelog.write_batch(batch, batch_id, log)
-    )
-    _run(writer, f"{work_dir}/checkpoints/system_windows")
-    return changelog.current(spark, log, ["system_url", "window_start"], WINDOWS_SCHEMA)
+        F.count(F.lit(1)).alias("n_loads"), F.sum("n_elements"), F.sum("load_bikes"))
+    checkpoint = f"{work_dir}/checkpoints/system_windows"
+    _keep_state(windows, checkpoint)
+    state = read_state(spark, checkpoint, "n_loads", "n_elements", "total_bikes")
+    return spark.createDataFrame([], WINDOWS_SCHEMA) if state is None else state.toDF(*WINDOW_COLUMNS)
 
 
 # ---- current station availability --------------------------------------------------------------
 
 
-LATEST_SCHEMA = (
-    "system_url string, station_id string, loaded_at timestamp_ntz, feed_last_updated_at timestamp_ntz, "
-    "num_bikes_available bigint, num_ebikes_available bigint, num_docks_available bigint, is_renting boolean, "
-    "is_returning boolean, last_reported_at timestamp_ntz"
-)
-NEWEST_INFO_SCHEMA = "feed_url string, loaded_at timestamp_ntz, raw_json string, logical_date timestamp_ntz"
-
-
 def _newest_info_state(info: DataFrame) -> DataFrame:
     """Newest information load per feed; ties broken exactly as the batch staging model."""
     best = F.max(F.struct("loaded_at", F.col("raw_json").isNotNull().alias("_has"), "raw_json", "logical_date"))
-    return info.groupBy("feed_url").agg(best.alias("_b")).select(
-        "feed_url", F.col("_b.loaded_at").alias("loaded_at"), F.col("_b.raw_json").alias("raw_json"),
-        F.col("_b.logical_date").alias("logical_date"),
-    )
-
-
-def merge_state(spark: SparkSession, table: VersionedTable, updates: DataFrame, keys: list[str],
-                schema: str) -> DataFrame:
-    """Replace the rows of ``keys`` present in ``updates`` and publish the result.
-
-    The state holds one row per key, so a merge costs the size of the state,
-    not of the history. ``updates`` carry full new values, so merging the same
-    batch twice gives the same state. They are read once: a second read would run
-    the micro-batch's stateful step again.
-    """
-    current = table.read(schema)
-    if current is None:
-        current = spark.createDataFrame([], schema)
-    changed = updates.select(*current.columns).withColumn("_changed", F.lit(True))
-    rows = current.withColumn("_changed", F.lit(False)).unionByName(changed)
-    return table.replace(latest_by(rows, keys, [F.col("_changed")], current.columns).select(*current.columns))
+    return info.groupBy("feed_url").agg(best.alias("_b"))
 
 
-def publish_availability(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Rebuild the availability table from both states and publish it as one version."""
-    latest = VersionedTable(spark, work_dir, "latest_status").read(LATEST_SCHEMA)
-    newest = VersionedTable(spark, work_dir, "newest_information").read(NEWEST_INFO_SCHEMA)
-    latest = latest if latest is not None else spark.createDataFrame([], LATEST_SCHEMA)
-    newest = newest if newest is not None else spark.createDataFrame([], NEWEST_INFO_SCHEMA)
-    info = staging.information_station_rows(newest).select(*staging.STG_INFORMATION_COLUMNS)
-    mart = marts.availability(info, latest).select(*marts.MART_AVAILABILITY_COLUMNS)
-    return VersionedTable(spark, work_dir, "station_availability").replace(mart)
+def _best_rows(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The chosen row of every group of an aggregation that keeps one row per group."""
+    state, columns = read_state(spark, checkpoint, "_best"), spark.createDataFrame([], schema).columns
+    if state is None:
+        return spark.createDataFrame([], schema)
+    return state.select(*(c if c in state.columns else F.col(f"_best.{c}").alias(c) for c in columns))
 
 
 def streaming_station_availability(spark: SparkSession, catalog: Catalog, work_dir: str, **read) -> DataFrame:
     """Keep current availability up to date while status and information loads stream in.
 
-    Two stateful streams keep one row per station (its latest report) and one row
-    per system (its newest station list) in the state store; every micro-batch
-    merges its changed rows into a stored state table, then the small
-    availability table is rebuilt from both states and published as a whole.
+    Two streams keep one row per station (its latest report) and one per system
+    (its newest station list) in their state stores, and write nothing else: a
+    micro-batch costs the groups that it changes.
     """
     status = staging.stg_station_status(landing_stream(spark, catalog, STATION_STATUS, **read))
-    latest = marts.latest_station_status(status).select(*LATEST_STATUS_COLUMNS)
-    latest_table = VersionedTable(spark, work_dir, "latest_status")
-
-    def on_status(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, latest_table, batch, ["system_url", "station_id"], LATEST_SCHEMA)
-        publish_availability(spark, work_dir)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(on_status), f"{work_dir}/checkpoints/status")
-
-    info = _newest_info_state(landing_stream(spark, catalog, STATION_INFORMATION, **read))
-    info_table = VersionedTable(spark, work_dir, "newest_information")
+    _keep_state(marts.latest_station_status(status), f"{work_dir}/checkpoints/status")
+    info = landing_stream(spark, catalog, STATION_INFORMATION, **read)
+    _keep_state(_newest_info_state(info), f"{work_dir}/checkpoints/information")
+    return publish_availability(spark, work_dir)
 
-    def on_info(batch: DataFrame, batch_id: int) -> None:
-        merge_state(spark, info_table, batch, ["feed_url"], NEWEST_INFO_SCHEMA)
-        publish_availability(spark, work_dir)
 
-    _run(info.writeStream.outputMode("update").foreachBatch(on_info), f"{work_dir}/checkpoints/information")
-    return publish_availability(spark, work_dir)
+def publish_availability(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Publish availability as of the last completed micro-batch of both streams."""
+    latest = _best_rows(spark, f"{work_dir}/checkpoints/status", LATEST_SCHEMA)
+    newest = _best_rows(spark, f"{work_dir}/checkpoints/information", NEWEST_INFO_SCHEMA)
+    info = staging.information_station_rows(newest).select(*staging.STG_INFORMATION_COLUMNS)
+    mart = marts.availability(info, latest.select(*LATEST_STATUS_COLUMNS))
+    return replace(mart.select(*marts.MART_AVAILABILITY_COLUMNS), work_dir, "station_availability")
 
 
 # ---- response ingestion ----------------------------------------------------------------------------
 
+# Partitions of the landing and quarantine tables that the stream writes.
+ARRIVAL = ("received_on", "batch_id")
+
 
 def landing_path(work_dir: str, feed: str) -> str:
     return f"{work_dir}/landing/{FEED_TABLES[feed]}"
@@ -176,41 +137,40 @@ def landing_path(work_dir: str, feed: str) -> str:
 def stream_ingest_responses(spark: SparkSession, catalog: Catalog, work_dir: str, **read) -> DataFrame:
     """Land every accepted response exactly once in its feed's landing table.
 
-    Redelivered responses are dropped by a de-duplication on ``response_id`` kept
-    in the stream's state store, so a batch costs the same however large the
-    landing tables grow. Each micro-batch overwrites only its own ``batch_id``
-    partition of the landing and quarantine tables: a batch replayed after a
-    failure (same id, same input, same state) replaces its output instead of
-    adding to it, and the checkpoint records which input files were consumed.
+    The stream keeps no list of ids. Copies of a response share its arrival time, so
+    one delivered again, however late, is found among the ids stored for that day:
+    the lookup reads one column of the days that the micro-batch holds. Each
+    micro-batch overwrites only its own partitions and doesn't count them as
+    stored, so a replay after a failure gives the same result.
     """
+    targets = {feed: (landing_path(work_dir, feed), LANDED_SCHEMA) for feed in FEEDS}
     quarantine = f"{work_dir}/quarantine"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("received_on", F.to_date("received_at"))
+        days = [row[0] for row in batch.select("received_on").distinct().collect()]
+        for path, schema in [*targets.values(), (quarantine, QUARANTINE_SCHEMA)]:
+            stored = read_partitions(spark, path, f"{schema}, received_on date, batch_id bigint")
+            stored = stored.where(F.col("received_on").isin(days) & (F.col("batch_id") != batch_id))
+            batch = batch.join(stored.select("response_id"), "response_id", "left_anti")
         classified = classify(batch).persist()
+        arrival = [F.to_date("received_at").alias("received_on"), F.lit(batch_id).cast("bigint").alias("batch_id")]
         try:
-            for feed in FEEDS:
-                rows = accepted_rows(classified.where(F.col("feed") == feed))
-                changelog.write_batch(rows, batch_id, landing_path(work_dir, feed))
-            changelog.write_batch(rejected_rows(classified), batch_id, quarantine)
+            for feed, (path, _) in targets.items():
+                rows = accepted_rows(classified.where(F.col("feed") == feed)).withColumn("received_at", F.col("loaded_at"))
+                write_partitions(rows.select("*", *arrival).drop("received_at"), path, *ARRIVAL)
+            write_partitions(rejected_rows(classified).select("*", *arrival), quarantine, *ARRIVAL)
         finally:
             classified.unpersist()
 
-    stream = responses_stream(spark, catalog, **read).dropDuplicates(["response_id"])
-    _run(stream.writeStream.foreachBatch(on_batch), f"{work_dir}/checkpoints/responses")
+    _run(responses_stream(spark, catalog, **read).writeStream.foreachBatch(on_batch), f"{work_dir}/checkpoints/responses")
     return read_ingested(spark, work_dir)
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    columns = [part.split()[0] for part in schema.split(",")]
-    return spark.read.schema(f"{schema}, {changelog.BATCH_COLUMN} bigint").parquet(path).select(*columns)
-
-
 def read_ingested(spark: SparkSession, work_dir: str) -> DataFrame:
     out = None
     for feed in FEEDS:
-        part = _read_batches(spark, landing_path(work_dir, feed), LANDED_SCHEMA).select(
+        part = read_partitions(spark, landing_path(work_dir, feed), LANDED_SCHEMA).select(
             "response_id", F.lit(feed).alias("feed"), "logical_date", "loaded_at", "feed_url", "raw_json"
         )
         out = part if out is None else out.unionByName(part)
@@ -218,7 +178,8 @@ def read_ingested(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA)
+    columns = [part.split()[0] for part in QUARANTINE_SCHEMA.split(", ")]
+    return read_partitions(spark, f"{work_dir}/quarantine", QUARANTINE_SCHEMA).select(*columns)
 
 
 # ---- incremental flattened status history -----------------------------------------------------------

@@ -88,22 +88,6 @@ def test_stream_ingest_survives_restarts_and_redelivery(spark, tmp_path):
     assert out.where("feed = 'station_status'").count() == 2
 
 
-def test_fetch_hands_bodies_to_ingestion(spark, tmp_path):
-    from feedyard.sources.fetch import fetch_responses
-
-    # Made-up endpoints served by a stub transport instead of the network.
-    served = {"https://bikes.test/a/station_status.json": (200, '{"last_updated":5,"data":{"stations":[]}}'),
-              "https://bikes.test/b/station_status.json": (500, "oops")}
-    requests = spark.createDataFrame(
-        [(1, "station_status", url, "2026-03-16 04:15:00+00:00") for url in sorted(served)][:1]
-        + [(2, "station_status", "https://bikes.test/b/station_status.json", "2026-03-16 04:15:00+00:00")],
-        "request_id bigint, feed string, feed_url string, logical_date string",
-    )
-    fetched = fetch_responses(requests, transport=lambda url: served[url])
-    got = {r.response_id: r.reason for r in classify(fetched).collect()}
-    assert got == {1: None, 2: "http_error"}
-
-
 def test_landing_tables_views_and_raw_append(spark, tmp_path):
     from feedyard.sources.landing import LANDING_SCHEMA, FEED_TABLES, append_raw, register_views
     from feedyard.sources.tables import create_landing_tables

@@ -8,7 +8,7 @@ import pytest
 
 from feedyard import jobs
 from feedyard.session import STATE_DIR, job_dir
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import database, published_version
 
 PUBLISHED = {
     "mart_weather_daily": ("mart_weather_daily", "mart_weather_daily"),
@@ -20,7 +20,7 @@ CONTINUED = (
     "refresh_marts", "ingest_weather_responses", "ingest_station_status_responses",
     "ingest_station_information_responses", "stream_ingest_responses", "streaming_weather_daily",
     "streaming_system_windows", "streaming_station_availability", "incremental_status_staging",
-    "incremental_weather_daily",
+    "incremental_weather_daily", "feeds_to_marts",
 )
 
 
@@ -39,15 +39,16 @@ def test_second_call_continues_from_the_first(spark, test_data, state, name):
     first = Counter(map(str, run(spark, base).collect()))
     before = None
     if name in PUBLISHED:
-        folder, table = PUBLISHED[name]
-        stored = VersionedTable(spark, job_dir(spark, folder, base), table)
-        before = stored.current_path()
+        job, table = PUBLISHED[name]
+        folder = job_dir(spark, job, base)
+        before = published_version(spark, folder, table)
     assert first or name == "ingest_station_information_responses"
     assert Counter(map(str, run(spark, base).collect())) == first
     assert len(list(state.iterdir())) == 1
     if before:
-        assert stored.current_path() != before
-        assert spark.read.parquet(before).count() == stored.read().count()
+        assert published_version(spark, folder, table) != before
+        home = database(spark, folder)
+        assert spark.table(f"{home}.{table}_previous").count() == spark.table(f"{home}.{table}").count() == spark.table(before).count()
 
 
 def test_inputs_and_jobs_keep_apart(spark, state):

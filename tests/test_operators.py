@@ -19,7 +19,7 @@ from feedyard.operators.geo import nearest
 from feedyard.operators.relational import asof_latest
 from feedyard.plans import refresh
 from feedyard.sources.landing import Catalog
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import published_version, read_published
 from golden import GOLDEN, write_tables
 
 
@@ -97,19 +97,18 @@ def test_failed_checks_keep_previous_mart(spark, tmp_path):
     target = str(tmp_path / "published")
     summary = {r.model: r for r in refresh.refresh_marts(spark, Catalog(good), target).collect()}
     assert all(r.published for r in summary.values())
-    weather = VersionedTable(spark, target, "mart_weather_daily")
-    first_weather = weather.current_path()
-    first_availability = VersionedTable(spark, target, "mart_station_availability").current_path()
+    first_weather = published_version(spark, target, "mart_weather_daily")
+    first_availability = published_version(spark, target, "mart_station_availability")
 
     bad_lines = GOLDEN + [("weather", "2026-05-02 02:00:05", '{"main":{"temp":1.0}}')]
     bad = write_tables(spark, tmp_path / "bad", bad_lines)
     summary = {r.model: r for r in refresh.refresh_marts(spark, Catalog(bad), target).collect()}
     assert not summary["mart_weather_daily"].published and summary["mart_weather_daily"].failed_checks == 2
     assert summary["mart_station_availability"].published
-    assert weather.current_path() == first_weather
-    assert VersionedTable(spark, target, "mart_station_availability").current_path() != first_availability
-    assert weather.read().count() == 2
-    report = VersionedTable(spark, target, "check_report").read()
+    assert published_version(spark, target, "mart_weather_daily") == first_weather
+    assert published_version(spark, target, "mart_station_availability") != first_availability
+    assert read_published(spark, target, "mart_weather_daily").count() == 2
+    report = read_published(spark, target, "check_report")
     assert report.where("not passed").count() == 2
 
 

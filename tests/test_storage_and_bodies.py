@@ -1,4 +1,4 @@
-"""Publishing of versioned tables, upkeep of the weather mart, and checks of very large response bodies."""
+"""Publishing of tables, upkeep of the weather mart, and checks of very large response bodies."""
 
 from __future__ import annotations
 
@@ -9,29 +9,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedyard.plans import marts, staging
+from feedyard.plans.feeds import station_field_types
 from feedyard.plans.incremental import refresh_weather_daily
 from feedyard.sources import responses
 from feedyard.sources.landing import BUILD_RUNS_SCHEMA
-from feedyard.sources.tables import VersionedTable
+from feedyard.sources.tables import database, read_published, replace, save_version
 
 WEATHER = "logical_date timestamp_ntz, loaded_at timestamp_ntz, feed_url string, raw_json string"
 
 
-def test_empty_pointer_leaves_the_previous_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "t")
-    table.replace(spark.range(3))
-    (tmp_path / "t" / "_pointer" / "000000000002").touch()
-    assert table.read().count() == 3
-    table.replace(spark.range(5))
-    assert table.read().count() == 5
+def test_a_new_version_replaces_the_old_one_which_stays_readable(spark, tmp_path):
+    folder = str(tmp_path / "my tables' folder")
+    home = database(spark, folder)
+    assert read_published(spark, folder, "t") is None
+    for size in (3, 5, 7):
+        unseen = save_version(spark.range(1), folder, "t")
+        assert replace(spark.range(size), folder, "t").count() == size == spark.table(f"{home}.t").count()
+        assert spark.table(unseen).count() == 1
+    assert spark.table(f"{home}.t_previous").count() == 5
 
 
-def test_publishers_of_the_same_number_do_not_fail(spark, tmp_path, monkeypatch):
-    first, second = (VersionedTable(spark, str(tmp_path), "t") for _ in range(2))
-    monkeypatch.setattr(second, "_pointer_names", lambda: [])
-    first.replace(spark.range(1))
-    second.publish(second.write_version(spark.range(2)))
-    assert first.read().count() in (1, 2)
+def test_a_failed_build_changes_nothing(spark, tmp_path):
+    folder = str(tmp_path)
+    replace(spark.range(3), folder, "t")
+    with pytest.raises(Exception, match="no such luck"):
+        replace(spark.range(5).select(F.raise_error(F.lit("no such luck")).cast("long").alias("id")), folder, "t")
+    assert read_published(spark, folder, "t").count() == 3
 
 
 def weather(hour: int, loaded: dt.datetime | None, temp: float) -> tuple:
@@ -61,12 +64,27 @@ def test_each_weather_payload_is_parsed_once(spark):
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
-def test_bodies_beyond_the_parser_limit(spark, monkeypatch):
-    bodies = ['{"a": [1, 2]}', ' {"a": {"b": 1}}\n', '{"a": 1, "a": 2}', '{"a": 1} {}', '{"a": NaN}', '{"a": ', "[1]", None]
-    want = [True, True, False, False, False, False, False, False]
+# Made-up bodies that Spark's parser refuses for their keys, numbers and nesting, and broken ones like them.
+GOOD = ['{"%s": 1}' % ("k" * 60000), '{"a": %s}' % ("9" * 1200), '{"a": %s1%s}' % ("[" * 1100, "]" * 1100), '{"a": [1, {"b": null}]}']
+BROKEN = ['{"%s": 1, "a": 1, "a": 2}' % ("k" * 60000), '{"a": %s.}' % ("9" * 1200), '{"a": %s1%s}' % ("[" * 1100, "]" * 1099),
+          '{"a": 1} {}', '{"a": NaN}', '{"a": ', "[1]", '{"\\u0061": 1, "a": 2}']
+
+
+@pytest.mark.parametrize("padding", [0, 1 << 21])
+def test_the_size_of_a_body_does_not_matter(spark, padding):
+    bodies = [" " * padding + body + "\n" for body in GOOD + BROKEN]
     table = spark.createDataFrame(list(enumerate(bodies)), "i int, body string")
-    # With no native verdict, every body that starts an object takes the way of the large ones.
-    monkeypatch.setattr(responses, "LARGE_BODY", 0)
-    monkeypatch.setattr(responses.F, "try_parse_json", lambda column: F.lit(None).cast("variant"))
     got = table.select("i", responses.is_single_json_object(F.col("body")).alias("ok")).orderBy("i").collect()
-    assert [bool(r.ok) for r in got] == want
+    assert [r.ok for r in got] == [True] * len(GOOD) + [False] * len(BROKEN)
+
+
+def test_field_types_of_payloads_beyond_the_parser_limits(spark):
+    element = '{"station_id": "a", "n": 1, "x": 1.0, "on": true, "o": {"y": 1}, "l": [1], "z": null}'
+    small = '{"data": {"stations": [%s, %s, 5]}, "stations": [{"no": 1}]}' % (element, element)
+    large = small[:-1] + ', "deep": %s%s}' % ("[" * 1100, "]" * 1100)
+    rows = spark.createDataFrame([("f", small), ("g", large), ("g", None), ("g", "{}")], "feed string, raw_json string")
+    got = {feed: set() for feed in "fg"}
+    for feed, *rest in station_field_types(rows).collect():
+        got[feed].add(tuple(rest))
+    assert got["f"] == got["g"] == {("station_id", "string", 2), ("n", "integer", 2), ("x", "decimal", 2), ("on", "boolean", 2),
+                                    ("o", "object", 2), ("l", "array", 2), ("z", "null", 2)}
