@@ -22,7 +22,7 @@ from feedyard.llm.sentencepiece_codec import encode_texts
 from feedyard.llm.sharding import assign_shards
 from feedyard.llm.token_counts import token_counts
 from feedyard.llm.toxicity import THRESHOLD, Model, fit, with_scores
-from feedyard.session import new_work_dir
+from feedyard.session import job_dir
 
 SHARDS = 8
 TOKEN_LIMIT = 4096
@@ -70,8 +70,11 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tokens of every document, and whether they exceed a context of ``TOKEN_LIMIT``."""
-    counts = token_counts(table(spark, base_dir, "documents"), tokenizer(), f"{new_work_dir(spark, 'token_counts')}/cache")
+    """Tokens of every document, and whether they exceed a context of ``TOKEN_LIMIT``.
+
+    With a state folder, counts are kept for the next call.
+    """
+    counts = token_counts(table(spark, base_dir, "documents"), tokenizer(), f"{job_dir(spark, 'token-counts', base_dir)}/cache")
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

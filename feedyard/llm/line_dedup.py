@@ -2,25 +2,24 @@
 
 A line is the set of its words. Two lines match when their Jaccard similarity
 reaches ``SIMILARITY``; of matching lines only the first in order of document id and
-line number stays. A set of fewer than ``LEAST_WORDS`` words says too little about its
-line, so such lines match only when they are the same, character by character. Lines
-without words, such as blank ones and rules, part the text and always stay.
+line number stays. Lines without words, such as blank ones and rules, part the text
+and always stay.
 
 Each line's words are ordered by rarity. Matching lines must share a word among the
 rarest few (the prefix), so lines only meet in the groups of their prefix words.
 Within a group, pairs are ruled out by length, by the word's positions, and by
 parity bitmaps, which bound how many words two sets don't share. What remains only
 joins lines into clusters; a task returns links enough to connect them, never all
-pairs. Then the whole lines of each cluster are compared exactly. Lines with equal
-sets are one node throughout, known by the hash of the set. Lines of few different
-words are known by the hash of their bytes and take no part in the search.
+pairs. Then the whole lines of each cluster are compared exactly. Lines with the same
+words, each as often, are one node throughout, known by a hash of these words.
 
 Rarity comes from word counts over all documents, summed in ``1 << COUNT_BITS``
 cells. Word order only steers the join; cells shared by several words don't change
 its result.
 
-Documents need unique integer ids below 2**39 and may hold up to 2**24 lines each.
-NULL and empty texts stay as they are. Documents that lose all their lines go.
+Ids are integers of up to 64 bits, in any order; rows of one id must have one text and
+are cut alike. NULL and empty texts stay as they are, as do documents with a NULL id.
+Documents that lose all their lines go. Further columns are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -35,12 +34,10 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.components import components, local_classes
 from feedyard.llm.storage import stored
-from feedyard.llm.words import Words, mix, run_keys, slices, text_bytes, text_column, words
+from feedyard.llm.words import Words, mix, slices, text_bytes, text_column, words
 
 SIMILARITY = 0.8
-LEAST_WORDS = 5
 COUNT_BITS = 16
-LINE_BITS = 24
 POSTINGS = 200_000  # about so many to a task's group
 TILE = 1024
 PACK = 128  # lines of small clusters to a comparison
@@ -88,44 +85,37 @@ def word_sets(of_word: np.ndarray, key: np.ndarray, rarity: np.ndarray) -> Sets:
     line, ordered = [], []
     for begin in range(0, int(of_word[-1]) + 1 if len(of_word) else 0, 1 << 14):
         part = slice(*np.searchsorted(of_word, (begin, begin + (1 << 14))))
-        packed = np.unique(((of_word[part] - begin).astype(np.uint64) << np.uint64(50)) | word[part])
+        packed = np.sort(((of_word[part] - begin).astype(np.uint64) << np.uint64(50)) | word[part])
+        packed = packed[np.append(True, packed[1:] != packed[:-1])[:len(packed)]]
         line.append((packed >> np.uint64(50)).astype(np.int64) + begin)
         ordered.append(packed & np.uint64((1 << 50) - 1))
     line = np.concatenate([np.empty(0, np.int64), *line])
-    which, first, size = np.unique(line, return_index=True, return_counts=True)
-    return Sets(which, first, size, np.concatenate([np.empty(0, np.uint64), *ordered]))
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
+    size = np.diff(np.append(first, len(line)))
+    return Sets(line[first], first, size, np.concatenate([np.empty(0, np.uint64), *ordered]))
 
 
-def set_hashes(sets: Sets) -> np.ndarray:
-    """A hash of each line's set of words."""
-    return np.add.reduceat(mix(sets.word & HASH), sets.first).view(np.int64) if len(sets.first) else np.empty(0, np.int64)
-
-
-def line_names(column: pa.Array, every: Lines, sets: Sets) -> np.ndarray:
-    """What equal lines share: the hash of the set of words, or that of all bytes if the set is small."""
-    name = set_hashes(sets)
-    few = np.flatnonzero(sets.size < LEAST_WORDS)
-    data = text_bytes(column)[0]
-    start, end = every.start[sets.line[few]], every.end[sets.line[few]]
-    end = end - (data[end - 1] == ord("\n"))
-    name[few] = mix(run_keys(data, start, end) + np.uint64(1)).view(np.int64)
-    return name
+def line_names(of_word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines with words, and for each a hash that lines with the same words, each as often, share."""
+    first = np.flatnonzero(np.append(True, of_word[1:] != of_word[:-1])[:len(of_word)])
+    return of_word[first], np.add.reduceat(mix(key), first).view(np.int64) if len(first) else np.empty(0, np.int64)
 
 
 def postings(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     """An entry for each prefix word of each different line of a slice."""
     found = words(column)
-    sets = word_sets(lines(column, found).of_word, found.key, rarity)
+    of_word = lines(column, found).of_word
+    sets = word_sets(of_word, found.key, rarity)
     if not len(sets.line):
         return np.empty(0, POSTING)
-    name, once = np.unique(set_hashes(sets), return_index=True)
+    name, once = np.unique(line_names(of_word, found.key)[1], return_index=True)
     spot = mix(sets.word & HASH)
     flags = np.uint64(1) << (spot & np.uint64(63))
     upper = (spot & np.uint64(64)) > 0
     even = np.bitwise_xor.reduceat(np.where(upper, 0, flags), sets.first)[once]
     odd = np.bitwise_xor.reduceat(np.where(upper, flags, 0), sets.first)[once]
     first, size = sets.first[once], sets.size[once]
-    prefix = np.where(size < LEAST_WORDS, 0, size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1)
+    prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(prefix)), prefix)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
     out = np.empty(len(owner), POSTING)
@@ -166,8 +156,8 @@ def candidate_links(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return line[label[moved]], line[moved]
 
 
-def repeated(ids: np.ndarray, column: pa.Array, rarity: np.ndarray) -> np.ndarray:
-    """Whether each line (with its id; one text per row) matches one with a smaller id."""
+def repeated(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
+    """Whether each line (one text per row) matches one before it."""
     found = words(column)
     sets = word_sets(found.row, found.key, rarity)
     n = len(column)
@@ -184,28 +174,26 @@ def repeated(ids: np.ndarray, column: pa.Array, rarity: np.ndarray) -> np.ndarra
         holds[row[part], element[part] - begin] = 1
         common += holds @ holds.T
     match = common >= SIMILARITY * (size[:, None] + size - common) - 1e-4
-    return (match & (ids[None, :] < ids[:, None])).any(axis=1)
+    return np.tril(match, -1).any(axis=1)
 
 
 def _survey(docs: DataFrame) -> DataFrame:
-    """Counts of words by cell (``cell``, ``n``), and the name and id of every line with words (``set``, ``line``)."""
+    """Counts of words by cell (``cell``, ``n``), and name, document and number of every line with words (``set``, ``id``, ``line``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, level = np.zeros(1 << COUNT_BITS, np.int64), np.zeros(1 << COUNT_BITS, np.uint8)
+        total = np.zeros(1 << COUNT_BITS, np.int64)
         none = lambda rows: pa.nulls(len(rows), pa.int64())
-        batch = lambda *columns: pa.RecordBatch.from_arrays([*columns], ["cell", "n", "set", "line"])
+        batch = lambda *columns: pa.RecordBatch.from_arrays([*columns], ["cell", "n", "set", "id", "line"])
         for part in slices(batches):
-            column = part.column("text")
-            found = words(column)
+            found = words(part.column("text"))
             total += np.bincount(found.key >> np.uint64(64 - COUNT_BITS), minlength=len(total))
-            every = lines(column, found)
-            sets = word_sets(every.of_word, found.key, level)
-            line = (part.column("id").to_numpy()[every.row[sets.line]] << LINE_BITS) | every.number[sets.line]
-            yield batch(none(line), none(line), pa.array(line_names(column, every, sets)), pa.array(line))
+            every = lines(part.column("text"), found)
+            line, name = line_names(every.of_word, found.key)
+            yield batch(none(line), none(line), pa.array(name), part.column("id").take(pa.array(every.row[line])), pa.array(every.number[line]))
         used = np.flatnonzero(total)
-        yield batch(pa.array(used), pa.array(total[used]), none(used), none(used))
+        yield batch(pa.array(used), pa.array(total[used]), none(used), none(used), none(used))
 
-    return docs.mapInArrow(read, "cell long, n long, set long, line long")
+    return docs.mapInArrow(read, "cell long, n long, set long, id long, line long")
 
 
 def _rarity(survey: DataFrame) -> tuple[np.ndarray, int]:
@@ -217,29 +205,26 @@ def _rarity(survey: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def marked(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` with ``_mark``: true for every id in ``ids`` (column ``id``) and few others.
+    """Rows of ``docs`` as the struct ``row`` with ``mark``: true for every id in ``ids`` (column ``id``) and few others.
 
     The ids are hashed to a bitmap of fixed size, which is all that is broadcast.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS))
-    cell, bit = F.floor(F.col("_slot") / 64), F.expr("shiftleft(1L, cast(_slot % 64 as int))")
-    bitmap = ids.select(slot(F.col("id")).alias("_slot")).groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
-    return (
-        docs.withColumn("_slot", slot(F.col(doc_id).cast("long"))).withColumn("_cell", cell)
-        .join(F.broadcast(bitmap), "_cell", "left")
-        .withColumn("_mark", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), "_mark")
-    )
+    cell, bit = F.floor(F.col("slot") / 64), F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bitmap = ids.select(slot(F.col("id")).alias("slot")).groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), slot(F.col(doc_id).cast("long")).alias("slot"))
+    return rows.withColumn("cell", cell).join(F.broadcast(bitmap), "cell", "left").select(
+        "row", F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False)).alias("mark"))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Documents (``id``) with the numbers (``lines``) of those lines that match an earlier one."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), "text")
+    docs = docs.select(F.col(doc_id).cast("long").alias("id"), "text").where("id is not null")
     survey = stored(_survey(docs), "survey")
     level, total = _rarity(survey)
-    every = survey.where("set is not null").select("set", "line")
-    firsts = stored(every.groupBy("set").agg(F.min("line").alias("first")), "firsts")
+    every = survey.where("set is not null").select("set", "id", "line")
+    firsts = stored(every.groupBy("set").agg(F.min(F.struct("id", "line")).alias("first")), "firsts")
     rarity = spark.sparkContext.broadcast(level)
     groups = total // (4 * POSTINGS) + 1
 
@@ -258,46 +243,43 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
 
     candidates = docs.select("text").mapInArrow(post, "group long, entries binary").groupBy("group").applyInArrow(link, "a long, b long")
     clusters = stored(
-        components(candidates).join(firsts, F.col("id") == F.col("set")).select(F.col("first").alias("id"), "component"), "clusters")
+        components(candidates).join(firsts, F.col("id") == F.col("set")).select("first.id", "first.line", "component"), "clusters")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             column = part.column("text")
             found = lines(column, words(column))
-            line = (part.column("id").to_numpy()[found.row] << LINE_BITS) | found.number
             data = text_bytes(column)[0]
-            texts = text_column(data, np.append(found.start, len(data)), pa.nulls(0, pa.string())) if len(line) else pa.array([], pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(line), texts], ["id", "text"])
+            texts = text_column(data, np.append(found.start, len(data)), pa.nulls(0, pa.string())) if len(found.row) else pa.array([], pa.string())
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(found.row)), pa.array(found.number), texts], ["id", "line", "text"])
 
-    owners = clusters.select(F.shiftright("id", LINE_BITS).alias("id"))
-    texts = marked(docs, owners, "id").where("_mark").select("id", "text").mapInArrow(cut, "id long, text string")
+    texts = marked(docs, clusters, "id").where("mark").select("row.id", "row.text").mapInArrow(cut, "id long, line long, text string")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / (TILE // 2)).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
+    tile = F.pmod(F.xxhash64("id", "line"), F.col("tiles")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
     # Lines of different clusters never match, so small clusters share a comparison.
     small, pack = F.col("tiles") == 1, F.pmod(F.xxhash64("component"), F.lit(clusters.count() // PACK + 1))
     dealt = clusters.join(sizes, "component").withColumn("tile", tile).withColumn("other", F.explode(others)).select(
-        "id", F.when(small, pack).otherwise(F.col("component")).alias("group"),
+        "id", "line", F.when(small, pack).otherwise(F.col("component")).alias("group"),
         F.when(small, -1).otherwise(F.least("tile", "other")).alias("low"), F.greatest("tile", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy()
-        return pa.table({"id": ids[repeated(ids, table.column("text").combine_chunks(), rarity.value)]})
+        table = table.sort_by([("id", "ascending"), ("line", "ascending")])
+        later = repeated(table.column("text").combine_chunks(), rarity.value)
+        return table.select(["id", "line"]).filter(pa.array(later))
 
-    near = dealt.join(texts, "id").groupBy("group", "low", "high").applyInArrow(compare, "id long").distinct()
-    equal = every.join(firsts, "set").where("line > first").select(F.col("line").alias("id"))
-    later = equal.unionByName(near)
-    number = F.col("id").bitwiseAND(F.lit((1 << LINE_BITS) - 1)).cast("int")
-    return later.groupBy(F.shiftright("id", LINE_BITS).alias("id")).agg(F.sort_array(F.collect_list(number)).alias("lines"))
+    near = dealt.join(texts, ["id", "line"]).groupBy("group", "low", "high").applyInArrow(compare, "id long, line long").distinct()
+    equal = every.join(firsts, "set").where(F.struct("id", "line") > F.col("first")).select("id", "line")
+    return equal.unionByName(near).groupBy("id").agg(F.sort_array(F.collect_set(F.col("line").cast("int"))).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the lines that match an earlier one, and without documents of which no line is left."""
     gone = stored(repeated_lines(docs, doc_id), "lines")
-    flagged = marked(docs, gone, doc_id)
-    touched = flagged.where("_mark").drop("_mark").join(
-        gone.select(F.col("id").alias("_id"), F.col("lines").alias("_lines")).hint("shuffle_hash"), F.col(doc_id) == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.coalesce("_lines", F.array().cast("array<int>")), i))
-    emptied = F.col("_lines").isNotNull() & (F.size(kept) == 0)
-    cleaned = touched.where(~emptied).withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    return flagged.where("not _mark").select(docs.columns).unionByName(cleaned.select(docs.columns))
+    flagged, row = marked(docs, gone, doc_id), F.col("row")
+    touched = flagged.where("mark").join(gone.hint("shuffle_hash"), row[doc_id].cast("long") == F.col("id"), "left")
+    kept = F.filter(F.split(row["text"], "\n"), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.col("lines").isNull(), row["text"]).otherwise(F.array_join(kept, "\n"))
+    columns = lambda text: [(text if c == "text" else row[c]).alias(c) for c in docs.columns]
+    cleaned = touched.where(F.col("lines").isNull() | (F.size(kept) > 0)).select(columns(text))
+    return flagged.where("not mark").select(columns(row["text"])).unionByName(cleaned)

@@ -31,11 +31,13 @@ from feedyard.llm.storage import stored
 
 # Turn numbers that are counted off together; longer conversations are numbered in several tasks.
 SPAN = 4096
-ROOT = hashlib.sha256(b"").digest()
+NO_IDS = hashlib.sha256(b"").hexdigest()
+ROOT = b""
 
 
 def _digest(*parts: Column) -> Column:
-    return F.unhex(F.sha2(F.concat(*parts), 256))
+    """128 bits of a hash: enough to tell all nodes apart."""
+    return F.unhex(F.left(F.sha2(F.concat(*parts), 256), F.lit(32)))
 
 
 def numbered_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
@@ -164,4 +166,4 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, key: s
     return (
         nodes.drop("n_leaves", "saved_tokens").join(totals.drop("conv", "depth"), "name").join(ends, "name", "left").join(above, "parent", "left")
         .select(F.col("conv").alias(key), "depth", F.col("parent_conv").alias(f"parent_{key}"), "n_convs", "n_children", "n_leaves",
-                "saved_tokens", F.coalesce("ends_sha256", F.lit(ROOT.hex())).alias("ends_sha256")))
+                "saved_tokens", F.coalesce("ends_sha256", F.lit(NO_IDS)).alias("ends_sha256")))

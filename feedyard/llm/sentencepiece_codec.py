@@ -157,6 +157,8 @@ class Vocabulary:
         text = code_points([t + "\0" for t in texts])
         size = np.array([len(t) for t in texts], np.int64)
         begin = np.cumsum(size + 1) - size - 1
+        starts = np.zeros(len(text) + 1, bool)
+        starts[begin] = True
         end, length, piece = self.edges(text)
         first = np.searchsorted(end, np.arange(len(text) + 2))
         last = np.full(len(text) + 1, self.size)  # the token that ends at each position
@@ -172,7 +174,7 @@ class Vocabulary:
                 if not at.size:
                     break
                 start = at - length[edge]
-                fits = (start == 0) | (text[start - 1] == 0)
+                fits = starts[start]
                 inner = np.flatnonzero(~fits)
                 fits[inner] = self.stands(last[start[inner]], piece[edge[inner]])
                 last[at[fits]], back[at[fits]] = piece[edge[fits]], length[edge[fits]]
@@ -182,7 +184,7 @@ class Vocabulary:
         while at.size:
             on_path[at] = True
             at = at - back[at]
-            at = at[(at > 0) & (text[at - 1] != 0)]
+            at = at[~starts[at]]
         ends = np.flatnonzero(on_path)
         ids, owner = last[ends], np.searchsorted(begin, ends - 1, "right") - 1
         unknown = np.flatnonzero(ids == self.size)

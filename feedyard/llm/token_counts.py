@@ -68,22 +68,24 @@ def token_counts(docs: DataFrame, model_path: str, cache_path: str, doc_id: str
     version = hashlib.sha256(model).hexdigest()
     shared = spark.sparkContext.broadcast(model)
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = stored(docs.select(
-        F.col(doc_id), F.octet_length(text).cast("long").alias("n_bytes"), F.unhex(F.sha2(text, 256)).alias("digest")), "digests")
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    keyed = stored(docs.select(F.col(doc_id), F.octet_length(text).cast("long").alias("n_bytes"), digest), "digests")
     ensure_table(spark, cache_path, CACHE)
 
     def cached() -> DataFrame:
         rows = spark.read.schema(CACHE).parquet(cache_path).where(F.col("tokenizer") == version)
         return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    misses = keyed.groupBy("digest").agg(F.min(doc_id).alias("id")).join(cached(), "digest", "left_anti")
+    misses = keyed.groupBy("digest").agg(F.min(doc_id).alias("holder")).join(cached(), "digest", "left_anti")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = segment_counts(shared.value)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(counts.of(part.column("text")))], ["digest", "n_tokens"])
 
-    texts = docs.select(F.col(doc_id).alias("id"), "text").join(misses.hint("shuffle_hash"), "id")
+    # One document hands over each missing text. Its id may be NULL or have other texts too, so both must agree.
+    held = docs.select(F.col(doc_id).alias("id"), "text", digest.alias("held"))
+    texts = held.join(misses.hint("shuffle_hash"), F.col("id").eqNullSafe(F.col("holder")) & (F.col("held") == F.col("digest")))
     encoded = texts.select("digest", "text").mapInArrow(count, "digest binary, n_tokens long")
     encoded.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
     return keyed.join(cached(), "digest").select(doc_id, "n_bytes", "n_tokens")

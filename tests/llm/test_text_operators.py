@@ -11,12 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 from texts import SCHEMA, documents, words_of
 
-from feedyard.llm import toxicity
+from feedyard.llm import line_dedup, toxicity
 from feedyard.llm.chat_format import format_chats, read_chat, unescape
 from feedyard.llm.decontaminate import leak_report, remove_leaks
 from feedyard.llm.embedding_links import embedding_links
@@ -73,7 +74,7 @@ def test_repeated_lines(docs, none):
     for doc_id, text, *_ in documents():
         for number, line in enumerate((text or "").split("\n")):
             s = set(words_of(line))
-            if len(s) >= 5:
+            if s:
                 if any(len(s & t) >= 0.8 * len(s | t) - 1e-9 for t in seen):
                     want.add((doc_id, number))
                 seen.append(s)
@@ -88,11 +89,29 @@ def test_repeated_lines(docs, none):
     assert drop_repeated_lines(none).count() == 0
 
 
-def test_exact_copies_of_lines_with_few_different_words(spark):
+def test_short_lines_follow_the_same_rule(spark):
     long = "The " * 160 + "The"
     rows = [(1, f"Contents\n{long}\n\n1.5\n---"), (2, f"{long}\n\nContents\ncontents\n1,5\n---\nThe"), (3, "Contents"), (4, "a b\nb a\na b\n")]
     left = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "\ncontents\n1,5\n---\nThe", 4: "a b\nb a\n"}
+    assert {r.doc_id: r.text for r in left} == {1: rows[0][1], 2: "\n---", 4: "a b\n"}
+
+
+def test_lines_of_documents_with_any_id_and_column_names(spark):
+    text = lambda i: f"shared line with these words\nown{i} o{i} p{i} q{i}"
+    ids = [5, (1 << 40) + 5, (1 << 62) + 5, -9, None, None]
+    rows = [(i, text(n), 1, 2, 3, 4, "x") for n, i in enumerate(ids)]
+    schema = "doc_id long, text string, _slot long, _bits long, mark int, lines int, `a.b` string"
+    left = drop_repeated_lines(spark.createDataFrame(rows, schema)).collect()
+    want = [text(n) if i in (-9, None) else text(n).split("\n")[1] for n, i in enumerate(ids)]
+    assert left[0].asDict().keys() == {"doc_id", "text", "_slot", "_bits", "mark", "lines", "a.b"}
+    assert sorted((str(r[0]), *r[1:]) for r in left) == sorted((str(i), w, *r[2:]) for i, w, r in zip(ids, want, rows))
+
+
+def test_line_comparisons_split_over_many_tasks(spark, docs, monkeypatch):
+    whole = {(r.id, n) for r in repeated_lines(docs).collect() for n in r.lines}
+    for name, value in {"TILE": 4, "POSTINGS": 50, "PACK": 2}.items():
+        monkeypatch.setattr(line_dedup, name, value)
+    assert {(r.id, n) for r in repeated_lines(docs).collect() for n in r.lines} == whole
 
 
 def test_benchmark_passages(spark, docs, none):
@@ -174,6 +193,22 @@ def test_awkward_strings_come_back(spark):
     assert codec.decode(ids, count, texts).equals(texts)
 
 
+@needs_pieces
+def test_text_around_nul_characters_is_kept():
+    with open(model_path(), "rb") as file:
+        model = file.read()
+    for text in ("a\0b", "\0\0x", "hello\0world again", "\0", " \0 a b\0"):
+        assert Codec(model).encode(pa.array([text]))[0].tolist() == SentencePieceProcessor(model_proto=model).encode(text)
+
+
+@needs_pieces
+def test_counts_of_documents_without_an_id_or_with_several_texts(spark, tmp_path):
+    rows = [(None, "one two"), (None, "three"), (7, "a b c d"), (7, "e"), (8, None)]
+    got = token_counts(spark.createDataFrame(rows, "doc_id long, text string"), model_path(), str(tmp_path / "cache")).collect()
+    library = SentencePieceProcessor(model_file=model_path())
+    assert sorted(map(str, map(tuple, got))) == sorted(str((i, len(t or ""), len(library.encode(t or "")))) for i, t in rows)
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
