@@ -20,6 +20,7 @@ from feedyard.plans import (
     compaction,
     feeds,
     incremental,
+    mart_changes,
     marts,
     refresh,
     scheduled_run,
@@ -121,6 +122,13 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.refresh_marts(spark, _catalog(base_dir), job_dir(spark, "refresh", base_dir))
 
 
+def availability_mart_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations added, changed or removed in the availability mart since the last good build, stored as a table."""
+    c = _catalog(base_dir)
+    changes = mart_changes.availability_mart_changes(c.status(spark), c.information(spark), c.build_runs(spark))
+    return _store_mart(spark, base_dir, "availability_mart_changes", changes)
+
+
 # ---- bike analytics -----------------------------------------------------------------
 
 
@@ -148,6 +156,17 @@ def rebalancing_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return bikes.rebalancing_candidates(_availability_rows(spark, base_dir))
 
 
+def rebalancing_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which bikes to move from nearly full to nearly empty stations, nearest pairs first."""
+    listed = stations.first_listed(_catalog(base_dir).information(spark))
+    return bikes.rebalancing_plan(marts.mart_station_availability(listed, stg_station_status(spark, base_dir)))
+
+
+def lost_departures_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departures each station lost per day while it stood empty, by its usual rate at that hour."""
+    return bikes.lost_departures_daily(stg_station_status(spark, base_dir))
+
+
 def ebike_share_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily share of available bikes that are e-bikes, per system."""
     return bikes.ebike_share_daily(stg_station_status(spark, base_dir))
@@ -353,6 +372,13 @@ def daily_flow_vs_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def weather_demand_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each weather condition raises or lowers a system's departures against their usual level."""
+    return weather.weather_demand_effect(
+        hourly_system_flow(spark, base_dir), stg_weather(spark, base_dir), system_weather_location(spark, base_dir)
+    )
+
+
 # ---- feed health ---------------------------------------------------------------------------
 
 

@@ -21,6 +21,7 @@ from feedyard.functions.columns import (
     system_url,
     to_day,
 )
+from feedyard.operators.matching import nearest_first
 from feedyard.operators.relational import asof_latest
 from feedyard.plans import marts
 from feedyard.plans.staging import information_station_rows
@@ -103,6 +104,52 @@ def rebalancing_candidates(mart: DataFrame) -> DataFrame:
     )
 
 
+def rebalancing_plan(mart: DataFrame) -> DataFrame:
+    """Moves of bikes from nearly full to nearly empty stations of a system, the nearest pairs first.
+
+    Both kinds aim at half of their capacity. ``mart`` lists every station once.
+    """
+    half = F.floor(F.col("capacity") / 2)
+    surplus = F.col("num_bikes_available") - half
+    gives = F.col("need") == "full_soon"
+    located = mart.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("station_id").isNotNull())
+    stations = rebalancing_candidates(located).where(F.when(gives, surplus > 0).otherwise(surplus < 0))
+    places = stations.join(located.select(*STATION, "latitude", "longitude"), STATION).select(
+        F.col("system_url").alias("group"), F.col("station_id").alias("id"), F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"), surplus.alias("amount"))
+    return nearest_first(places).select(
+        F.col("group").alias("system_url"), F.col("giver").alias("from_station_id"), F.col("taker").alias("to_station_id"),
+        F.col("moved").alias("n_bikes"), "distance_m")
+
+
+def lost_departures_daily(stg_status: DataFrame) -> DataFrame:
+    """Departures that each station lost per day while it stood empty.
+
+    A station's usual rate for an hour of day comes from the steps that began with bikes. The
+    steps are summed per station, day and hour of day first, so rates and losses are
+    worked out on these sums without another shuffle.
+    """
+    by_time = Window.partitionBy(*STATION).orderBy("loaded_at")
+    before, since = F.lag("num_bikes_available").over(by_time), F.lag("loaded_at").over(by_time)
+    steps = kept_reports(stg_status, "num_bikes_available").select(
+        *STATION, to_day("loaded_at").alias("day"), F.hour("loaded_at").alias("hour"), before.alias("before"),
+        (before - F.col("num_bikes_available")).alias("gone"), micros_between(since, F.col("loaded_at")).alias("micros"),
+    ).where("before is not null")
+    empty = F.col("before") <= 0
+    hours = steps.groupBy(*STATION, "day", "hour").agg(
+        F.sum(F.when(empty, F.col("micros")).otherwise(0)).alias("empty"),
+        F.sum(F.when(~empty, F.col("micros")).otherwise(0)).alias("stocked"),
+        F.sum(F.when(~empty & (F.col("gone") > 0), F.col("gone")).otherwise(0)).alias("departures"),
+    )
+    usual = Window.partitionBy(*STATION, "hour")
+    rate = F.sum("departures").over(usual) / F.nullif(F.sum("stocked").over(usual), F.lit(0))
+    return hours.withColumn("rate", rate).groupBy(*STATION, "day").agg(
+        (F.sum("empty") / 1e6).alias("empty_s"),
+        F.coalesce(F.sum(F.col("empty") * F.col("rate")), F.lit(0.0)).alias("lost_departures"),
+        (F.sum(F.when(F.col("rate").isNull(), F.col("empty")).otherwise(0)) / 1e6).alias("unrated_s"),
+    )
+
+
 def ebike_share_daily(stg_status: DataFrame) -> DataFrame:
     rows = stg_status.withColumn("system_url", system_url())
     daily = rows.groupBy("system_url", to_day("logical_date").alias("day")).agg(

@@ -10,7 +10,7 @@ from feedyard.functions.payload import INFORMATION_PAYLOAD, as_epoch_ntz, parse
 from feedyard.functions.text import name_key
 from feedyard.operators.geo import nearest
 from feedyard.operators.relational import asof_latest
-from feedyard.plans.staging import information_station_rows, newest_loads
+from feedyard.plans.staging import STG_INFORMATION_COLUMNS, information_station_rows, newest_loads
 
 
 def latest_information_load(information_raw: DataFrame) -> DataFrame:
@@ -125,6 +125,13 @@ def station_name_duplicates(stg_information: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_stations") >= 2)
 
 
+def first_listed(information_raw: DataFrame) -> DataFrame:
+    """The stations of each system's newest load; of a station listed repeatedly, its first element."""
+    rows = information_station_rows(newest_loads(information_raw)).where(F.col("station_id").isNotNull())
+    first = rows.groupBy(system_url().alias("_system"), "station_id").agg(F.min(F.struct("_pos", *rows.columns)).alias("_e"))
+    return first.select(*(F.col(f"_e.{c}").alias(c) for c in STG_INFORMATION_COLUMNS))
+
+
 def nearest_stations(information_raw: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` nearest other listed stations of each station's system, by
     great-circle distance, from each system's newest information load."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.functions.columns import floor_time, micros_between, system_url, to_day, url_query_param
+from feedyard.functions.columns import floor_time, micros_between, ntz_to_epoch_micros, system_url, to_day, url_query_param
 from feedyard.functions.payload import STATUS_PAYLOAD, as_bigint, parse
 from feedyard.functions.text import name_key
 from feedyard.operators.geo import nearest
@@ -180,3 +180,23 @@ def daily_flow_vs_weather(flow: DataFrame, daily_by_city: DataFrame, stg_weather
     out = daily.join(locations.select("system_url", "weather_url"), "system_url", "left")
     out = out.join(temps, ["weather_url", "day"], "left").join(wet, ["weather_url", "day"], "left")
     return out.select("system_url", "day", "departures", "arrivals", "avg_temp_c", "max_temp_c", "wet_share")
+
+
+def weather_demand_effect(flow: DataFrame, stg_weather: DataFrame, locations: DataFrame) -> DataFrame:
+    """How far each weather condition moves a system's departures from their usual level at that hour of day.
+
+    ``flow`` holds departures per system and hour. An hour's condition is that of the load
+    scheduled for it at the system's weather location: of several loads the newest one.
+    """
+    usual = F.avg("departures").over(Window.partitionBy("system_url", F.hour("hour")))
+    hours = flow.select("system_url", "hour", "departures", usual.alias("usual"))
+    main = F.col("weather_main")
+    # Of equally new loads, the least condition in text order counts and a missing one comes last.
+    newest = F.min(F.struct(F.col("loaded_at").isNull(), -ntz_to_epoch_micros("loaded_at"), main.isNull(), main.alias("condition")))
+    conditions = stg_weather.groupBy(F.col("feed_url").alias("weather_url"), F.col("logical_date").alias("hour")).agg(
+        newest.getField("condition").alias("condition"))
+    known = hours.join(locations.select("system_url", "weather_url"), "system_url", "left").join(conditions, ["weather_url", "hour"], "left")
+    total = F.sum("usual")
+    return known.groupBy("system_url", "condition").agg(
+        F.count("*").alias("n_hours"), F.sum("departures").cast("bigint").alias("departures"), total.alias("usual_departures"),
+        (F.sum("departures") / F.nullif(total, F.lit(0.0)) - 1).alias("effect"))
