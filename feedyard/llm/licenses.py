@@ -1,14 +1,14 @@
-"""License phrases and notices in texts.
+"""License phrases and notices in texts, found by votes for diagonals.
 
-A phrase must occur word for word. Every run of two words of a text is joined with the
-places of the same run in the phrases. Runs of one occurrence share a diagonal: their
-place in the text minus their place in the phrase. A phrase is found where all of its
-runs voted for a diagonal.
+Every run of two words of a text is joined with the places of the same run in the
+templates. Runs of one occurrence share a diagonal: their place in the text minus their
+place in the template.
 
-A notice may have words inserted, changed or left out. It is found where at least
-``SHARE`` of its words stand in order, with up to ``SHIFT`` other words between two of
-them. The words that tell it from other licenses must be there, and none that names
-another one may stand among them.
+A phrase must occur word for word: it is found where one diagonal holds all of its words.
+A notice may have words inserted, changed or left out, which moves its runs to another
+diagonal nearby. So diagonals at most ``SHIFT`` apart are merged to one span, which is
+then verified: at least ``SHARE`` of the notice's words stand on its diagonals, among them
+those that tell it from other licenses, and no word that names another one lies within.
 
 Documents need an id and a ``text`` column. NULL and empty texts have no words and
 no notices. Rows with equal ids are kept apart.
@@ -21,14 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import Words, grams, row_counts, slices, words
+from feedyard.llm.storage import stored
+from feedyard.llm.words import grams, row_counts, slices, words
 
 SHIFT = 3
 SHARE = 0.8
-COUNTED = 1 << 40
+# Single words are looked up only this close to a run of a template, of which none is longer.
+REACH = 63
 
 
 class Template(NamedTuple):
@@ -56,95 +58,71 @@ TEMPLATES = (
 BASE_LABELS = ("mit", "apache", "gpl")
 
 
-def _phrase_runs(templates: tuple[Template, ...]) -> list[tuple[int, int, int]]:
-    """(run hash, template number, place in the template) of every run of two words of the phrases."""
+def _places(templates: tuple[Template, ...]) -> list[tuple[int, int, int, int]]:
+    """(hash, template number, place, words) of every run of two words, and of every needed word.
+
+    Words of other licenses have the place -1.
+    """
     rows = []
     for number, template in enumerate(templates):
-        if template.phrase:
-            key, at = grams(words(pa.array([template.text])), 2)
-            rows += [(k, number, a) for k, a in zip(key.view(np.int64).tolist(), at.tolist())]
+        found, keys = words(pa.array([template.text])), lambda text: words(pa.array([text])).key.view(np.int64).tolist()
+        assert len(found.key) <= REACH, template.label
+        rows += [(k, number, a, 2) for k, a in zip(*(x.view(np.int64).tolist() for x in grams(found, 2)))]
+        needed = set(keys(template.needed))
+        rows += [(k, number, a, 1) for a, k in enumerate(keys(template.text)) if k in needed]
+        rows += [(k, number, -1, 1) for k in keys(template.others)]
     return rows
 
 
-def notice_places(found: Words, template: Template) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, last word and share of the template of every occurrence of a notice."""
-    keys = lambda text: words(pa.array([text])).key
-    notice = keys(template.text)
-    needed = np.isin(notice, keys(template.needed))
-    known = np.flatnonzero(np.isin(found.key, notice))
-    if not known.size:
-        return known, known, np.empty(0)
-    # Other texts, and what follows a word of another license, are moved out of reach.
-    cut = np.isin(found.key, keys(template.others))
-    cut[1:] |= found.row[1:] != found.row[:-1]
-    spot = np.arange(len(cut)) + (SHIFT + 1) * (np.cumsum(cut) + 1)
-    # The longest chain of words in order that ends at each spot: its length times COUNTED, plus its first spot.
-    best, opens = np.zeros(spot[-1] + 1, np.int64), True
-    for place, key in enumerate(notice):
-        at = spot[known[found.key[known] == key]]
-        before = best[at[:, None] - np.arange(1, SHIFT + 2)].max(axis=1)
-        chain = np.where(before > 0, before + COUNTED, COUNTED + at if opens else 0)
-        if needed[place]:
-            best, opens = np.zeros_like(best), False
-        best[at] = np.maximum(best[at], chain)
-    last = np.flatnonzero(best >= COUNTED * int(np.ceil(SHARE * len(notice) - 1e-9)))
-    count, first = np.divmod(best[last], COUNTED)
-    # Of chains that overlap, the longest is the occurrence.
-    group = np.cumsum(np.concatenate(([True], first[1:] > last[:-1]))[:len(last)])
-    order = np.lexsort((last, -count, group))
-    longest = order[np.unique(group[order], return_index=True)[1]]
-    return np.searchsorted(spot, first[longest]), np.searchsorted(spot, last[longest]), count[longest] / len(notice)
-
-
 def license_spans(docs: DataFrame, doc_id: str = "doc_id", templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """Per document ``n_words`` and ``spans``: label, first word, last word and share of the template found."""
-    places = _phrase_runs(templates)
-    wanted = np.unique(np.array([p[0] for p in places], np.int64)).view(np.uint64)
-    wanted.sort()
+    places = _places(templates)
+    runs, singles = (np.unique(np.array([p[0] for p in places if p[3] == size], np.int64)).view(np.uint64) for size in (2, 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = words(part.column("text"))
             count = row_counts(found.row, part.num_rows)
-            before = np.cumsum(count) - count
-
-            def by_row(begin: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-                order = np.argsort(found.row[begin], kind="stable")
-                ends = np.searchsorted(found.row[begin][order], np.arange(part.num_rows + 1)).astype(np.int32)
-                return pa.ListArray.from_arrays(
-                    pa.array(ends), pa.StructArray.from_arrays([pa.array(x[order]) for x in fields.values()], [*fields]))
-
             key, at = grams(found, 2)
-            hit = np.flatnonzero(np.isin(key, wanted))
-            key, at = key[hit].view(np.int64), at[hit]
-            notices = [(t.label, *notice_places(found, t)) for t in templates if not t.phrase]
-            label = np.repeat(np.array([n[0] for n in notices], object), [len(n[1]) for n in notices])
-            first, last, share = (np.concatenate([np.empty(0, kind), *(n[i] for n in notices)]) for i, kind in ((1, int), (2, int), (3, float)))
-            start = before[found.row[first]]
-            yield pa.RecordBatch.from_arrays([
-                part.column("id"), pa.array(count), by_row(at, gram=key, at=at - before[found.row[at]]),
-                by_row(first, label=label.astype(str), first_word=first - start, last_word=last - start, share=share),
-            ], ["id", "n_words", "hits", "notices"])
+            hit = np.isin(key, runs)
+            key, at = key[hit], at[hit]
+            one = np.flatnonzero(np.isin(found.key, singles))
+            one = one[np.searchsorted(at, one - REACH) < np.searchsorted(at, one + REACH, "right")]
+            key, at = np.concatenate((key, found.key[one])), np.concatenate((at, one))
+            order = np.argsort(at, kind="stable")
+            key, at = key[order], at[order]
+            row = found.row[at]
+            hits = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(at - (np.cumsum(count) - count)[row])], ["run", "at"])
+            ends = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(count), pa.ListArray.from_arrays(ends, hits)], ["id", "n_words", "hits"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    scanned = docs.select(F.col(doc_id).alias("id"), "text").mapInArrow(
-        scan, f"id {kind}, n_words long, hits array<struct<gram: long, at: long>>, "
-              "notices array<struct<label: string, first_word: long, last_word: long, share: double>>")
-    spark = docs.sparkSession
-    place = spark.createDataFrame(places, "gram long, template int, place int")
-    length = F.element_at(F.array(*[F.lit(sum(p[1] == i for p in places)) for i in range(len(templates))]), F.col("template") + 1)
-    label = F.element_at(F.array(*[F.lit(t.label) for t in templates]), F.col("template") + 1)
-    return (
-        scanned.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "id", "n_words", "notices", F.explode_outer("hits").alias("hit"))
-        .select("row", "id", "n_words", "notices", "hit.*").join(place, "gram", "left")
-        .groupBy("row", "id", "n_words", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("template").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"), F.first("notices").alias("notices"))
-        .withColumn("span", F.when((F.col("votes") > 0) & (F.col("votes") == length), F.struct(
-            label.alias("label"), F.col("first").alias("first_word"), (F.col("last") + 1).alias("last_word"), F.lit(1.0).alias("share"))))
-        .groupBy("row", "id", "n_words").agg(F.concat(F.collect_list("span"), F.first("notices")).alias("spans"))
-        .select(F.col("id").alias(doc_id), "n_words", "spans")
-    )
+    scanned = docs.select(F.col(doc_id).alias("id"), "text").mapInArrow(scan, f"id {kind}, n_words long, hits array<struct<run: long, at: long>>")
+    scanned = stored(scanned.withColumn("row", F.monotonically_increasing_id()), "scanned")
+
+    spark, full = docs.sparkSession, lambda text: len(words(pa.array([text])).key)
+    mask = lambda t: sum(1 << place for k, n, place, size in places if n == t and size == 1 and place >= 0)
+    place = spark.createDataFrame(places, "run long, template int, place int, size int")
+    known = spark.createDataFrame(
+        [(n, t.label, full(t.text), 0 if t.phrase else SHIFT, 1.0 if t.phrase else SHARE, mask(n)) for n, t in enumerate(templates)],
+        "template int, label string, length int, shift int, least double, needed long")
+    votes = scanned.select("row", F.explode("hits").alias("hit")).select("row", "hit.*").join(F.broadcast(place), "run")
+    covered = F.expr("shiftleft(if(size = 2, 3L, 1L), place)")
+    diagonals = votes.where("place >= 0").groupBy("row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.bit_or(covered).alias("words"), F.min("at").alias("first"), F.max(F.col("at") + F.col("size") - 1).alias("last"))
+    along = Window.partitionBy("row", "template").orderBy("diagonal")
+    apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("shift")
+    merged = diagonals.join(F.broadcast(known), "template").withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn(
+        "span", F.sum("apart").over(along)).groupBy("row", *known.columns, "span").agg(
+        F.bit_or("words").alias("words"), F.min("first").alias("first"), F.max("last").alias("last"))
+    share = F.bit_count("words") / F.col("length")
+    spans = merged.where((share >= F.col("least")) & (F.col("words").bitwiseAND(F.col("needed")) == F.col("needed")))
+    named = votes.where("place < 0").select("row", "template", "at")
+    spans = spans.join(named, ["row", "template"], "left").groupBy("row", "template", "label", "first", "last", share.alias("share")).agg(
+        F.coalesce(F.bool_or(F.col("at").between(F.col("first"), F.col("last"))), F.lit(False)).alias("other")).where("not other")
+    by_row = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+        "label", F.col("first").alias("first_word"), F.col("last").alias("last_word"), "share"))).alias("spans"))
+    return scanned.join(by_row, "row", "left").select(F.col("id").alias(doc_id), "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def license_report(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import sys
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -235,6 +236,21 @@ def test_license_phrases(spark):
         (5, 2, 1, 0, 0, "apache"), (5, 6, 1, 1, 1, "gpl"), (6, 12, 1, 4, 4, "apache")]
 
 
+def test_license_phrases_equal_a_word_by_word_search(spark, none):
+    rng, phrases = random.Random(8), {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    vocabulary = ["MIT", "Apache", "license", "License", "general", "public", "of", "2", "the", "software"]
+    texts = [None, "", *(" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(60))) for _ in range(80)), "mit license " * 9000]
+    want = []
+    for i, text in enumerate(texts):
+        w = words_of(text)
+        found = [(at, label) for label, phrase in phrases.items() for at in range(len(w)) if w[at:at + len(phrase)] == phrase]
+        starts = [at for at, _ in found]
+        want.append((i, len(w), len(found), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in found}))))
+    got = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3))
+    assert sorted(tuple(r)[:6] for r in got.collect()) == want
+    assert license_report(none).count() == 0
+
+
 def test_license_notices_with_inserted_and_missing_words(spark):
     notices = {"apache-2.0": "Licensed under the Apache License, Version 2.0", "gpl-3.0": "Licensed under the GNU General Public License version 3"}
     rows = [("apache-2.0", "Licensed under the terms of the Apache License, Version 2.0"), ("apache-2.0", "under the Apache License, Version 2.0"),
