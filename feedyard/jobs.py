@@ -24,6 +24,7 @@ from feedyard.plans import (
     marts,
     refresh,
     scheduled_run,
+    service_gaps,
     staging,
     stations,
     weather,
@@ -34,7 +35,7 @@ from feedyard.sources.fetch import fetch_feeds as fetch, from_recordings
 from feedyard.sources.landing import STATION_INFORMATION, STATION_STATUS, Catalog, all_landing
 from feedyard.sources.responses import classify, ingest_feed, rejected_rows
 from feedyard.sources.tables import replace
-from feedyard.streaming import pipelines
+from feedyard.streaming import archive, pipelines
 
 
 def _catalog(base_dir: str) -> Catalog:
@@ -311,6 +312,12 @@ def nearest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return stations.nearest_stations(_catalog(base_dir).information(spark))
 
 
+def service_gaps_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time per station and day without a bike, or a free dock, there or within 500 metres."""
+    located = stations.located_stations(_catalog(base_dir).information(spark))
+    return service_gaps.service_gaps_daily(stg_station_status(spark, base_dir), located)
+
+
 # ---- weather ---------------------------------------------------------------------------
 
 
@@ -464,6 +471,11 @@ def landing_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return compaction.compact_landing(spark, _catalog(base_dir), job_dir(spark, "compaction", base_dir))
 
 
+def landing_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Move bike landing rows that current availability no longer needs into an archive; counts per feed URL and day."""
+    return archive.archive_landing(spark, _catalog(base_dir), job_dir(spark, "landing-archive", base_dir))
+
+
 # ---- fetching and ingestion --------------------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ Cell widths divide 360 degrees, so longitude cells wrap around the antimeridian.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -151,3 +152,22 @@ def _rank(pairs: DataFrame, group: list[str], k: int, exclude_self: bool) -> Dat
     w = Window.partitionBy(*group, "id").orderBy("distance_m", "neighbor_id")
     ranked = pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
     return ranked.select(*group, "id", "neighbor_rank", "neighbor_id", "distance_m", "_safe")
+
+
+def within(points: DataFrame, group: Sequence[str], metres: float) -> DataFrame:
+    """All ordered pairs of different ``points`` of a ``group`` that are at most ``metres`` apart: ``id``, ``neighbor_id``.
+
+    Points are hashed into cubes around the Earth's centre. A straight line is never longer
+    than the way along the surface, so neighbours lie in the same or an adjoining cube,
+    near the poles and the antimeridian too.
+    """
+    group, side = list(group), metres + 1
+    lat, lon = F.radians("lat"), F.radians("lon")
+    place = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
+    cubes = points.select(*group, "id", "lat", "lon", *(F.floor(v * (EARTH_RADIUS_M / side)).alias(c) for c, v in place.items()))
+    steps = F.array(*(F.struct(*(F.lit(d).alias(c) for c, d in zip(place, move))) for move in itertools.product((-1, 0, 1), repeat=3)))
+    around = cubes.withColumn("_d", F.explode(steps)).select(
+        *group, F.col("id").alias("neighbor_id"), F.col("lat").alias("_nlat"), F.col("lon").alias("_nlon"),
+        *((F.col(c) + F.col(f"_d.{c}")).alias(c) for c in place))
+    near = haversine_m(F.col("lat"), F.col("lon"), F.col("_nlat"), F.col("_nlon")) <= metres
+    return cubes.join(around, [*group, *place]).where((F.col("id") != F.col("neighbor_id")) & near).select(*group, "id", "neighbor_id")

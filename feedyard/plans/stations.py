@@ -132,15 +132,18 @@ def first_listed(information_raw: DataFrame) -> DataFrame:
     return first.select(*(F.col(f"_e.{c}").alias(c) for c in STG_INFORMATION_COLUMNS))
 
 
+def located_stations(information_raw: DataFrame) -> DataFrame:
+    """``system_url, id, lat, lon`` of every station that its system's newest load lists with a position."""
+    rows = information_station_rows(newest_loads(information_raw))
+    rows = rows.where(F.col("station_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    first = rows.groupBy(system_url().alias("system_url"), "station_id").agg(F.min(F.struct("_pos", "latitude", "longitude")).alias("_e"))
+    return first.select("system_url", F.col("station_id").alias("id"), F.col("_e.latitude").alias("lat"), F.col("_e.longitude").alias("lon"))
+
+
 def nearest_stations(information_raw: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` nearest other listed stations of each station's system, by
     great-circle distance, from each system's newest information load."""
-    rows = information_station_rows(newest_loads(information_raw))
-    rows = rows.where(F.col("station_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    first = rows.groupBy(system_url().alias("system_url"), "station_id").agg(
-        F.min(F.struct("_pos", "latitude", "longitude")).alias("_e")
-    ).select("system_url", F.col("station_id").alias("id"), F.col("_e.latitude").alias("lat"),
-             F.col("_e.longitude").alias("lon"))
+    first = located_stations(information_raw)
     found = nearest(first, first, ["system_url"], k, exclude_self=True)
     return found.select(
         "system_url", F.col("id").alias("station_id"), F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
@@ -148,7 +151,6 @@ def nearest_stations(information_raw: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-
 def station_availability_history(hourly: DataFrame, history: DataFrame) -> DataFrame:
     """Hourly availability of every station next to the attributes of the
     catalog version valid at the start of that hour.

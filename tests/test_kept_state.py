@@ -20,7 +20,7 @@ CONTINUED = (
     "refresh_marts", "ingest_weather_responses", "ingest_station_status_responses",
     "ingest_station_information_responses", "stream_ingest_responses", "streaming_weather_daily",
     "streaming_system_windows", "streaming_station_availability", "incremental_status_staging",
-    "incremental_weather_daily", "feeds_to_marts",
+    "incremental_weather_daily", "feeds_to_marts", "landing_archive",
 )
 
 
