@@ -18,7 +18,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 from texts import SCHEMA, documents, words_of
 
-from feedyard.llm import line_dedup, toxicity
+from feedyard.llm import embedding_links as links_of_embeddings, line_dedup, toxicity
 from feedyard.llm.chat_format import format_chats, read_chat, unescape
 from feedyard.llm.decontaminate import leak_report, remove_leaks
 from feedyard.llm.embedding_links import embedding_links
@@ -226,6 +226,31 @@ def test_embedding_links(spark):
     assert all(got[i].n_links == 0 for i in range(200, len(vectors)))
 
 
+def test_embedding_links_over_many_buckets_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(links_of_embeddings, "BUCKET", 100)
+    monkeypatch.setattr(links_of_embeddings, "TILE", 30)
+    rng = np.random.default_rng(5)
+    centres = rng.standard_normal((60, 24))
+    vectors = np.concatenate([centres + rng.standard_normal((60, 24)) * s for s in (0, 0.05, 0.3, 0.4, 0.45, 0.5, 0.55)])
+    vectors = np.concatenate([vectors, vectors[:20]])
+    rows = [(i * 3, v.tolist(), "x") for i, v in enumerate(vectors)]
+    rows += [rows[7], (None, vectors[0].tolist(), "x"), (9999, [1.0, 2.0], "x"), (9998, [2.0, 4.0], None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, tile string").repartition(3)
+    got = embedding_links(table).collect()
+    every = np.concatenate([vectors, vectors[7:8]])
+    unit = every / np.linalg.norm(every, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    ids = [*range(0, len(vectors) * 3, 3), 21]
+    label = classes(ids, [(ids[a], ids[b]) for a, b in zip(*np.nonzero(near))])
+    want = [(i, int(n) - 1, label[i]) for i, n in zip(ids, near.sum(axis=1))]
+    want += [(None, 0, None), (9999, 1, 9998), (9998, 1, 9998)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
+def test_no_embeddings_have_no_links(spark):
+    assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
+
+
 def test_license_phrases(spark):
     rows = [(1, "The MIT License, and the mit-license."), (2, "MIT and license"), (3, None), (4, ""),
             (5, "GNU General Public License version 3"), (5, "Apache License"),
