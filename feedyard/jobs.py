@@ -258,9 +258,8 @@ def status_forward_fill_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_with_station_info_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every status report with the station name and capacity current at its load."""
-    return bikes.status_with_station_info_asof(
-        stg_station_status(spark, base_dir), _catalog(base_dir).information(spark)
-    )
+    c = _catalog(base_dir)
+    return bikes.status_with_station_info_asof(staging.stg_station_status(c.status(spark)), c.status(spark), c.information(spark))
 
 
 def availability_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -420,9 +420,13 @@ def status_forward_fill_grid(status_raw: DataFrame, stg_status: DataFrame, slot_
     )
 
 
-def status_with_station_info_asof(stg_status: DataFrame, information_raw: DataFrame) -> DataFrame:
+def status_with_station_info_asof(stg_status: DataFrame, status_raw: DataFrame, information_raw: DataFrame) -> DataFrame:
     """Every status report with the name and capacity from the information load
-    current at its load time (greatest ``loaded_at`` at or before it)."""
+    current at its load time (greatest ``loaded_at`` at or before it).
+
+    Which load is current follows from the load times in the landing tables, so
+    payloads are parsed once, for the reports and the stations themselves.
+    """
     loads = information_raw.where(F.col("raw_json").isNotNull())
     winners = loads.groupBy("feed_url", "loaded_at").agg(F.max("raw_json").alias("raw_json"))
     winners = winners.withColumn("system_url", system_url())
@@ -433,8 +437,8 @@ def status_with_station_info_asof(stg_status: DataFrame, information_raw: DataFr
     ).select("system_url", "info_loaded_at", "station_id", "_e.station_name", "_e.capacity")
 
     status = stg_status.withColumn("system_url", system_url())
-    load_times = status.select("system_url", "loaded_at").distinct()
-    info_times = winners.select("system_url", F.col("loaded_at").alias("info_loaded_at")).distinct()
+    load_times = status_raw.select(system_url().alias("system_url"), "loaded_at").distinct()
+    info_times = loads.select(system_url().alias("system_url"), F.col("loaded_at").alias("info_loaded_at")).distinct()
     matched = asof_latest(load_times, info_times, ["system_url"], "loaded_at", "info_loaded_at", [],
                           ["info_loaded_at"])
     out = status.join(matched, ["system_url", "loaded_at"], "left")

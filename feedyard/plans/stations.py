@@ -37,22 +37,16 @@ def ordered_loads(information_raw: DataFrame) -> DataFrame:
     """Distinct non-NULL information loads of each system numbered by
     ``(loaded_at, raw_json)``; equal rows count once.
 
-    Adds ``seq`` (1 = oldest), ``next_loaded_at`` and ``is_newest``. The window
-    partitions are systems but hold one row per load, not per station.
+    Adds ``seq`` (1 = oldest), ``next_loaded_at`` and ``is_newest``. Payloads are only
+    compared among loads of one moment; a system's whole history is numbered without them.
     """
-    loads = information_raw.where(F.col("raw_json").isNotNull()).select(
-        system_url().alias("system_url"), "feed_url", "loaded_at", "raw_json"
-    ).dropDuplicates(["system_url", "loaded_at", "raw_json"])
-    keyed = loads.withColumn("_hash", F.sha2("raw_json", 256))
-    order = Window.partitionBy("system_url").orderBy("loaded_at", "raw_json")
-    index = keyed.select("system_url", "loaded_at", "_hash", "raw_json").withColumn(
-        "seq", F.row_number().over(order)
-    ).drop("raw_json")
-    w = Window.partitionBy("system_url").orderBy("seq")
-    index = index.withColumn("next_loaded_at", F.lead("loaded_at").over(w)).withColumn(
-        "is_newest", F.lead("seq").over(w).isNull()
-    )
-    return keyed.join(index, ["system_url", "loaded_at", "_hash"])
+    moment = ["system_url", "loaded_at"]
+    loads = information_raw.where(F.col("raw_json").isNotNull()).select(system_url().alias("system_url"), "loaded_at", "raw_json")
+    loads = loads.repartition(*moment).distinct().withColumn("_place", F.row_number().over(Window.partitionBy(*moment).orderBy("raw_json")))
+    order = Window.partitionBy("system_url").orderBy("loaded_at", "_place")
+    index = loads.select(*moment, "_place").withColumn("seq", F.row_number().over(order)).withColumn(
+        "next_loaded_at", F.lead("loaded_at").over(order)).withColumn("is_newest", F.lead("_place").over(order).isNull())
+    return loads.join(index, [*moment, "_place"]).drop("_place")
 
 
 def first_elements(loads: DataFrame) -> DataFrame:
@@ -89,19 +83,19 @@ def station_information_scd2(information_raw: DataFrame) -> DataFrame:
 
 
 def station_adds_and_removals(information_raw: DataFrame) -> DataFrame:
-    loads = ordered_loads(information_raw)
-    listed = first_elements(loads).select("system_url", "station_id", "seq")
+    """Stations that a load lists and the one before it doesn't, or the other way round.
+
+    A removal happens at the load after the last one that lists the station.
+    """
+    listed = first_elements(ordered_loads(information_raw))
     w = Window.partitionBy("system_url", "station_id").orderBy("seq")
-    marks = listed.withColumn("_prev", F.lag("seq").over(w)).withColumn("_next", F.lead("seq").over(w))
-    added = marks.where((F.col("seq") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("seq") - 1)))
-    added = added.select("system_url", "station_id", "seq", F.lit("added").alias("change"))
-    removed = marks.where(F.col("_next").isNull() | (F.col("_next") != F.col("seq") + 1))
-    removed = removed.select(
-        "system_url", "station_id", (F.col("seq") + 1).alias("seq"), F.lit("removed").alias("change")
-    )
-    changes = added.unionByName(removed)
-    times = loads.select("system_url", "seq", "loaded_at")
-    return changes.join(times, ["system_url", "seq"]).select("system_url", "loaded_at", "station_id", "change")
+    added = (F.col("seq") > 1) & ~F.lag("seq").over(w).eqNullSafe(F.col("seq") - 1)
+    removed = ~F.col("is_newest") & ~F.lead("seq").over(w).eqNullSafe(F.col("seq") + 1)
+    marks = listed.select("system_url", "station_id", F.array_compact(F.array(
+        F.when(added, F.struct("loaded_at", F.lit("added").alias("change"))),
+        F.when(removed, F.struct(F.col("next_loaded_at").alias("loaded_at"), F.lit("removed").alias("change"))))).alias("_changes"))
+    return marks.select("system_url", "station_id", F.explode("_changes").alias("_c")).select(
+        "system_url", "_c.loaded_at", "station_id", "_c.change")
 
 
 def station_catalog(information_raw: DataFrame) -> DataFrame:
