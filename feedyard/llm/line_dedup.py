@@ -8,8 +8,8 @@ and always stay.
 Each line's words are ordered by rarity. Matching lines must share a word among the
 rarest few (the prefix), so lines only meet in the groups of their prefix words.
 Within a group, pairs are ruled out by length, by the word's positions, and by
-parity bitmaps, which bound how many words two sets don't share. What remains only
-joins lines into clusters; a task returns links enough to connect them, never all
+parity bitmaps, which bound how many words two sets don't share; long lines have wide
+bitmaps besides, since their words fill the short ones. What remains only joins lines into clusters; a task returns links enough to connect them, never all
 pairs. Then the whole lines of each cluster are compared exactly. Lines with the same
 words, each as often, are one node throughout, known by a hash of these words.
 
@@ -43,6 +43,8 @@ TILE = 1024
 PACK = 128  # lines of small clusters to a comparison
 COLUMNS = 4096
 FILTER_BITS = 23
+LONG = 144  # from so many different words on, a line has a wide bitmap
+BLOCKS = 8  # of 64 bits each in a wide bitmap
 
 HASH = np.uint64((1 << 42) - 1)
 POSTING = np.dtype([("word", "u8"), ("set", "i8"), ("even", "u8"), ("odd", "u8"), ("size", "u4"), ("place", "u4")])
@@ -101,13 +103,24 @@ def line_names(of_word: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.nda
     return of_word[first], np.add.reduceat(mix(key), first).view(np.int64) if len(first) else np.empty(0, np.int64)
 
 
-def postings(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
-    """An entry for each prefix word of each different line of a slice."""
+def wide_bitmaps(spot: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Parities of the ``size[i]`` spots from ``first[i]`` on, a row of ``BLOCKS`` numbers for each ``i``."""
+    start = np.cumsum(size) - size
+    spot = spot[np.repeat(first - start, size) + np.arange(size.sum())]
+    flags, block = np.uint64(1) << (spot & np.uint64(63)), (spot >> np.uint64(6)) % np.uint64(BLOCKS)
+    out = np.zeros((len(first), BLOCKS), np.uint64)
+    for b in range(BLOCKS if len(first) else 0):
+        out[:, b] = np.bitwise_xor.reduceat(np.where(block == b, flags, 0), start)
+    return out
+
+
+def postings(column: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An entry for each prefix word of each different line of a slice, and the wide bitmaps of the entries of long lines."""
     found = words(column)
     of_word = lines(column, found).of_word
     sets = word_sets(of_word, found.key, rarity)
     if not len(sets.line):
-        return np.empty(0, POSTING)
+        return np.empty(0, POSTING), np.empty((0, BLOCKS), np.uint64)
     name, once = np.unique(line_names(of_word, found.key)[1], return_index=True)
     spot = mix(sets.word & HASH)
     flags = np.uint64(1) << (spot & np.uint64(63))
@@ -115,20 +128,27 @@ def postings(column: pa.Array, rarity: np.ndarray) -> np.ndarray:
     even = np.bitwise_xor.reduceat(np.where(upper, 0, flags), sets.first)[once]
     odd = np.bitwise_xor.reduceat(np.where(upper, flags, 0), sets.first)[once]
     first, size = sets.first[once], sets.size[once]
+    wide = wide_bitmaps(spot, first[size >= LONG], size[size >= LONG])
     prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(prefix)), prefix)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
     out = np.empty(len(owner), POSTING)
     out["word"], out["set"], out["even"], out["odd"] = sets.word[first[owner] + place], name[owner], even[owner], odd[owner]
     out["size"], out["place"] = size[owner], place
-    return out
+    return out, np.repeat(wide, prefix[size >= LONG], axis=0)
+
 
+def candidate_links(entries: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets that may match, joined into clusters: each set but the first of a cluster with that one.
 
-def candidate_links(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sets that may match, joined into clusters: each set but the first of a cluster with that one."""
-    entries = entries[np.lexsort((entries["set"], entries["size"], entries["word"]))]
+    ``wide`` has a row for each entry of a long line, in the order of ``entries``.
+    """
+    of_wide = np.cumsum(entries["size"] >= LONG) - 1
+    order = np.lexsort((entries["set"], entries["size"], entries["word"]))
+    entries, of_wide = entries[order], of_wide[order]
     same = (entries["word"][1:] == entries["word"][:-1]) & (entries["set"][1:] == entries["set"][:-1])
-    entries = entries[np.concatenate(([True], ~same))[:len(entries)]]
+    once = np.concatenate(([True], ~same))[:len(entries)]
+    entries, of_wide = entries[once], of_wide[once]
     line, which = np.unique(entries["set"], return_inverse=True)
     label = np.arange(len(line))
     word, even, odd, size, place = entries["word"], entries["even"], entries["odd"], entries["size"].astype(np.int64), entries["place"].astype(np.int64)
@@ -144,7 +164,13 @@ def candidate_links(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.ceil(total * SIMILARITY / (1 + SIMILARITY) - 1e-9)
         reach = np.minimum(place[left], place[right]) + np.minimum(size[left] - place[left], size[right] - place[right])
         apart = np.bitwise_count(even[left] ^ even[right]).astype(np.int64) + np.bitwise_count(odd[left] ^ odd[right])
-        match = (reach >= least) & (total - apart >= 2 * least) & (label[which[left]] != label[which[right]])
+        match = np.flatnonzero((reach >= least) & (total - apart >= 2 * least) & (label[which[left]] != label[which[right]]))
+        both = size[left[match]] >= LONG  # and so is the right one, which is no shorter
+        a, b = left[match[both]], right[match[both]]
+        apart = np.bitwise_count(wide[of_wide[a]] ^ wide[of_wide[b]]).sum(axis=1, dtype=np.int64)
+        far = np.zeros(len(match), bool)
+        far[both] = size[a] + size[b] - apart < 2 * least[match[both]]
+        match = match[~far]
         found.append((which[left[match]], which[right[match]]))
         count += len(found[-1][0])
         shift += 1
@@ -230,18 +256,22 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            entries = postings(part.column("text"), rarity.value)
+            entries, wide = postings(part.column("text"), rarity.value)
             group = (mix(entries["word"]) % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
+            wide = wide[np.argsort(group[entries["size"] >= LONG], kind="stable")]
             entries, (group, first) = entries[order], np.unique(group[order], return_index=True)
-            blocks = [entries[a:b].tobytes() for a, b in zip(first, [*first[1:], len(entries)])]
-            yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(blocks, pa.binary())], ["group", "entries"])
+            ends = np.append(first, len(entries))
+            wide_ends = np.append(0, np.cumsum(entries["size"] >= LONG))[ends]
+            blocks = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x, cuts in ((entries, ends), (wide, wide_ends))]
+            yield pa.RecordBatch.from_arrays([pa.array(group), *(pa.array(x, pa.binary()) for x in blocks)], ["group", "entries", "wide"])
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = candidate_links(np.concatenate([np.frombuffer(x.as_buffer(), POSTING) for x in table.column("entries")]))
+        read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
+        a, b = candidate_links(read("entries", POSTING), read("wide", np.uint64).reshape(-1, BLOCKS))
         return pa.table({"a": a, "b": b})
 
-    candidates = docs.select("text").mapInArrow(post, "group long, entries binary").groupBy("group").applyInArrow(link, "a long, b long")
+    candidates = docs.select("text").mapInArrow(post, "group long, entries binary, wide binary").groupBy("group").applyInArrow(link, "a long, b long")
     clusters = stored(
         components(candidates).join(firsts, F.col("id") == F.col("set")).select("first.id", "first.line", "component"), "clusters")
 

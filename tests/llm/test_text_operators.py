@@ -115,6 +115,16 @@ def test_line_comparisons_split_over_many_tasks(spark, docs, monkeypatch):
     assert {(r.id, n) for r in repeated_lines(docs).collect() for n in r.lines} == whole
 
 
+def test_long_lines_with_one_word_in_common_are_no_candidates():
+    texts = [f"zz {' '.join(f'w{i}x{j}' for j in range(350))}" for i in range(20)]
+    texts.append(texts[3] + " more")
+    rarity = np.zeros(1 << line_dedup.COUNT_BITS, np.uint8)
+    rarity[:] = 99
+    shared = line_dedup.words(pa.array(["zz"])).key >> np.uint64(64 - line_dedup.COUNT_BITS)
+    rarity[shared] = 0
+    assert len(line_dedup.candidate_links(*line_dedup.postings(pa.array(texts), rarity))[0]) == 1
+
+
 def test_benchmark_passages(spark, docs, none):
     texts = [d[1] for d in documents()]
     items = [(1, " ".join(texts[8].split()[20:45])), (10, "One"), (2, texts[13].split("\n")[0]), (3, None), (4, "!"),
