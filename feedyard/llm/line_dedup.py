@@ -37,7 +37,7 @@ from feedyard.llm.storage import stored
 from feedyard.llm.words import Words, mix, slices, text_bytes, text_column, words
 
 SIMILARITY = 0.8
-COUNT_BITS = 16
+COUNT_BITS = 18
 POSTINGS = 200_000  # about so many to a task's group
 TILE = 1024
 PACK = 128  # lines of small clusters to a comparison

@@ -125,6 +125,12 @@ def test_long_lines_with_one_word_in_common_are_no_candidates():
     assert len(line_dedup.candidate_links(*line_dedup.postings(pa.array(texts), rarity))[0]) == 1
 
 
+def test_single_words_count_as_rare_among_many(spark):
+    text = " ".join(f"w{i}" for i in range(100_000))
+    level, total = line_dedup._rarity(line_dedup._survey(spark.createDataFrame([(1, text)], "id long, text string")))
+    assert total == 100_000 and np.median(level[level > 0]) == 6
+
+
 def test_benchmark_passages(spark, docs, none):
     texts = [d[1] for d in documents()]
     items = [(1, " ".join(texts[8].split()[20:45])), (10, "One"), (2, texts[13].split("\n")[0]), (3, None), (4, "!"),
