@@ -1,14 +1,5 @@
 """Intermediate tables on the session's shared storage, which cut a plan's lineage."""
 
-from __future__ import annotations
+from feedyard.session import stored
 
-from pyspark.sql import DataFrame
-
-from feedyard.session import new_work_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder on shared storage and read it from there."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

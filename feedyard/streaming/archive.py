@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedyard.functions.columns import system_url, to_day
 from feedyard.functions.payload import as_epoch_ntz
 from feedyard.plans.staging import status_elements
-from feedyard.session import checkpoint_root
+from feedyard.session import stored
 from feedyard.sources.landing import LANDING_SCHEMA, STATION_INFORMATION, STATION_STATUS, Catalog
 from feedyard.streaming.sinks import read_partitions, write_partitions
 from feedyard.streaming.sources import landing_stream
@@ -31,7 +31,9 @@ def mark_status(rows: DataFrame) -> DataFrame:
     """``archived``: whether no element of a status load is its station's latest report.
 
     Reports that tie for the latest keep all their loads live. Only loads as new as some
-    station's latest report are looked into a second time.
+    station's latest report are looked into a second time. What the payloads are joined with
+    is stored first: its size is known then, so a short list goes to the payloads instead of
+    the payloads being moved and sorted.
     """
     def reported(loads: DataFrame, *keep: str) -> DataFrame:
         found = status_elements(loads, *keep).where("e.station_id IS NOT NULL").select(
@@ -39,20 +41,20 @@ def mark_status(rows: DataFrame) -> DataFrame:
             as_epoch_ntz(F.col("e.last_reported")).alias("_reported"))
         return found.withColumn("_report", F.struct("loaded_at", F.col("_reported").isNull(), "_reported"))
 
-    checkpoint_root(rows.sparkSession)
-    latest = reported(rows, "feed_url", "loaded_at").groupBy("_system", "_station").agg(F.max("_report").alias("_report")).checkpoint()
-    moments = latest.select("_system", F.col("_report.loaded_at").alias("loaded_at")).distinct()
+    latest = stored(reported(rows, "feed_url", "loaded_at").groupBy("_system", "_station").agg(F.max("_report").alias("_report")), "latest")
+    moments = stored(latest.select("_system", F.col("_report.loaded_at").alias("loaded_at")).distinct(), "moments")
     key = ["feed_url", "loaded_at", "_digest"]
     rows = rows.withColumn("_digest", F.sha2("raw_json", 256))
     recent = rows.withColumn("_system", system_url()).join(moments, ["_system", "loaded_at"], "left_semi").drop("_system")
     needed = reported(recent, *key).join(latest, ["_system", "_station", "_report"], "left_semi").select(*key).distinct()
+    needed = stored(needed, "needed")
     marked = rows.join(needed.withColumn("archived", F.lit(False)), key, "left")
     return marked.select(*COLUMNS, F.coalesce("archived", F.lit(True)).alias("archived"))
 
 
 def mark_information(rows: DataFrame) -> DataFrame:
     """``archived``: whether a feed has a newer station list."""
-    newest = rows.groupBy("feed_url").agg(F.max("loaded_at").alias("_newest"))
+    newest = stored(rows.groupBy("feed_url").agg(F.max("loaded_at").alias("_newest")), "newest")
     return rows.join(newest, "feed_url").select(*COLUMNS, (F.col("loaded_at") < F.col("_newest")).alias("archived"))
 
 

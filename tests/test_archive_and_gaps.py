@@ -120,3 +120,18 @@ def test_no_rows_give_no_gaps_and_an_empty_archive(spark, tmp_path):
     for name in ("station_status_raw", "station_information_raw"):
         empty.write.parquet(f"{tmp_path}/base/{name}.parquet")
     assert archive.archive_landing(spark, Catalog(f"{tmp_path}/base"), f"{tmp_path}/work").isEmpty()
+
+
+def test_archive_leaves_payloads_where_they_are(spark, tmp_path, capsys):
+    rows = [load(i, "station_status", [status("a", i)] + [status(f"s{i}-{k}", k) for k in range(500)]) for i in range(5)]
+    path, limit = str(tmp_path / "rows"), "spark.sql.autoBroadcastJoinThreshold"
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.parquet(path)
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10000")
+    try:
+        for mark in (archive.mark_status, archive.mark_information):
+            mark(spark.read.parquet(path)).explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set(limit, before)
