@@ -37,6 +37,15 @@ def reports(stg_status: DataFrame, *required: str) -> DataFrame:
     return rows.withColumn("system_url", system_url())
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys``, to as many partitions as the session sets for shuffles.
+
+    The number is given, since adaptive execution merges partitions by their compressed
+    size, and a station's repetitive history takes many times more memory once it is sorted.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def kept_reports(stg_status: DataFrame, *required: str) -> DataFrame:
     """One report per station and ``loaded_at`` among those with the ``required`` fields:
     greatest ``last_reported_at`` (NULL highest), then most bikes, then most docks.
@@ -52,7 +61,7 @@ def kept_reports(stg_status: DataFrame, *required: str) -> DataFrame:
         F.col("last_reported_at").isNull().desc(), F.desc("last_reported_at"),
         F.desc_nulls_last("num_bikes_available"), F.desc_nulls_last("num_docks_available"), F.desc_nulls_last("is_renting"),
     )
-    ranked = rows.repartition(*STATION).withColumn("_rn", F.row_number().over(same_load))
+    ranked = dealt(rows, *STATION).withColumn("_rn", F.row_number().over(same_load))
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from feedyard.operators.geo import within
-from feedyard.plans import marts, staging
+from feedyard.plans import bikes, marts, staging
 from feedyard.plans.service_gaps import service_gaps_daily
 from feedyard.sources.landing import LANDING_SCHEMA, STATION_INFORMATION, STATION_STATUS, Catalog
 from feedyard.streaming import archive
@@ -135,3 +135,16 @@ def test_archive_leaves_payloads_where_they_are(spark, tmp_path, capsys):
             assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.set(limit, before)
+
+
+def history(spark):
+    rows = [load(i, "station_status", [status(f"s{k}", i % 2) for k in range(40)]) for i in range(5)]
+    return staging.stg_station_status(spark.createDataFrame(rows, LANDING_SCHEMA))
+
+
+def partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_frozen_runs_are_not_merged_into_few_tasks(spark):
+    assert bikes.frozen_stations(history(spark)).rdd.getNumPartitions() == partitions(spark)
