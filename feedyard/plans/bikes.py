@@ -330,7 +330,7 @@ def frozen_stations(stg_status: DataFrame, min_seconds: int = 86400) -> DataFram
 def station_outage_intervals(stg_status: DataFrame) -> DataFrame:
     """Maximal runs of load times at which every report of a station had renting off."""
     rows = reports(stg_status, "is_renting").select(*STATION, "loaded_at", "is_renting")
-    points = rows.repartition(*STATION).groupBy(*STATION, "loaded_at").agg(
+    points = dealt(rows, *STATION).groupBy(*STATION, "loaded_at").agg(
         F.bool_and(~F.col("is_renting")).alias("out")
     )
     w = Window.partitionBy(*STATION).orderBy("loaded_at")

@@ -148,3 +148,7 @@ def partitions(spark) -> int:
 
 def test_frozen_runs_are_not_merged_into_few_tasks(spark):
     assert bikes.frozen_stations(history(spark)).rdd.getNumPartitions() == partitions(spark)
+
+
+def test_outages_are_not_merged_into_few_tasks(spark):
+    assert bikes.station_outage_intervals(history(spark)).rdd.getNumPartitions() == partitions(spark)
