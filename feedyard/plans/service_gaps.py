@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.columns import add_seconds, micros_between, to_day
 from feedyard.operators.geo import within
-from feedyard.plans.bikes import STATION, reports
+from feedyard.plans.bikes import STATION, dealt, reports
 
 WALK_M = 500.0
 
@@ -28,7 +28,7 @@ def offer_runs(stg_status: DataFrame) -> DataFrame:
 
     rows = reports(stg_status, "loaded_at").select(
         *STATION, "loaded_at", "num_bikes_available", "num_docks_available", "is_renting", "is_returning")
-    moments = rows.repartition(*STATION).groupBy(*STATION, "loaded_at").agg(
+    moments = dealt(rows, *STATION).groupBy(*STATION, "loaded_at").agg(
         offered("num_bikes_available", "is_renting").alias("bike"), offered("num_docks_available", "is_returning").alias("dock"))
     station = Window.partitionBy(*STATION)
     order = station.orderBy("loaded_at")
@@ -50,8 +50,10 @@ def service_gaps_daily(stg_status: DataFrame, located: DataFrame, metres: float
     shown = pairs.select("system_url", F.col("id").alias("centre"), F.col("neighbor_id").alias("station_id"))
     own = F.col("station_id") == F.col("centre")
     centre = Window.partitionBy("system_url", "centre")
-    runs = offer_runs(stg_status).join(shown, STATION).select(
-        "system_url", "centre", own.alias("own"), "start", "end", "bike", "dock",
+    offers = offer_runs(stg_status).join(shown, STATION).select("system_url", "centre", own.alias("own"), "start", "end", "bike", "dock")
+    own = F.col("own")
+    runs = dealt(offers, "system_url", "centre").select(
+        "*",
         F.min(F.when(own, F.col("start"))).over(centre).alias("_from"), F.max(F.when(own, F.col("end"))).over(centre).alias("_to"))
     held = runs.where(F.col("_from").isNotNull()).withColumn("start", F.greatest("start", "_from")).withColumn("end", F.least("end", "_to"))
     days = held.where(F.col("start") < F.col("end")).withColumn("day", F.explode(F.sequence(to_day("start"), to_day("end"))))

@@ -12,7 +12,7 @@ import pytest
 
 from feedyard.operators.geo import within
 from feedyard.plans import bikes, marts, staging
-from feedyard.plans.service_gaps import service_gaps_daily
+from feedyard.plans.service_gaps import offer_runs, service_gaps_daily
 from feedyard.sources.landing import LANDING_SCHEMA, STATION_INFORMATION, STATION_STATUS, Catalog
 from feedyard.streaming import archive
 
@@ -146,6 +146,10 @@ def partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_offers_are_not_merged_into_few_tasks(spark):
+    assert offer_runs(history(spark)).rdd.getNumPartitions() == partitions(spark)
+
+
 def test_frozen_runs_are_not_merged_into_few_tasks(spark):
     assert bikes.frozen_stations(history(spark)).rdd.getNumPartitions() == partitions(spark)
 
